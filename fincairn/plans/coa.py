@@ -169,25 +169,25 @@ def coa_pl_tree(spark: SparkSession, folder: str) -> DataFrame:
     sub_rows = row(subs, F.col("sub"), 2, "sec", "gpos", "spos", None, F.col("amt"), True, None)
     acc_rows = row(acc, F.col("label"), 3, "sec", "gpos", "spos", "apos", F.col("amt"), False, "account_id")
 
-    totals = acc.agg(
-        F.coalesce(F.sum(F.when(F.col("sec") == 1, F.col("amt"))), F.lit(0)).alias("rev"),
-        F.coalesce(F.sum(F.when(F.col("sec") == 2, F.col("amt"))), F.lit(0)).alias("exp"),
-    )
-    ebitda = totals.select((F.col("rev") - F.col("exp")).alias("ebitda"))
-    ebitda_rows = row(ebitda, F.lit("EBITDA"), 0, 3, None, None, None, F.col("ebitda"), True, None)
+    btl_flag = F.coalesce(F.col("is_below_the_line"), F.lit(False))
+    signed = F.col("gl") * F.col("sign")
+    totals = joined.agg(
+        F.coalesce(F.sum(F.when(~btl_flag & (F.col("category") == "revenue"), signed)), F.lit(0)).alias("rev"),
+        F.coalesce(F.sum(F.when(~btl_flag & (F.col("category") == "expense"), signed)), F.lit(0)).alias("exp"),
+        F.count(F.when(btl_flag, F.lit(1))).alias("n_btl"),
+        F.coalesce(
+            F.sum(F.when(btl_flag, F.when(F.col("btl_sign") == "subtract", -F.abs("gl")).otherwise(F.col("gl")))),
+            F.lit(0),
+        ).alias("adj"),
+    ).withColumn("ebitda", F.col("rev") - F.col("exp"))
+    ebitda_rows = row(totals, F.lit("EBITDA"), 0, 3, None, None, None, F.col("ebitda"), True, None)
 
-    btl = joined.where(F.coalesce(F.col("is_below_the_line"), F.lit(False)))
+    btl = joined.where(btl_flag)
     btl_rows = row(
         btl.withColumn("label", F.col("account_name")),
         F.col("label"), 1, 4, None, None, "first_pos", F.col("gl"), False, "account_id",
     )
-    btl_net = btl.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(
-            F.sum(F.when(F.col("btl_sign") == "subtract", -F.abs("gl")).otherwise(F.col("gl"))), F.lit(0)
-        ).alias("adj"),
-    )
-    net = btl_net.crossJoin(ebitda).where(F.col("n") > 0)
+    net = totals.where(F.col("n_btl") > 0)
     net_rows = row(net, F.lit("Net Income"), 0, 5, None, None, None, F.col("ebitda") + F.col("adj"), True, None)
 
     rows = (
