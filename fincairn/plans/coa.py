@@ -299,3 +299,31 @@ def account_class_sections(spark: SparkSession, folder: str) -> DataFrame:
         section.alias("section"),
         F.when(from_file, F.lit("file")).otherwise(F.lit("auto")).alias("source"),
     )
+
+
+# Reference SQL (DuckDB) for the mapping loads.
+COA_LOAD_SQL = """
+WITH k AS (SELECT trim(account_id) AS aid, * EXCLUDE (account_id) FROM coa_map),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY aid ORDER BY pos DESC) AS rn FROM k) WHERE rn = 1),
+firsts AS (SELECT aid, min(pos) AS first_pos FROM k GROUP BY aid)
+SELECT l.aid AS account_id, account_name, level1, level2, level3, level4, category,
+       CAST(CASE WHEN category = 'revenue' THEN -1 ELSE 1 END AS INTEGER) AS sign, is_below_the_line, btl_sign,
+       CAST(f.first_pos AS INTEGER) AS first_pos
+FROM last l JOIN firsts f ON l.aid = f.aid
+"""
+
+COA_AUTO_SQL = """
+WITH a AS (SELECT id, fullname, trim(accttype) AS t FROM ledger_account),
+m(t, category, level2, level3, level4) AS (VALUES
+  ('Income', 'revenue', 'Net Revenue', 'Net Revenue', 'Total Revenue'),
+  ('OthIncome', 'revenue', 'Other Income', 'Other Income', 'Total Revenue'),
+  ('COGS', 'expense', 'Cost of Goods Sold', 'Cost of Goods Sold', 'Total Expense'),
+  ('Expense', 'expense', 'Operating Expenses', 'Operating Expenses', 'Total Expense'),
+  ('OthExpense', 'expense', 'Other Expenses', 'Other Expenses', 'Total Expense'),
+  ('DeferExpense', 'expense', 'Depreciation & Amortization', 'Depreciation & Amortization', 'Total Expense'))
+SELECT CAST(a.id AS VARCHAR) AS account_id, CASE WHEN a.fullname IS NULL OR a.fullname = '' THEN a.t ELSE a.fullname END AS level1,
+       coalesce(m.level2, '') AS level2, coalesce(m.level3, '') AS level3, coalesce(m.level4, '') AS level4,
+       coalesce(m.category, CASE WHEN a.t = 'Stat' THEN 'statistical' ELSE 'undetermined' END) AS category,
+       CAST(CASE WHEN m.category = 'revenue' THEN -1 ELSE 1 END AS INTEGER) AS sign
+FROM a LEFT JOIN m ON a.t = m.t
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fincairn.functions import TOTAL_TYPE, percent, sum_where, total, total_or_zero
 from fincairn.plans.ledger import (
     EXPENSE_TYPES,
+    LEDGER_CTES_SQL,
     PL_TYPES,
     REVENUE_TYPES,
     current_ledger,
@@ -176,3 +177,76 @@ def set_ops(spark: SparkSession, folder: str, year_a: int = 2024, year_b: int =
     b = per_account.where("in_a AND in_b").select(F.lit("intersect").alias("op"), "account")
     c = per_account.where("in_a AND NOT in_b").select(F.lit("except").alias("op"), "account")
     return a.unionByName(b).unionByName(c)
+
+
+# Reference SQL (DuckDB; tables as views under their names) for the reports above.
+
+KPI_TOTALS_SQL = LEDGER_CTES_SQL + """
+, t AS (
+  SELECT CAST(coalesce(-sum(CASE WHEN accttype IN ('Income','OthIncome') THEN amount END), 0) AS DECIMAL(38,2)) AS revenue,
+         CAST(coalesce(sum(CASE WHEN accttype IN ('Expense','OthExpense','COGS','DeferExpense') THEN amount END), 0) AS DECIMAL(38,2)) AS expense
+  FROM gl_star)
+SELECT revenue, expense, revenue - expense AS ebitda,
+       CASE WHEN revenue <> 0 THEN round(CAST(expense AS DECIMAL(38,6)) * 100 / CAST(revenue AS DECIMAL(38,6)), 1)::DOUBLE END AS expense_ratio
+FROM t
+"""
+
+REVENUE_VS_EXPENSE_SQL = LEDGER_CTES_SQL + """
+SELECT accttype AS account_type,
+       CAST(CASE WHEN accttype IN ('Income','OthIncome') THEN -coalesce(sum(amount), 0) ELSE coalesce(sum(amount), 0) END AS DECIMAL(38,2)) AS amount
+FROM cl WHERE accttype IN ('Income','OthIncome','Expense','OthExpense','COGS')
+GROUP BY accttype
+"""
+
+ACCOUNT_DETAIL_SQL = LEDGER_CTES_SQL + """
+SELECT * FROM (
+  SELECT accttype, fullname AS account, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS net_amount
+  FROM cl GROUP BY accttype, fullname) WHERE abs(net_amount) > 1000
+"""
+
+EXPENSE_TOP15_SQL = LEDGER_CTES_SQL + """
+, d AS (SELECT department, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS expense
+        FROM gl_star WHERE accttype IN ('Expense','OthExpense') GROUP BY department)
+SELECT CAST(row_number() OVER (ORDER BY expense DESC, department ASC NULLS LAST) AS INTEGER) AS rank, department, expense
+FROM d WHERE expense > 10000
+ORDER BY expense DESC, department ASC NULLS LAST LIMIT 15
+"""
+
+MONTHLY_TREND_SQL = LEDGER_CTES_SQL + """
+SELECT strftime(trandate, '%Y-%m') AS month,
+       CAST(coalesce(-sum(CASE WHEN accttype IN ('Income','OthIncome') THEN amount END), 0) AS DECIMAL(38,2)) AS revenue,
+       CAST(coalesce(sum(CASE WHEN accttype IN ('Expense','OthExpense','COGS','DeferExpense') THEN amount END), 0) AS DECIMAL(38,2)) AS expense
+FROM gl_star WHERE trandate IS NOT NULL GROUP BY 1
+"""
+
+PIVOT_TABLE_SQL = LEDGER_CTES_SQL + """
+SELECT subsidiary, accttype, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS amount
+FROM gl_star GROUP BY subsidiary, accttype
+"""
+
+GL_BY_ACCOUNT_SQL = LEDGER_CTES_SQL + """
+SELECT account, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS amount
+FROM gl_star WHERE year(trandate) = 2024 GROUP BY account
+"""
+
+PL_CATEGORY_SUMMARY_SQL = LEDGER_CTES_SQL + """
+SELECT CASE WHEN accttype IN ('Income','OthIncome') THEN 'Revenue' WHEN accttype = 'COGS' THEN 'Cost of Goods Sold'
+            WHEN accttype IN ('Expense','OthExpense') THEN 'Operating Expenses' ELSE 'Depreciation & Amortization' END AS category,
+       CAST(coalesce(sum(CASE WHEN accttype IN ('Income','OthIncome') THEN -amount ELSE amount END), 0) AS DECIMAL(38,2)) AS amount
+FROM gl_star WHERE accttype IN ('Income','OthIncome','COGS','Expense','OthExpense','DeferExpense') GROUP BY 1
+"""
+
+REVENUE_BY_SUBSIDIARY_SQL = LEDGER_CTES_SQL + """
+SELECT * FROM (
+  SELECT o.name AS subsidiary, CAST(-coalesce(sum(s.amount), 0) AS DECIMAL(38,2)) AS revenue
+  FROM gl_star s JOIN org_subsidiary o ON s.subsidiary = o.id
+  WHERE s.accttype IN ('Income','OthIncome') GROUP BY o.name) WHERE revenue > 0
+"""
+
+SET_OPS_SQL = LEDGER_CTES_SQL + """
+, a AS (SELECT DISTINCT account FROM gl_star WHERE year(trandate) = 2024),
+  b AS (SELECT DISTINCT account FROM gl_star WHERE year(trandate) = 2025)
+SELECT 'union' AS op, account FROM (SELECT account FROM a UNION SELECT account FROM b)
+UNION ALL SELECT 'intersect', account FROM (SELECT account FROM a INTERSECT SELECT account FROM b)
+UNION ALL SELECT 'except', account FROM (SELECT account FROM a EXCEPT SELECT account FROM b)
+"""

@@ -136,3 +136,24 @@ def unmapped_accounts(spark: SparkSession, folder: str) -> DataFrame:
     mapped = t.coa_map.select(F.trim("account_id").alias("key")).where(F.col("key").isNotNull())
     keyed = acc.withColumn("key", F.col("id").cast("string"))
     return keyed.join(mapped, "key", "left_anti").select("id", "acctnumber", "accttype", "fullname")
+
+
+# Reference SQL (DuckDB) for the default section rules.
+SECTION_MATCH_SQL = """
+SELECT id AS account,
+  CASE WHEN trim(accttype) IN ('Income','OthIncome') THEN 'revenue'
+       WHEN trim(accttype) = 'COGS' THEN 'cogs'
+       WHEN trim(accttype) IN ('Expense','OthExpense') THEN 'operating_expense'
+       WHEN trim(accttype) = 'DeferExpense' THEN 'depreciation'
+       WHEN trim(accttype) IN ('OthCurrLiab','LongTermLiab') THEN 'other'
+       WHEN coalesce(starts_with(acctnumber, '8100'), false) OR coalesce(contains(lower(fullname), 'payroll'), false) THEN 'labor'
+  END AS section
+FROM ledger_account
+"""
+
+UNMAPPED_ACCOUNTS_SQL = """
+SELECT id, acctnumber, accttype, fullname FROM ledger_account
+WHERE NOT (coalesce(trim(accttype) IN ('Income','OthIncome','COGS','Expense','OthExpense','DeferExpense','OthCurrLiab','LongTermLiab'), false)
+           OR coalesce(starts_with(acctnumber, '8100'), false) OR coalesce(contains(lower(fullname), 'payroll'), false))
+  AND CAST(id AS VARCHAR) NOT IN (SELECT trim(account_id) FROM coa_map WHERE account_id IS NOT NULL)
+"""

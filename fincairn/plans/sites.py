@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fincairn.functions import TOTAL_TYPE, sum_where
 from fincairn.operators.links import Link, join_link, one_row_per_key
-from fincairn.plans.ledger import star
+from fincairn.plans.ledger import LEDGER_CTES_SQL, star
 from fincairn.plans.reports import is_expense, is_revenue, kpi_totals_from
 from fincairn.sources.tables import Tables
 
@@ -262,3 +262,53 @@ def filter_options(spark: SparkSession, folder: str, min_year: int = 2022) -> Da
     return allopts.select(
         "filter", "value", F.col("value").alias("label"), F.row_number().over(w).cast("int").alias("ord")
     )
+
+
+# Reference SQL (DuckDB) for the site-hub reports.
+SITE_LINES_SQL = LEDGER_CTES_SQL + """
+, hub AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY locationid
+      ORDER BY grouprollup ASC NULLS LAST, locationname ASC NULLS LAST, state, activebusiness, terminatedbusiness, unused,
+               corefy19, corefy20, corefy21, corefy22, corefy23, corefy24, corefy25, corefy26, closedflag, tier) AS hn
+    FROM ref_site) WHERE hn = 1),
+sited AS (SELECT s.*, h.locationid, h.locationname, h.grouprollup, h.state, h.activebusiness, h.terminatedbusiness, h.unused
+          FROM gl_star s LEFT JOIN hub h ON h.locationid = 'L' || CAST(s.location AS VARCHAR))
+"""
+
+REVENUE_BY_GROUP_SQL = SITE_LINES_SQL + """
+SELECT * FROM (
+  SELECT coalesce(grouprollup, '(Unmapped)') AS group_name, CAST(-coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS revenue
+  FROM sited WHERE accttype IN ('Income','OthIncome') GROUP BY 1) WHERE revenue > 0
+"""
+
+MULTI_SELECT_SQL = SITE_LINES_SQL + """
+SELECT coalesce(grouprollup, '(Unmapped)') AS group_name, CAST(-coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS revenue
+FROM sited WHERE accttype IN ('Income','OthIncome') GROUP BY 1
+"""
+
+STATUS_CHOICE_FILTER_SQL = SITE_LINES_SQL + """
+SELECT c.status,
+  CAST(coalesce(-sum(CASE WHEN s.accttype IN ('Income','OthIncome') THEN s.amount END), 0) AS DECIMAL(38,2)) AS revenue,
+  CAST(coalesce(sum(CASE WHEN s.accttype IN ('Expense','OthExpense','COGS','DeferExpense') THEN s.amount END), 0) AS DECIMAL(38,2)) AS expense
+FROM (VALUES ('Active'), ('Terminated'), ('Unused')) c(status)
+LEFT JOIN sited s ON (c.status = 'Active' AND s.activebusiness = 1) OR (c.status = 'Terminated' AND s.terminatedbusiness = 1)
+                  OR (c.status = 'Unused' AND s.unused = 1)
+GROUP BY c.status
+"""
+
+PERIOD_RANGE_SQL = LEDGER_CTES_SQL + """
+SELECT location,
+  CAST(coalesce(-sum(CASE WHEN accttype = 'Income' THEN amount END), 0) AS DECIMAL(38,2)) AS revenue,
+  CAST(coalesce(sum(CASE WHEN accttype = 'Expense' THEN amount END), 0) AS DECIMAL(38,2)) AS expense
+FROM gl_star WHERE trandate BETWEEN DATE '2025-10-01' AND DATE '2025-12-31' GROUP BY location
+"""
+
+ROLLUP_LEVELS_SQL = SITE_LINES_SQL + """
+, r AS (SELECT state, grouprollup, locationid, amount FROM sited WHERE accttype IN ('Income','OthIncome'))
+SELECT 'site' AS level, state, grouprollup, locationid, CAST(-coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS revenue
+FROM r GROUP BY state, grouprollup, locationid
+UNION ALL SELECT 'group', state, grouprollup, NULL, CAST(-coalesce(sum(amount), 0) AS DECIMAL(38,2)) FROM r GROUP BY state, grouprollup
+UNION ALL SELECT 'state', state, NULL, NULL, CAST(-coalesce(sum(amount), 0) AS DECIMAL(38,2)) FROM r GROUP BY state
+UNION ALL SELECT 'total', NULL, NULL, NULL, CAST(-coalesce(sum(amount), 0) AS DECIMAL(38,2)) FROM r
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fincairn.functions import TOTAL_TYPE
-from fincairn.plans.ledger import COGS_TYPES, OPEX_TYPES, REVENUE_TYPES, headers, star
+from fincairn.plans.ledger import COGS_TYPES, LEDGER_CTES_SQL, OPEX_TYPES, REVENUE_TYPES, headers, star
 from fincairn.plans.ledger import current_ledger as current_ledger_of
 from fincairn.sources.tables import Tables
 
@@ -224,3 +224,98 @@ def ebitda_waterfall(spark: SparkSession, folder: str, year: int | None = None)
         F.col("amount").alias("bar_end"),
     )
     return placed.unionByName(total_bar)
+
+
+# Reference SQL (DuckDB) for the statements above.
+MONTHLY_PL_SQL = LEDGER_CTES_SQL + """
+, w AS (SELECT
+  CAST(coalesce(-sum(CASE WHEN m = 1 AND accttype IN ('Income','OthIncome') THEN amount END), 0) AS DECIMAL(38,2)) AS r_jan,
+  CAST(coalesce(-sum(CASE WHEN m = 2 AND accttype IN ('Income','OthIncome') THEN amount END), 0) AS DECIMAL(38,2)) AS r_feb,
+  CAST(coalesce(-sum(CASE WHEN m = 3 AND accttype IN ('Income','OthIncome') THEN amount END), 0) AS DECIMAL(38,2)) AS r_mar,
+  CAST(coalesce(-sum(CASE WHEN m = 4 AND accttype IN ('Income','OthIncome') THEN amount END), 0) AS DECIMAL(38,2)) AS r_apr,
+  CAST(coalesce(-sum(CASE WHEN m = 5 AND accttype IN ('Income','OthIncome') THEN amount END), 0) AS DECIMAL(38,2)) AS r_may,
+  CAST(coalesce(-sum(CASE WHEN m = 6 AND accttype IN ('Income','OthIncome') THEN amount END), 0) AS DECIMAL(38,2)) AS r_jun,
+  CAST(coalesce(-sum(CASE WHEN m = 7 AND accttype IN ('Income','OthIncome') THEN amount END), 0) AS DECIMAL(38,2)) AS r_jul,
+  CAST(coalesce(-sum(CASE WHEN m = 8 AND accttype IN ('Income','OthIncome') THEN amount END), 0) AS DECIMAL(38,2)) AS r_aug,
+  CAST(coalesce(-sum(CASE WHEN m = 9 AND accttype IN ('Income','OthIncome') THEN amount END), 0) AS DECIMAL(38,2)) AS r_sep,
+  CAST(coalesce(-sum(CASE WHEN m = 10 AND accttype IN ('Income','OthIncome') THEN amount END), 0) AS DECIMAL(38,2)) AS r_oct,
+  CAST(coalesce(-sum(CASE WHEN m = 11 AND accttype IN ('Income','OthIncome') THEN amount END), 0) AS DECIMAL(38,2)) AS r_nov,
+  CAST(coalesce(-sum(CASE WHEN m = 12 AND accttype IN ('Income','OthIncome') THEN amount END), 0) AS DECIMAL(38,2)) AS r_dec,
+  CAST(coalesce(sum(CASE WHEN m = 1 AND accttype = 'COGS' THEN amount END), 0) AS DECIMAL(38,2)) AS c_jan,
+  CAST(coalesce(sum(CASE WHEN m = 2 AND accttype = 'COGS' THEN amount END), 0) AS DECIMAL(38,2)) AS c_feb,
+  CAST(coalesce(sum(CASE WHEN m = 3 AND accttype = 'COGS' THEN amount END), 0) AS DECIMAL(38,2)) AS c_mar,
+  CAST(coalesce(sum(CASE WHEN m = 4 AND accttype = 'COGS' THEN amount END), 0) AS DECIMAL(38,2)) AS c_apr,
+  CAST(coalesce(sum(CASE WHEN m = 5 AND accttype = 'COGS' THEN amount END), 0) AS DECIMAL(38,2)) AS c_may,
+  CAST(coalesce(sum(CASE WHEN m = 6 AND accttype = 'COGS' THEN amount END), 0) AS DECIMAL(38,2)) AS c_jun,
+  CAST(coalesce(sum(CASE WHEN m = 7 AND accttype = 'COGS' THEN amount END), 0) AS DECIMAL(38,2)) AS c_jul,
+  CAST(coalesce(sum(CASE WHEN m = 8 AND accttype = 'COGS' THEN amount END), 0) AS DECIMAL(38,2)) AS c_aug,
+  CAST(coalesce(sum(CASE WHEN m = 9 AND accttype = 'COGS' THEN amount END), 0) AS DECIMAL(38,2)) AS c_sep,
+  CAST(coalesce(sum(CASE WHEN m = 10 AND accttype = 'COGS' THEN amount END), 0) AS DECIMAL(38,2)) AS c_oct,
+  CAST(coalesce(sum(CASE WHEN m = 11 AND accttype = 'COGS' THEN amount END), 0) AS DECIMAL(38,2)) AS c_nov,
+  CAST(coalesce(sum(CASE WHEN m = 12 AND accttype = 'COGS' THEN amount END), 0) AS DECIMAL(38,2)) AS c_dec,
+  CAST(coalesce(sum(CASE WHEN m = 1 AND accttype IN ('Expense','OthExpense','DeferExpense') THEN amount END), 0) AS DECIMAL(38,2)) AS o_jan,
+  CAST(coalesce(sum(CASE WHEN m = 2 AND accttype IN ('Expense','OthExpense','DeferExpense') THEN amount END), 0) AS DECIMAL(38,2)) AS o_feb,
+  CAST(coalesce(sum(CASE WHEN m = 3 AND accttype IN ('Expense','OthExpense','DeferExpense') THEN amount END), 0) AS DECIMAL(38,2)) AS o_mar,
+  CAST(coalesce(sum(CASE WHEN m = 4 AND accttype IN ('Expense','OthExpense','DeferExpense') THEN amount END), 0) AS DECIMAL(38,2)) AS o_apr,
+  CAST(coalesce(sum(CASE WHEN m = 5 AND accttype IN ('Expense','OthExpense','DeferExpense') THEN amount END), 0) AS DECIMAL(38,2)) AS o_may,
+  CAST(coalesce(sum(CASE WHEN m = 6 AND accttype IN ('Expense','OthExpense','DeferExpense') THEN amount END), 0) AS DECIMAL(38,2)) AS o_jun,
+  CAST(coalesce(sum(CASE WHEN m = 7 AND accttype IN ('Expense','OthExpense','DeferExpense') THEN amount END), 0) AS DECIMAL(38,2)) AS o_jul,
+  CAST(coalesce(sum(CASE WHEN m = 8 AND accttype IN ('Expense','OthExpense','DeferExpense') THEN amount END), 0) AS DECIMAL(38,2)) AS o_aug,
+  CAST(coalesce(sum(CASE WHEN m = 9 AND accttype IN ('Expense','OthExpense','DeferExpense') THEN amount END), 0) AS DECIMAL(38,2)) AS o_sep,
+  CAST(coalesce(sum(CASE WHEN m = 10 AND accttype IN ('Expense','OthExpense','DeferExpense') THEN amount END), 0) AS DECIMAL(38,2)) AS o_oct,
+  CAST(coalesce(sum(CASE WHEN m = 11 AND accttype IN ('Expense','OthExpense','DeferExpense') THEN amount END), 0) AS DECIMAL(38,2)) AS o_nov,
+  CAST(coalesce(sum(CASE WHEN m = 12 AND accttype IN ('Expense','OthExpense','DeferExpense') THEN amount END), 0) AS DECIMAL(38,2)) AS o_dec
+  FROM (SELECT *, month(trandate) AS m FROM gl_star WHERE year(trandate) = 2024)),
+lines AS (
+  SELECT 1 AS base, * FROM (SELECT 'Revenue' AS line, r_jan AS jan, r_feb AS feb, r_mar AS mar, r_apr AS apr, r_may AS may, r_jun AS jun, r_jul AS jul, r_aug AS aug, r_sep AS sep, r_oct AS oct, r_nov AS nov, r_dec AS dec FROM w)
+  UNION ALL SELECT 2 AS base, * FROM (SELECT 'Cost of Goods Sold' AS line, c_jan AS jan, c_feb AS feb, c_mar AS mar, c_apr AS apr, c_may AS may, c_jun AS jun, c_jul AS jul, c_aug AS aug, c_sep AS sep, c_oct AS oct, c_nov AS nov, c_dec AS dec FROM w)
+  UNION ALL SELECT 3 AS base, * FROM (SELECT 'Gross Profit' AS line, r_jan - c_jan AS jan, r_feb - c_feb AS feb, r_mar - c_mar AS mar, r_apr - c_apr AS apr, r_may - c_may AS may, r_jun - c_jun AS jun, r_jul - c_jul AS jul, r_aug - c_aug AS aug, r_sep - c_sep AS sep, r_oct - c_oct AS oct, r_nov - c_nov AS nov, r_dec - c_dec AS dec FROM w)
+  UNION ALL SELECT 4 AS base, * FROM (SELECT 'Operating Expenses' AS line, o_jan AS jan, o_feb AS feb, o_mar AS mar, o_apr AS apr, o_may AS may, o_jun AS jun, o_jul AS jul, o_aug AS aug, o_sep AS sep, o_oct AS oct, o_nov AS nov, o_dec AS dec FROM w)
+  UNION ALL SELECT 5 AS base, * FROM (SELECT 'EBITDA' AS line, r_jan - c_jan - o_jan AS jan, r_feb - c_feb - o_feb AS feb, r_mar - c_mar - o_mar AS mar, r_apr - c_apr - o_apr AS apr, r_may - c_may - o_may AS may, r_jun - c_jun - o_jun AS jun, r_jul - c_jul - o_jul AS jul, r_aug - c_aug - o_aug AS aug, r_sep - c_sep - o_sep AS sep, r_oct - c_oct - o_oct AS oct, r_nov - c_nov - o_nov AS nov, r_dec - c_dec - o_dec AS dec FROM w)
+  UNION ALL SELECT 6 AS base, * FROM (SELECT 'Net Income' AS line, r_jan - c_jan - o_jan AS jan, r_feb - c_feb - o_feb AS feb, r_mar - c_mar - o_mar AS mar, r_apr - c_apr - o_apr AS apr, r_may - c_may - o_may AS may, r_jun - c_jun - o_jun AS jun, r_jul - c_jul - o_jul AS jul, r_aug - c_aug - o_aug AS aug, r_sep - c_sep - o_sep AS sep, r_oct - c_oct - o_oct AS oct, r_nov - c_nov - o_nov AS nov, r_dec - c_dec - o_dec AS dec FROM w)),
+flag AS (SELECT (c_jan <> 0 OR c_feb <> 0 OR c_mar <> 0 OR c_apr <> 0 OR c_may <> 0 OR c_jun <> 0 OR c_jul <> 0 OR c_aug <> 0 OR c_sep <> 0 OR c_oct <> 0 OR c_nov <> 0 OR c_dec <> 0) AS has_cogs FROM w)
+SELECT CAST(CASE WHEN base > 2 AND NOT has_cogs THEN base - 1 ELSE base END AS INTEGER) AS line_order,
+       line, CAST(jan AS DECIMAL(38,2)) AS jan, CAST(feb AS DECIMAL(38,2)) AS feb, CAST(mar AS DECIMAL(38,2)) AS mar, CAST(apr AS DECIMAL(38,2)) AS apr, CAST(may AS DECIMAL(38,2)) AS may, CAST(jun AS DECIMAL(38,2)) AS jun, CAST(jul AS DECIMAL(38,2)) AS jul, CAST(aug AS DECIMAL(38,2)) AS aug, CAST(sep AS DECIMAL(38,2)) AS sep, CAST(oct AS DECIMAL(38,2)) AS oct, CAST(nov AS DECIMAL(38,2)) AS nov, CAST(dec AS DECIMAL(38,2)) AS dec
+FROM lines, flag WHERE line <> 'Cost of Goods Sold' OR has_cogs
+"""
+
+YTD_PL_SQL = LEDGER_CTES_SQL + """
+, w AS (SELECT
+  coalesce(-sum(CASE WHEN accttype IN ('Income','OthIncome') THEN amount END), 0) AS r,
+  coalesce(sum(CASE WHEN accttype = 'COGS' THEN amount END), 0) AS c,
+  coalesce(sum(CASE WHEN accttype IN ('Expense','OthExpense','DeferExpense') THEN amount END), 0) AS o
+  FROM gl_star WHERE year(trandate) = 2024 AND month(trandate) <= 12),
+lines AS (
+  SELECT 1 AS base, 'Revenue' AS line, r AS ytd FROM w UNION ALL
+  SELECT 2, 'Cost of Goods Sold', c FROM w WHERE c <> 0 UNION ALL
+  SELECT 3, 'Gross Profit', r - c FROM w UNION ALL
+  SELECT 4, 'Operating Expenses', o FROM w UNION ALL
+  SELECT 5, 'EBITDA', r - c - o FROM w UNION ALL
+  SELECT 6, 'Net Income', r - c - o FROM w)
+SELECT CAST(CASE WHEN base > 2 AND (SELECT c FROM w) = 0 THEN base - 1 ELSE base END AS INTEGER) AS line_order,
+       line, CAST(ytd AS DECIMAL(38,2)) AS ytd FROM lines
+"""
+
+EBITDA_BRIDGE_SQL = LEDGER_CTES_SQL + """
+, b AS (
+  SELECT CASE WHEN accttype IN ('Income','OthIncome') THEN 1 WHEN accttype = 'COGS' THEN 2
+              WHEN accttype IN ('Expense','OthExpense') THEN 3 WHEN accttype = 'DeferExpense' THEN 4 END AS ord,
+         amount
+  FROM cl JOIN hdr h ON cl."transaction" = h.id)
+SELECT CAST(ord AS INTEGER) AS ord,
+       CASE ord WHEN 1 THEN 'Revenue' WHEN 2 THEN 'COGS' WHEN 3 THEN 'Operating Expense' ELSE 'D&A' END AS category,
+       CAST(-coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS amount
+FROM b WHERE ord IS NOT NULL GROUP BY ord
+"""
+
+EBITDA_WATERFALL_SQL = EBITDA_BRIDGE_SQL.replace(
+    "SELECT CAST(ord AS INTEGER) AS ord,", ", bars AS (SELECT CAST(ord AS INTEGER) AS ord,", 1
+) + """)
+SELECT ord, category, amount,
+       CAST(coalesce(sum(amount) OVER (ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS DECIMAL(38,2)) AS bar_start,
+       CAST(coalesce(sum(amount) OVER (ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + amount AS DECIMAL(38,2)) AS bar_end
+FROM bars
+UNION ALL
+SELECT 5, 'EBITDA', CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)), CAST(0 AS DECIMAL(38,2)),
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) FROM bars
+"""

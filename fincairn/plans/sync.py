@@ -438,3 +438,18 @@ def source_choice(
         F.when(F.col("missing") > 0, "missing").when(fresh, "fresh").otherwise("stale").alias("freshness"),
         choice.getField("c").alias("choice"), choice.getField("r").alias("reason"),
     )
+
+
+# Reference SQL (DuckDB) for the sync-log reports.
+SYNC_RUN_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM sync_watermark_log)
+SELECT source, profile, table_name, count(*) AS runs, count(*) FILTER (WHERE NOT ok) AS failed,
+       CAST(coalesce(sum(row_count) FILTER (WHERE ok), 0) AS BIGINT) AS rows_synced, sum(seconds) AS total_seconds,
+       max(synced_at) FILTER (WHERE ok) AS last_success, arg_max(error, synced_at) FILTER (WHERE NOT ok) AS last_error
+FROM d GROUP BY source, profile, table_name
+"""
+
+LATEST_WATERMARK_SQL = """
+SELECT source, profile, table_name, max(synced_at) AS last_sync, arg_max(row_count, synced_at) AS row_count
+FROM sync_watermark_log WHERE ok GROUP BY source, profile, table_name
+"""
