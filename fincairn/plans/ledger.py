@@ -6,8 +6,10 @@ account type trimmed.  ``gl_star`` adds the current transaction header (for
 the date) and the current transaction line (subsidiary, department,
 location).
 
-Plan shape at scale: each change log is reduced to its current state by one
-partially-aggregated hash aggregation (see ``operators.current``).  The
+Plan shape at scale: each change log is first cut to the columns the
+ledger needs (rows equal in key and modification time are copies, so the
+winner is the same), then reduced to its current state by one partially
+aggregated aggregation (see ``operators.current``).  The
 account table is a reference table; Spark broadcasts it when its measured size
 is under the broadcast threshold (adaptive execution re-checks the real size
 at run time) and falls back to a shuffle join otherwise.  Header and line are
@@ -56,7 +58,10 @@ def accounts(ledger_account: DataFrame) -> DataFrame:
 
 def posted_lines(gl_posting: DataFrame) -> DataFrame:
     """Current posting lines with ``posting = 'T'`` and the amount typed."""
-    current = current_rows(gl_posting, "gl_posting")
+    needed = gl_posting.select(
+        "transaction", "transactionline", "accountingbook", "lastmodifieddate", "account", "amount", "posting"
+    )
+    current = current_rows(needed, "gl_posting")
     return current.where(F.col("posting") == "T").select(
         "transaction",
         "transactionline",
@@ -75,13 +80,14 @@ def current_ledger_from(gl_posting: DataFrame, ledger_account: DataFrame) -> Dat
 
 def headers(gl_transaction: DataFrame) -> DataFrame:
     """Current transaction headers with the date typed."""
-    current = current_rows(gl_transaction, "gl_transaction")
+    current = current_rows(gl_transaction.select("id", "lastmodifieddate", "trandate"), "gl_transaction")
     return current.select(F.col("id").alias("transaction"), text_date("trandate").alias("trandate"))
 
 
 def lines(gl_txn_line: DataFrame) -> DataFrame:
     """Current transaction lines keyed like posting lines."""
-    current = current_rows(gl_txn_line, "gl_txn_line")
+    needed = gl_txn_line.select("transaction", "id", "lastmodifieddate", "subsidiary", "department", "location")
+    current = current_rows(needed, "gl_txn_line")
     return current.select(
         "transaction",
         F.col("id").alias("transactionline"),
