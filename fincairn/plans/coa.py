@@ -125,8 +125,11 @@ def coa_pl_tree(spark: SparkSession, folder: str) -> DataFrame:
     numbering is a window over the statement rows, whose number is bounded by
     the size of the chart of accounts, not by the ledger.
     """
-    mapping = coa_load(spark, folder)
-    gl = gl_per_account(spark, folder)
+    return coa_pl_tree_from(coa_load(spark, folder), gl_per_account(spark, folder))
+
+
+def coa_pl_tree_from(mapping: DataFrame, gl: DataFrame) -> DataFrame:
+    """The P&L tree from a loaded mapping and GL totals (account_id text, gl decimal)."""
     joined = gl.join(mapping, "account_id", "inner")
     sec_ord = F.when(F.col("category") == "revenue", 1).when(F.col("category") == "expense", 2)
     acc = joined.where(~F.coalesce(F.col("is_below_the_line"), F.lit(False))).select(
