@@ -33,6 +33,8 @@ def read_delimited(
         .option("multiLine", multi_line)
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     df = reader.csv(path)
     df = df.select(*[F.col(f"`{c}`").cast("string") for c in df.columns])
@@ -72,8 +74,9 @@ def as_text_columns(df: DataFrame) -> DataFrame:
 def export_csv(df: DataFrame, path: str, delimiter: str = ",") -> None:
     """Write a query result as delimited text with a header line in every part file.
 
-    Values are written in their text form; null is an empty field, and fields
-    with the delimiter, quotes or line breaks are quoted with doubled quotes.
+    Values are written in their text form, leading and trailing blanks kept;
+    null is an empty field, and fields with the delimiter, quotes or line
+    breaks are quoted with doubled quotes.
     """
     (
         as_text_columns(df)
@@ -83,6 +86,8 @@ def export_csv(df: DataFrame, path: str, delimiter: str = ",") -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", '""')
         .option("encoding", "UTF-8")
         .csv(path)
@@ -119,4 +124,4 @@ def csv_export(spark: SparkSession, folder: str, table: str = "ledger_account")
 
     path = f"{storage_root(spark)}/exports/{table}-{uuid.uuid4().hex[:8]}"
     export_csv(read_table(spark, folder, table), path)
-    return spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    return read_delimited(spark, path)
