@@ -52,7 +52,7 @@ def _bucket_sums(bucket: Column | None) -> tuple[Column, Column, Column]:
     return r.cast(TOTAL_TYPE), c.cast(TOTAL_TYPE), o.cast(TOTAL_TYPE)
 
 
-def _statement(wide: DataFrame, buckets: list[str]) -> DataFrame:
+def _statement(wide: DataFrame, buckets: list[str], keep_cols: tuple[str, ...] = ()) -> DataFrame:
     """Unfold one row of R_b, C_b, O_b columns into the statement lines.
 
     The COGS line is dropped when it is zero in every bucket; ``line_order``
@@ -82,7 +82,7 @@ def _statement(wide: DataFrame, buckets: list[str]) -> DataFrame:
                 *[values[label][b].cast(TOTAL_TYPE).alias(b) for b in buckets],
             )
         )
-    out = wide.select(F.inline(F.array(*rows)))
+    out = wide.select(*keep_cols, F.inline(F.array(*rows)))
     return out.where("keep").drop("keep")
 
 
@@ -103,6 +103,22 @@ def monthly_pl(
     return _statement(s.agg(*aggs), list(MONTHS))
 
 
+def monthly_pl_by_subsidiary(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
+    """The monthly statement of every subsidiary, from one grouped aggregation.
+
+    Same lines and rules as ``monthly_pl`` (COGS omitted per subsidiary when
+    zero in all months); the group column is added to the conditional
+    aggregation, so all subsidiaries come out of one pass over the ledger.
+    """
+    s = star(spark, folder).where(F.year("trandate") == year)
+    month = F.month("trandate")
+    aggs = []
+    for i, name in enumerate(MONTHS, start=1):
+        r, c, o = _bucket_sums(month == i)
+        aggs += [r.alias(f"r_{name}"), c.alias(f"c_{name}"), o.alias(f"o_{name}")]
+    return _statement(s.groupBy("subsidiary").agg(*aggs), list(MONTHS), ("subsidiary",))
+
+
 def ytd_pl(
     spark: SparkSession,
     folder: str,
