@@ -1,6 +1,6 @@
 """Column expressions shared by every job."""
 
-from fincairn.functions.columns import as_col, sum_where
+from fincairn.functions.columns import as_col, sum_where, ts_literal
 from fincairn.functions.keys import TRANSFORMS, apply_transform, key_text
 from fincairn.functions.names import clean_column_name, managed_name, unprefixed_name
 from fincairn.functions.parsing import (
@@ -35,5 +35,6 @@ __all__ = [
     "text_date",
     "total",
     "total_or_zero",
+    "ts_literal",
     "unprefixed_name",
 ]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from fincairn.functions import money, money_state, text_date, iso_date
+from fincairn.functions import iso_date, money, text_date, ts_literal
 from fincairn.functions.names import unprefixed_name
 from fincairn.operators.current import NATURAL_KEYS, latest_by_key
 from fincairn.session import storage_root
@@ -91,7 +91,7 @@ def freshness_from(
         F.min("synced_at").alias("oldest_sync"),
         F.max("synced_at").alias("newest_sync"),
     )
-    limit = F.lit(as_of - threshold).cast("timestamp_ntz")
+    limit = ts_literal(as_of - threshold)
     status = (
         F.when(F.col("missing_tables") > 0, F.lit("missing"))
         .when(F.col("oldest_sync") >= limit, F.lit("fresh"))
@@ -113,7 +113,7 @@ def freshness(
 
 def incremental_rows(df: DataFrame, watermark: dt.datetime | None, column: str = "lastmodifieddate") -> DataFrame:
     """Rows modified at or after the watermark (all rows without one)."""
-    return df if watermark is None else df.where(F.col(column) >= F.lit(watermark).cast("timestamp_ntz"))
+    return df if watermark is None else df.where(F.col(column) >= ts_literal(watermark))
 
 
 def _state_area(spark: SparkSession, folder: str, area: str) -> str:
@@ -419,7 +419,7 @@ def source_choice(
         F.min("synced_at").alias("oldest_sync"),
         F.count(F.when(F.col("synced_at").isNull(), 1)).alias("missing"),
     )
-    limit = F.lit(as_of - threshold).cast("timestamp_ntz")
+    limit = ts_literal(as_of - threshold)
     fresh = (F.col("missing") == 0) & (F.col("oldest_sync") >= limit)
 
     def pick(c: str, r: str):

@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fincairn.functions import text_date
+from fincairn.functions import text_date, ts_literal
 from fincairn.sources.tables import Tables
 
 
@@ -48,7 +48,7 @@ def scan(df: DataFrame, scope: Scope) -> DataFrame:
     for column, value in scope.filters.items():
         df = df.where(filter_predicate(column, value))
     if scope.since is not None:
-        df = df.where(F.col(scope.since_column) >= F.lit(scope.since))
+        df = df.where(F.col(scope.since_column) >= ts_literal(scope.since))
     if scope.columns is not None:
         df = df.select(*scope.columns)
     if scope.limit is not None:
