@@ -90,3 +90,22 @@ def matched_flag(fact: DataFrame, ref: DataFrame, link: Link) -> DataFrame:
     left = fact.withColumn("_fact_key", apply_transform(link.fact_column, link.transform))
     joined = left.join(keys, left["_fact_key"] == keys["_ref_key"], "left")
     return joined.withColumn("_matched", F.coalesce("_hit", F.lit(False))).drop("_fact_key", "_ref_key", "_hit")
+
+
+def apply_links(tables: dict[str, DataFrame], base: str, links: Sequence[Link], keep: dict[str, Sequence[str]]) -> DataFrame:
+    """Join ``base`` to the reference side of every declared link that touches it.
+
+    Links fold in declaration order; each reference side is first reduced to
+    one row per key, and only the columns listed in ``keep[link.name]`` are
+    brought in, prefixed with the link name.
+    """
+    out = tables[base]
+    for link in links:
+        if base not in (link.fact_table, link.ref_table):
+            continue
+        seen = link.seen_from(base)
+        ref = one_row_per_key(tables[seen.ref_table], seen.ref_column)
+        cols = list(keep.get(link.name, []))
+        ref = ref.select(seen.ref_column, *[F.col(c).alias(f"{link.name}_{c}") for c in cols])
+        out = join_link(out, ref, seen, [f"{link.name}_{c}" for c in cols])
+    return out

@@ -330,3 +330,31 @@ SELECT CAST(a.id AS VARCHAR) AS account_id, CASE WHEN a.fullname IS NULL OR a.fu
        CAST(CASE WHEN m.category = 'revenue' THEN -1 ELSE 1 END AS INTEGER) AS sign
 FROM a LEFT JOIN m ON a.t = m.t
 """
+
+
+def coa_mapping_from_file(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """Load a chart-of-accounts mapping from a CSV (with header) or JSON-lines file.
+
+    Level columns are found by their ``level<n>`` names and ordered by number;
+    the file position becomes ``pos`` (order-preserving id of the rows as
+    read), so the last row of a repeated id wins as for the stored mapping.
+    """
+    if fmt == "csv":
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    elif fmt == "json":
+        raw = spark.read.json(path)
+    else:
+        raise ValueError(f"unknown mapping file format {fmt!r}")
+    cols = {c.lower(): c for c in raw.columns}
+    levels = level_columns(list(cols))
+    below = F.lower(F.coalesce(F.col(cols["is_below_the_line"]).cast("string"), F.lit("false"))) if "is_below_the_line" in cols else F.lit("false")
+    shaped = raw.select(
+        F.col(cols["account_id"]).cast("string").alias("account_id"),
+        F.col(cols.get("account_name", cols["account_id"])).cast("string").alias("account_name"),
+        *[F.col(cols[lv]).cast("string").alias(lv) for lv in levels],
+        F.lower(F.col(cols["category"])).alias("category") if "category" in cols else F.lit("undetermined").alias("category"),
+        below.isin("true", "1", "yes", "y", "t").alias("is_below_the_line"),
+        (F.col(cols["btl_sign"]).cast("string") if "btl_sign" in cols else F.lit(None).cast("string")).alias("btl_sign"),
+        (F.monotonically_increasing_id() + 1).alias("pos"),
+    )
+    return coa_mapping_from(shaped)
