@@ -1,6 +1,6 @@
 """Chart-of-accounts mapping and the statements built on it.
 
-The mapping is a DataFrame (one row per account id) rather than a driver-side
+The mapping is a DataFrame (one row per account id) rather than a Spark-driver-side
 dictionary, so every statement is a join of the GL totals with the mapping and
 runs on the executors.  Mappings are reference-sized; the GL side is reduced
 to one row per account before it meets them.

@@ -2,7 +2,7 @@
 
 These jobs feed the mapping screens and the guided hub set-up.  Each reads
 whole tables and runs as aggregations and joins on Spark; only schema facts
-(column names and types) are read on the driver.
+(column names and types) are read on the Spark driver.
 """
 
 from __future__ import annotations
