@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fincairn.functions import TOTAL_TYPE, money
 from fincairn.operators.current import latest_by_key
-from fincairn.plans.ledger import PL_TYPES, star
+from fincairn.plans.ledger import LEDGER_CTES_SQL, PL_TYPES, star
 from fincairn.sources.managed import ManagedTable
 from fincairn.sources.tables import Tables
 
@@ -63,3 +63,32 @@ def variance_table(spark: SparkSession, folder: str, version: str = "FY2025 Budg
     return out.withColumn("variance", variance).select(
         "account", "period", "actual", "budget", "variance", pct.alias("variance_pct"), (F.col("variance") < 0).alias("favorable")
     )
+
+
+# Reference SQL (DuckDB) for the current plan and the variance table.
+CURRENT_PLAN_SQL = r"""
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY version, subsidiary, department, account, period ORDER BY loaded_at DESC) AS rn
+    FROM plan_budget) WHERE rn = 1)
+SELECT version, subsidiary, department, account, period, CASE WHEN regexp_full_match(replace(trim(amount), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(replace(trim(amount), ',', '') AS DECIMAL(18,2)) END AS amount, loaded_at FROM cur
+"""
+
+VARIANCE_TABLE_SQL = LEDGER_CTES_SQL + r"""
+, act AS (SELECT account, strftime(trandate, '%Y-%m') AS period, sum(amount) AS actual FROM gl_star
+          WHERE accttype IN ('Income','OthIncome','COGS','Expense','OthExpense','DeferExpense') AND year(trandate) = 2025
+          GROUP BY 1, 2),
+cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY version, subsidiary, department, account, period ORDER BY loaded_at DESC) AS rn
+    FROM plan_budget) WHERE rn = 1),
+bud AS (SELECT account, period, sum(CASE WHEN regexp_full_match(replace(trim(amount), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(replace(trim(amount), ',', '') AS DECIMAL(18,2)) END) AS budget FROM cur
+        WHERE version = 'FY2025 Budget' AND period LIKE '2025-%' GROUP BY 1, 2),
+j AS (SELECT coalesce(a.account, b.account) AS account, coalesce(a.period, b.period) AS period,
+             CAST(coalesce(actual, 0) AS DECIMAL(38,2)) AS actual, CAST(coalesce(budget, 0) AS DECIMAL(38,2)) AS budget
+      FROM act a FULL JOIN bud b ON a.account = b.account AND a.period = b.period)
+SELECT account, period, actual, budget, CAST(actual - budget AS DECIMAL(38,2)) AS variance,
+       CASE WHEN budget <> 0 THEN CAST(actual - budget AS DOUBLE) / abs(CAST(budget AS DOUBLE)) * 100 END AS variance_pct,
+       actual - budget < 0 AS favorable
+FROM j
+"""

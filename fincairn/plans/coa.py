@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fincairn.functions import TOTAL_TYPE
-from fincairn.plans.ledger import current_ledger
+from fincairn.plans.ledger import LEDGER_CTES_SQL, current_ledger
 from fincairn.sources.tables import Tables
 
 _LEVEL_RE = re.compile(r"^level(\d+)$")
@@ -358,3 +358,24 @@ def coa_mapping_from_file(spark: SparkSession, path: str, fmt: str = "csv") -> D
         (F.monotonically_increasing_id() + 1).alias("pos"),
     )
     return coa_mapping_from(shaped)
+
+
+COA_CATEGORY_COUNTS_SQL = """
+WITH k AS (SELECT trim(account_id) AS aid, * EXCLUDE (account_id) FROM coa_map),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY aid ORDER BY pos DESC) AS rn FROM k) WHERE rn = 1)
+SELECT category, count(*) AS accounts,
+       coalesce(list_sort(list(aid) FILTER (WHERE category = 'undetermined')), []) AS undetermined_ids
+FROM last GROUP BY category
+"""
+
+COA_PL_SIMPLE_SQL = LEDGER_CTES_SQL + """
+, k AS (SELECT trim(account_id) AS aid, * EXCLUDE (account_id) FROM coa_map),
+m AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY aid ORDER BY pos DESC) AS rn FROM k) WHERE rn = 1),
+g AS (SELECT CAST(account AS VARCHAR) AS aid, sum(amount) AS gl FROM cl GROUP BY 1),
+s AS (SELECT coalesce(sum(CASE WHEN m.category = 'revenue' THEN -coalesce(g.gl, 0) END), 0) AS rev,
+             coalesce(sum(CASE WHEN m.category = 'expense' THEN coalesce(g.gl, 0) END), 0) AS exp
+      FROM m LEFT JOIN g ON m.aid = g.aid)
+SELECT 1 AS row_order, 'Total Revenue' AS label, CAST(rev AS DECIMAL(38,2)) AS amount FROM s
+UNION ALL SELECT 2, 'Total Expense', CAST(exp AS DECIMAL(38,2)) FROM s
+UNION ALL SELECT 3, 'EBITDA', CAST(rev - exp AS DECIMAL(38,2)) FROM s
+"""

@@ -339,3 +339,100 @@ def hub_setup(spark: SparkSession, folder: str) -> DataFrame:
         F.concat(F.col("transform"), F.lit(" "), F.col("match_rate").cast("string"), F.lit("%")).alias("detail"),
     )
     return classes.unionByName(rollups).unionByName(flags).unionByName(links)
+
+
+# Reference SQL (DuckDB) for link joins, coverage and catalogue facts.
+HUB_JOIN_SQL = """
+WITH hub AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY locationid
+      ORDER BY grouprollup ASC NULLS LAST, locationname ASC NULLS LAST, state) AS hn
+    FROM ref_site) WHERE hn = 1)
+SELECT r.waterfall_id, h.locationid, h.locationname, h.grouprollup, h.state
+FROM rcm_waterfall r LEFT JOIN hub h ON h.locationid = 'L' || r.division
+"""
+
+LINK_JOIN_SQL = """
+WITH line_cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY "transaction", id ORDER BY lastmodifieddate DESC) AS rn
+    FROM gl_txn_line) WHERE rn = 1)
+SELECT l."transaction", l.id, l.location, o.name AS location_name, o.subsidiary AS location_subsidiary
+FROM line_cur l LEFT JOIN org_location o ON CAST(o.id AS VARCHAR) = CAST(l.location AS VARCHAR)
+"""
+
+LINK_COVERAGE_SQL = """
+WITH c AS (
+  SELECT 'account' AS link, count(*) AS total_rows,
+         count(*) FILTER (WHERE CAST(account AS VARCHAR) IN (SELECT CAST(id AS VARCHAR) FROM ledger_account)) AS matched_rows
+  FROM gl_posting
+  UNION ALL SELECT 'location', count(*),
+         count(*) FILTER (WHERE CAST(location AS VARCHAR) IN (SELECT CAST(id AS VARCHAR) FROM org_location)) FROM gl_txn_line
+  UNION ALL SELECT 'subsidiary', count(*),
+         count(*) FILTER (WHERE CAST(subsidiary AS VARCHAR) IN (SELECT CAST(id AS VARCHAR) FROM org_subsidiary)) FROM gl_txn_line
+  UNION ALL SELECT 'site', count(*),
+         count(*) FILTER (WHERE 'L' || CAST(location AS VARCHAR) IN (SELECT locationid FROM ref_site WHERE locationid IS NOT NULL)) FROM gl_txn_line
+  UNION ALL SELECT 'rcm_site', count(*),
+         count(*) FILTER (WHERE 'L' || division IN (SELECT locationid FROM ref_site WHERE locationid IS NOT NULL)) FROM rcm_waterfall)
+SELECT link, total_rows, matched_rows,
+       CASE WHEN total_rows > 0 THEN round(CAST(matched_rows AS DECIMAL(38,6)) * 100 / total_rows, 1)::DOUBLE ELSE 0.0 END AS percent
+FROM c
+"""
+
+SCHEMA_DIFF_SQL = """
+WITH crawls AS (SELECT DISTINCT source, profile, snapshot_id, crawled_at FROM catalog_column_snapshot),
+pairs AS (
+  SELECT * FROM (SELECT snapshot_id, lag(snapshot_id) OVER (PARTITION BY source, profile ORDER BY crawled_at, snapshot_id) AS prev_id
+                 FROM crawls) WHERE prev_id IS NOT NULL),
+n AS (SELECT p.snapshot_id, c.table_name, c.column_name, c.data_type FROM pairs p JOIN catalog_column_snapshot c ON c.snapshot_id = p.snapshot_id),
+o AS (SELECT p.snapshot_id, c.table_name, c.column_name, c.data_type FROM pairs p JOIN catalog_column_snapshot c ON c.snapshot_id = p.prev_id),
+nt AS (SELECT DISTINCT snapshot_id, table_name FROM n),
+ot AS (SELECT DISTINCT snapshot_id, table_name FROM o),
+both_t AS (SELECT * FROM nt INTERSECT SELECT * FROM ot)
+SELECT snapshot_id, 'table_added' AS change_type, table_name, NULL AS column_name, NULL AS old_type, NULL AS new_type
+FROM (SELECT * FROM nt EXCEPT SELECT * FROM ot)
+UNION ALL
+SELECT snapshot_id, 'table_removed', table_name, NULL, NULL, NULL FROM (SELECT * FROM ot EXCEPT SELECT * FROM nt)
+UNION ALL
+SELECT coalesce(n.snapshot_id, o.snapshot_id),
+       CASE WHEN o.data_type IS NULL THEN 'column_added' WHEN n.data_type IS NULL THEN 'column_removed' ELSE 'type_changed' END,
+       coalesce(n.table_name, o.table_name), coalesce(n.column_name, o.column_name), o.data_type, n.data_type
+FROM (SELECT n.* FROM n JOIN both_t USING (snapshot_id, table_name)) n
+FULL JOIN (SELECT o.* FROM o JOIN both_t USING (snapshot_id, table_name)) o
+  ON n.snapshot_id = o.snapshot_id AND n.table_name = o.table_name AND n.column_name = o.column_name
+WHERE o.data_type IS NULL OR n.data_type IS NULL OR o.data_type <> n.data_type
+"""
+
+NAMESPACED_NAMES_SQL = """
+WITH latest AS (SELECT source, max(snapshot_id) AS sid FROM catalog_column_snapshot GROUP BY source)
+SELECT DISTINCT c.source, c.table_name,
+       CASE c.source WHEN 'netsuite' THEN 'ns' WHEN 'sqlserver' THEN 'ss' END || '__' || replace(c.table_name, '.', '__') AS managed_name
+FROM catalog_column_snapshot c JOIN latest l ON c.source = l.source AND c.snapshot_id = l.sid
+"""
+
+DETECT_ROLLUPS_SQL = """
+SELECT * FROM (
+  SELECT 'grouprollup' AS column_name, count(DISTINCT grouprollup) AS distinct_count FROM ref_site
+  UNION ALL SELECT 'state', count(DISTINCT state) FROM ref_site
+  UNION ALL SELECT 'closedflag', count(DISTINCT closedflag) FROM ref_site)
+WHERE distinct_count BETWEEN 2 AND 50
+"""
+
+TABLE_CLASSES_SQL = """
+WITH c AS (
+  SELECT 'gl_posting' AS table_name, count(*) AS row_count FROM gl_posting
+  UNION ALL SELECT 'gl_transaction', count(*) FROM gl_transaction
+  UNION ALL SELECT 'gl_txn_line', count(*) FROM gl_txn_line
+  UNION ALL SELECT 'rcm_waterfall', count(*) FROM rcm_waterfall
+  UNION ALL SELECT 'ledger_account', count(*) FROM ledger_account
+  UNION ALL SELECT 'org_subsidiary', count(*) FROM org_subsidiary
+  UNION ALL SELECT 'org_location', count(*) FROM org_location
+  UNION ALL SELECT 'ref_site', count(*) FROM ref_site
+  UNION ALL SELECT 'coa_map', count(*) FROM coa_map
+  UNION ALL SELECT 'plan_budget', count(*) FROM plan_budget
+  UNION ALL SELECT 'sync_watermark_log', count(*) FROM sync_watermark_log
+  UNION ALL SELECT 'catalog_column_snapshot', count(*) FROM catalog_column_snapshot)
+SELECT table_name, row_count, CASE WHEN row_count <= 5000 THEN 'reference' ELSE 'fact' END AS class,
+       CAST(row_number() OVER (ORDER BY row_count DESC, table_name) AS INTEGER) AS size_rank
+FROM c
+"""

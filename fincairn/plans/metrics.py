@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fincairn.functions import TOTAL_TYPE, iso_date, period_label
 from fincairn.operators.current import current_rows
-from fincairn.plans.ledger import star
+from fincairn.plans.ledger import LEDGER_CTES_SQL, star
 from fincairn.plans.reports import is_revenue
 from fincairn.sources.tables import Tables
 
@@ -84,3 +84,22 @@ def metric_ratio(spark: SparkSession, folder: str, grain: str = "monthly", sign:
         .agg(F.count(F.lit(1)).alias("denominator"))
     )
     return ratio_metric_from(num, den, sign)
+
+
+# Reference SQL (DuckDB) for the two metrics at their default parameters.
+METRIC_SIMPLE_SQL = """
+WITH h AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY lastmodifieddate DESC) AS rn FROM gl_transaction) WHERE rn = 1)
+SELECT status, count(*) AS value FROM h WHERE type = 'CustInvc' GROUP BY status
+"""
+
+METRIC_RATIO_SQL = LEDGER_CTES_SQL + """
+, num AS (SELECT strftime(trandate, '%Y-%m') AS period, CAST(-coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS numerator
+          FROM gl_star WHERE accttype IN ('Income','OthIncome') AND trandate IS NOT NULL GROUP BY 1),
+den AS (SELECT strftime(CAST(try_strptime(paymentmonth, '%Y-%m-%d') AS DATE), '%Y-%m') AS period, count(*) AS denominator
+        FROM rcm_waterfall WHERE regexp_full_match(paymentmonth, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+          AND try_strptime(paymentmonth, '%Y-%m-%d') IS NOT NULL GROUP BY 1)
+SELECT num.period, numerator, denominator,
+       CASE WHEN denominator IS NOT NULL AND denominator <> 0 THEN CAST(numerator AS DOUBLE) / denominator END AS value
+FROM num LEFT JOIN den ON num.period = den.period
+"""

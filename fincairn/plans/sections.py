@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fincairn.functions import TOTAL_TYPE
-from fincairn.plans.ledger import current_ledger
+from fincairn.plans.ledger import LEDGER_CTES_SQL, current_ledger
 from fincairn.sources.tables import Tables
 
 
@@ -157,3 +157,22 @@ WHERE NOT (coalesce(trim(accttype) IN ('Income','OthIncome','COGS','Expense','Ot
            OR coalesce(starts_with(acctnumber, '8100'), false) OR coalesce(contains(lower(fullname), 'payroll'), false))
   AND CAST(id AS VARCHAR) NOT IN (SELECT trim(account_id) FROM coa_map WHERE account_id IS NOT NULL)
 """
+
+
+SECTION_PL_SQL = LEDGER_CTES_SQL + """
+, r AS (""" + SECTION_MATCH_SQL + """),
+s AS (SELECT
+  coalesce(-sum(amount) FILTER (WHERE section = 'revenue'), 0) AS rev,
+  coalesce(sum(amount) FILTER (WHERE section = 'cogs'), 0) AS cogs,
+  coalesce(sum(amount) FILTER (WHERE section = 'operating_expense'), 0) AS opex,
+  coalesce(sum(amount) FILTER (WHERE section = 'depreciation'), 0) AS dep,
+  coalesce(sum(amount) FILTER (WHERE section = 'other'), 0) AS oth,
+  coalesce(sum(amount) FILTER (WHERE section = 'labor'), 0) AS lab
+  FROM cl JOIN r ON cl.account = r.account)
+SELECT v.row_order, v.label, x.amount, v.is_subtotal FROM (VALUES (1, 'Revenue', false), (2, 'Cost of Goods Sold', false), (3, 'Gross Profit', true),
+                      (4, 'Operating Expenses', false), (5, 'EBITDA', true), (6, 'Depreciation and Amortization', false),
+                      (7, 'Other Income / Expense', false), (8, 'Labor', false), (9, 'Net Income', true)) v(row_order, label, is_subtotal)
+JOIN LATERAL (SELECT CAST(CASE v.row_order WHEN 1 THEN rev WHEN 2 THEN cogs WHEN 3 THEN rev - cogs WHEN 4 THEN opex
+                    WHEN 5 THEN rev - cogs - opex WHEN 6 THEN dep WHEN 7 THEN oth WHEN 8 THEN lab
+                    ELSE rev - cogs - opex - dep - oth - lab END AS DECIMAL(38,2)) AS amount FROM s) x ON true
+"""

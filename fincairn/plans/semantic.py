@@ -210,3 +210,38 @@ def semantic_join(spark: SparkSession, folder: str) -> DataFrame:
         group_by=["subsidiary.name"],
         filters={"posting.posting": "T"},
     ).select("name", "total_amount", "line_count")
+
+
+# Reference SQL (DuckDB) for the two semantic questions.
+SEMANTIC_QUERY_SQL = r"""
+WITH p AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY "transaction", transactionline, accountingbook ORDER BY lastmodifieddate DESC) AS rn
+    FROM gl_posting) WHERE rn = 1)
+SELECT trim(a.accttype) AS type_group,
+       CAST(sum(CASE WHEN regexp_full_match(replace(trim(p.amount), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?')
+                THEN TRY_CAST(replace(trim(p.amount), ',', '') AS DECIMAL(18,2)) END) AS DECIMAL(38,2)) AS total_amount,
+       count(*) AS line_count
+FROM p LEFT JOIN ledger_account a ON p.account = a.id
+WHERE p.posting = 'T'
+GROUP BY 1
+"""
+
+SEMANTIC_JOIN_SQL = r"""
+WITH p AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY "transaction", transactionline, accountingbook ORDER BY lastmodifieddate DESC) AS rn
+    FROM gl_posting) WHERE rn = 1),
+l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY "transaction", id ORDER BY lastmodifieddate DESC) AS rn
+    FROM gl_txn_line) WHERE rn = 1)
+SELECT s.name,
+       CAST(sum(CASE WHEN regexp_full_match(replace(trim(p.amount), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?')
+                THEN TRY_CAST(replace(trim(p.amount), ',', '') AS DECIMAL(18,2)) END) AS DECIMAL(38,2)) AS total_amount,
+       count(*) AS line_count
+FROM p LEFT JOIN l ON p."transaction" = l."transaction" AND p.transactionline = l.id
+       LEFT JOIN org_subsidiary s ON l.subsidiary = s.id
+WHERE p.posting = 'T'
+GROUP BY 1
+"""

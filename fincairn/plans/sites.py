@@ -312,3 +312,49 @@ UNION ALL SELECT 'group', state, grouprollup, NULL, CAST(-coalesce(sum(amount),
 UNION ALL SELECT 'state', state, NULL, NULL, CAST(-coalesce(sum(amount), 0) AS DECIMAL(38,2)) FROM r GROUP BY state
 UNION ALL SELECT 'total', NULL, NULL, NULL, CAST(-coalesce(sum(amount), 0) AS DECIMAL(38,2)) FROM r
 """
+
+FLAG_FILTER_SQL = SITE_LINES_SQL.replace(
+    "h.activebusiness, h.terminatedbusiness, h.unused",
+    "h.activebusiness, h.terminatedbusiness, h.unused, h.corefy19, h.corefy20, h.corefy21, h.corefy22, "
+    "h.corefy23, h.corefy24, h.corefy25, h.corefy26",
+) + """
+, r AS (SELECT * FROM sited WHERE accttype IN ('Income','OthIncome'))
+""" + "\nUNION ALL ".join(
+    f"SELECT '{f}' AS flag, count(*) FILTER (WHERE {f} = 1) AS lines, "
+    f"CAST(-coalesce(sum(amount) FILTER (WHERE {f} = 1), 0) AS DECIMAL(38,2)) AS revenue FROM r"
+    for f in FLAG_COLUMNS
+)
+
+OPTIONAL_FILTERS_SQL = LEDGER_CTES_SQL + """
+, t AS (
+  SELECT CAST(coalesce(-sum(CASE WHEN accttype IN ('Income','OthIncome') THEN amount END), 0) AS DECIMAL(38,2)) AS revenue,
+         CAST(coalesce(sum(CASE WHEN accttype IN ('Expense','OthExpense','COGS','DeferExpense') THEN amount END), 0) AS DECIMAL(38,2)) AS expense
+  FROM gl_star)
+SELECT revenue, expense, revenue - expense AS ebitda,
+       CASE WHEN revenue <> 0 THEN round(CAST(expense AS DECIMAL(38,6)) * 100 / CAST(revenue AS DECIMAL(38,6)), 1)::DOUBLE END AS expense_ratio
+FROM t
+"""
+
+DIM_ROLLUP_FILTER_SQL = SITE_LINES_SQL + """
+SELECT "transaction", transactionline, accountingbook, location, amount
+FROM sited WHERE state = 'TX' AND activebusiness = 1
+"""
+
+FILTER_OPTIONS_SQL = """
+WITH y AS (
+  SELECT DISTINCT year(CASE WHEN regexp_full_match(trandate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(trandate, '%Y-%m-%d') AS DATE)
+              WHEN regexp_full_match(trandate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                THEN CAST(try_strptime(trandate, '%m/%d/%Y') AS DATE) END) AS y
+  FROM gl_transaction),
+opts AS (
+  SELECT 'year' AS filter, CAST(y AS VARCHAR) AS value, CAST(row_number() OVER (ORDER BY y DESC) AS INTEGER) AS ord
+  FROM y WHERE y >= 2022
+  UNION ALL SELECT 'group', v, CAST(row_number() OVER (ORDER BY CAST(v AS BLOB)) AS INTEGER)
+  FROM (SELECT DISTINCT grouprollup AS v FROM ref_site WHERE grouprollup IS NOT NULL)
+  UNION ALL SELECT 'location', v, CAST(row_number() OVER (ORDER BY CAST(v AS BLOB)) AS INTEGER)
+  FROM (SELECT DISTINCT locationname AS v FROM ref_site WHERE locationname IS NOT NULL)
+  UNION ALL SELECT 'state', v, CAST(row_number() OVER (ORDER BY CAST(v AS BLOB)) AS INTEGER)
+  FROM (SELECT DISTINCT state AS v FROM ref_site WHERE state IS NOT NULL))
+SELECT filter, value, value AS label, ord FROM opts
+"""

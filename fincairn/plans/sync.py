@@ -453,3 +453,14 @@ LATEST_WATERMARK_SQL = """
 SELECT source, profile, table_name, max(synced_at) AS last_sync, arg_max(row_count, synced_at) AS row_count
 FROM sync_watermark_log WHERE ok GROUP BY source, profile, table_name
 """
+
+
+INCREMENTAL_SCAN_SQL = "SELECT * FROM gl_posting"
+
+CURRENT_POSTING_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY "transaction", transactionline, accountingbook ORDER BY lastmodifieddate DESC) AS rn
+  FROM gl_posting) WHERE rn = 1
+"""
+
+FULL_SYNC_SQL = "SELECT * FROM gl_posting"

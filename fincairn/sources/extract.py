@@ -173,3 +173,21 @@ def extract_child_by_parent(spark: SparkSession, folder: str, year: int = 2024)
     return child_rows_by_parent_from(
         t.gl_txn_line, t.gl_transaction, "transaction", "id", F.year(text_date("trandate")) == year
     )
+
+
+# Reference SQL (DuckDB) for the default scope and the child extract.
+SCAN_SCOPED_SQL = """
+SELECT id, type, status, lastmodifieddate FROM gl_transaction
+WHERE type IN ('CustInvc', 'VendBill') AND status = 'Open' AND lastmodifieddate >= TIMESTAMP '2025-01-01 00:00:00'
+"""
+
+EXTRACT_CHILD_BY_PARENT_SQL = r"""
+SELECT * FROM gl_txn_line WHERE "transaction" IN (
+  SELECT id FROM gl_transaction WHERE year(CASE WHEN regexp_full_match(trandate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(trandate, '%Y-%m-%d') AS DATE)
+              WHEN regexp_full_match(trandate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(trandate, '%m/%d/%Y') AS DATE) END) = 2024)
+"""
+
+EXTRACT_SLICES_SQL = """
+SELECT 'all' AS slice, CAST(NULL AS INTEGER) AS year, CAST(NULL AS INTEGER) AS quarter, count(*) AS row_count
+FROM gl_transaction HAVING count(*) < 100000
+"""

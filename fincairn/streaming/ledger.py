@@ -139,3 +139,20 @@ def run_posted_totals(spark: SparkSession, source_folder: str, pattern: str = "g
 def ledger_stream_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Posted totals per account maintained from the posting change stream."""
     return run_posted_totals(spark, folder, "gl_posting*.parquet", tag=_tag(folder)).read()
+
+
+# Reference SQL (DuckDB) for the final state of both streams over a whole table.
+CURRENT_POSTING_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY "transaction", transactionline, accountingbook ORDER BY lastmodifieddate DESC) AS rn
+  FROM gl_posting) WHERE rn = 1
+"""
+
+POSTED_TOTALS_SQL = r"""
+WITH cur AS (""" + CURRENT_POSTING_SQL + r""")
+SELECT account,
+       CAST(coalesce(sum(CASE WHEN regexp_full_match(replace(trim(amount), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?')
+                     THEN TRY_CAST(replace(trim(amount), ',', '') AS DECIMAL(18,2)) END), 0) AS DECIMAL(38,2)) AS posted_amount,
+       count(*) AS posted_lines
+FROM cur WHERE posting = 'T' GROUP BY account
+"""
