@@ -39,9 +39,7 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_col: str = MODIFIED_
     ordered = [order_col] + [c for c in others if c != order_col]
     packed = F.max(F.struct(*[F.col(c) for c in ordered])).alias("_latest")
     out = df.groupBy(*keys).agg(packed)
-    return out.select(*[F.col(k) for k in keys], *[F.col(f"_latest.{c}").alias(c) for c in others]).select(
-        *df.columns
-    )
+    return out.select(*[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in df.columns])
 
 
 def current_rows(df: DataFrame, table: str) -> DataFrame:

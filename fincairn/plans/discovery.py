@@ -34,8 +34,8 @@ from fincairn.sources.managed import ManagedTable
 from fincairn.sources.tables import INSTALLATION_TABLES, Tables
 
 
-def _tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    t = Tables(spark, folder)
+def _tables(spark: SparkSession, folder: str, names: Sequence[str], declared: bool = True) -> dict[str, DataFrame]:
+    t = Tables(spark, folder, declared)
     return {n: t.get(n) for n in names}
 
 
@@ -45,7 +45,7 @@ def catalog_columns(spark: SparkSession, folder: str, source: str = "installatio
     The crawl is published as a new version of the managed catalogue table
     for ``source``; the returned rows are the published version.
     """
-    rows = catalog_rows(spark, _tables(spark, folder, INSTALLATION_TABLES))
+    rows = catalog_rows(spark, _tables(spark, folder, INSTALLATION_TABLES, declared=False))
     store = ManagedTable.named(spark, f"catalog__{source}", area="catalog")
     store.publish(rows, note="full crawl")
     return store.read()
