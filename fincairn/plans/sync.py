@@ -197,26 +197,32 @@ def sync_incremental(
     folder: str,
     tables: Sequence[str] = LEDGER_TABLES,
     watermarks: dict[str, dt.datetime | None] | None = None,
+    compact_after: int = 8,
 ) -> list[TableStatus]:
     """Merge rows changed since each table's watermark into its current-state table.
 
     Watermarks come from ``watermarks`` or else from the stored log (none =
-    read everything).  Per table: read, merge (newest row per natural key
-    wins, exact repeats once), publish, then append the watermark row.  A
-    failing table is reported and the others still run.
+    read everything).  Per table: read the changed rows, keep the newest per
+    natural key among them, append them as a delta of the current-state table
+    (a cost proportional to the change, not the table), then append the
+    watermark row.  The state reads as the newest row per key over base and
+    deltas; after ``compact_after`` deltas they are folded into a new base.
+    A failing table is reported and the others still run.
     """
     log = WatermarkLog(spark, folder)
     src = Tables(spark, folder)
     out = []
     for table in tables:
         start = dt.datetime.now()
+        keys = NATURAL_KEYS[table]
         try:
-            w = (watermarks or {}).get(table, None) if watermarks is not None and table in watermarks else log.latest(table)
+            w = watermarks[table] if watermarks is not None and table in watermarks else log.latest(table)
             incoming = incremental_rows(src.get(table), w)
             stats = incoming.agg(F.max("lastmodifieddate").alias("w"), F.count(F.lit(1)).alias("n")).collect()[0]
             store = _current_table(spark, folder, table)
-            merged = incoming if not store.exists() else store.read().unionByName(incoming)
-            version = store.publish(latest_by_key(merged, NATURAL_KEYS[table]), note=f"incremental from {w}")
+            version = store.append(latest_by_key(incoming, keys), note=f"incremental from {w}")
+            if store.delta_count() >= compact_after:
+                version = store.compact(keys, "lastmodifieddate")
             secs = (dt.datetime.now() - start).total_seconds()
             log.append(table, stats["w"] or w, int(stats["n"]), "incremental", True, None, secs)
             out.append(TableStatus(table, "incremental", int(stats["n"]), True, None, secs, version))
@@ -227,10 +233,15 @@ def sync_incremental(
     return out
 
 
+def current_state(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The stored current state of a synced table (newest row per natural key)."""
+    return _current_table(spark, folder, table).read_current(NATURAL_KEYS[table], "lastmodifieddate")
+
+
 def gl_incremental_sync(spark: SparkSession, folder: str, watermarks: dict[str, dt.datetime | None] | None = None) -> DataFrame:
     """Incremental sync of the three GL tables; returns the stored posting-line state."""
     sync_incremental(spark, folder, LEDGER_TABLES, watermarks)
-    return _current_table(spark, folder, "gl_posting").read()
+    return current_state(spark, folder, "gl_posting")
 
 
 def sync_full(spark: SparkSession, folder: str, tables: Sequence[str] = LEDGER_TABLES) -> list[TableStatus]:

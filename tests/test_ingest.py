@@ -63,7 +63,7 @@ def test_incremental_sync_in_two_windows_equals_one_run(spark, sf_tiny):
     statuses = sync.sync_incremental(spark, folder + "/", ["gl_posting"], {"gl_posting": None})
     assert statuses[0].ok
     statuses = sync.sync_incremental(spark, folder + "/", ["gl_posting"], {"gl_posting": cut})
-    state = sync._current_table(spark, folder + "/", "gl_posting").read()
+    state = sync.current_state(spark, folder + "/", "gl_posting")
     want = latest_by_key(src, ["transaction", "transactionline", "accountingbook"])
     assert Counter(map(tuple, state.collect())) == Counter(map(tuple, want.collect()))
 

@@ -42,7 +42,8 @@ def test_posting_upsert_with_restart(spark, sf_tiny):
     # a rerun with no new files changes nothing
     store = run_posting_upsert(spark, landing, "gl_posting_*.parquet", tag="restart-test")
     want = latest_by_key(src, KEYS)
-    assert Counter(map(tuple, store.read().collect())) == Counter(map(tuple, want.collect()))
+    got = store.read_current(KEYS, "lastmodifieddate")
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
 
 def test_posted_totals_follow_moves_and_unposts(spark):
@@ -68,3 +69,31 @@ def test_remittance_monthly_stream_counts_replays_once(spark, sf_tiny):
     got = run_monthly(spark, folder, "rcm_waterfall_*.parquet", tag="replay", max_files=2).read()
     want = monthly_from(src)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_posted_totals_stream_equals_batch_totals(spark, sf_tiny):
+    src = spark.read.parquet(f"{sf_tiny}/gl_posting.parquet")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _split_into_files(src, folder, "gl_posting", 5, "lastmodifieddate")
+    got = run_posted_totals(spark, folder, "gl_posting_*.parquet", tag="split-totals", max_files=1).read()
+    want = posted_totals_from(latest_by_key(src, KEYS))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_replayed_batch_counts_once(spark, sf_tiny):
+    from fincairn.sources.managed import ManagedTable
+    from fincairn.streaming.ledger import apply_totals_batch
+
+    src = spark.read.parquet(f"{sf_tiny}/gl_posting.parquet")
+    first, second = src.randomSplit([0.5, 0.5], seed=3)
+    state = ManagedTable.named(spark, "replay/state", area="state")
+    totals = ManagedTable.named(spark, "replay/totals", area="state")
+    apply_totals_batch(state, totals, first, 0)
+    apply_totals_batch(state, totals, second, 1)
+    # a crash after the totals commit but before the stream checkpoint replays batch 1
+    apply_totals_batch(state, totals, second, 1)
+    want = posted_totals_from(latest_by_key(src, KEYS))
+    assert Counter(map(tuple, totals.read().collect())) == Counter(map(tuple, want.collect()))
+    assert Counter(map(tuple, state.read_current(KEYS, "lastmodifieddate").collect())) == Counter(
+        map(tuple, latest_by_key(src, KEYS).collect())
+    )
