@@ -379,3 +379,25 @@ SELECT 1 AS row_order, 'Total Revenue' AS label, CAST(rev AS DECIMAL(38,2)) AS a
 UNION ALL SELECT 2, 'Total Expense', CAST(exp AS DECIMAL(38,2)) FROM s
 UNION ALL SELECT 3, 'EBITDA', CAST(rev - exp AS DECIMAL(38,2)) FROM s
 """
+
+
+ACCOUNT_CLASS_SECTIONS_SQL = """
+WITH k AS (SELECT trim(account_id) AS aid, * EXCLUDE (account_id) FROM coa_map),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY aid ORDER BY pos DESC) AS rn FROM k) WHERE rn = 1),
+a AS (SELECT id, CAST(id AS VARCHAR) AS aid, trim(accttype) AS t FROM ledger_account),
+c AS (
+  SELECT a.id, a.t, f.category IS NOT NULL AS from_file,
+         coalesce(f.category, CASE WHEN a.t IN ('Income','OthIncome') THEN 'revenue'
+                                   WHEN a.t IN ('COGS','Expense','OthExpense','DeferExpense') THEN 'expense'
+                                   WHEN a.t = 'Stat' THEN 'statistical' ELSE 'undetermined' END) AS category
+  FROM a LEFT JOIN f ON a.aid = f.aid)
+SELECT id AS account,
+  CASE WHEN category = 'revenue' THEN 'revenue'
+       WHEN category IN ('expense', 'below-the-line') THEN 'expense'
+       WHEN category = 'statistical' THEN 'statistical'
+       WHEN t IN ('Bank','AcctRec','AcctPay','OthCurrAsset','OthCurrLiab','FixedAsset','OthAsset','LongTermLiab','Equity','CredCard','UnbilledRec')
+         THEN 'balance_sheet'
+       ELSE 'unclassified' END AS section,
+  CASE WHEN from_file THEN 'file' ELSE 'auto' END AS source
+FROM c
+"""

@@ -436,3 +436,31 @@ SELECT table_name, row_count, CASE WHEN row_count <= 5000 THEN 'reference' ELSE
        CAST(row_number() OVER (ORDER BY row_count DESC, table_name) AS INTEGER) AS size_rank
 FROM c
 """
+
+
+PENDING_CLASSES_SQL = """
+WITH diff AS (""" + SCHEMA_DIFF_SQL + """),
+src AS (SELECT DISTINCT snapshot_id, source, profile FROM catalog_column_snapshot),
+firsts AS (SELECT source, profile, arg_min(snapshot_id, crawled_at) AS sid FROM
+             (SELECT DISTINCT source, profile, snapshot_id, crawled_at FROM catalog_column_snapshot) GROUP BY 1, 2),
+first_rows AS (SELECT c.* FROM catalog_column_snapshot c JOIN firsts f ON c.source = f.source AND c.profile = f.profile AND c.snapshot_id = f.sid),
+items AS (
+  SELECT s.source, s.profile, d.table_name,
+         CASE WHEN d.change_type = 'table_added' THEN 'table' ELSE 'column' END AS kind,
+         CASE WHEN d.change_type = 'table_added' THEN NULL ELSE d.column_name END AS column_name, d.snapshot_id
+  FROM diff d JOIN src s ON d.snapshot_id = s.snapshot_id
+  WHERE d.change_type IN ('table_added', 'column_added')),
+fresh AS (
+  SELECT * FROM items i WHERE NOT (
+    (i.kind = 'table' AND EXISTS (SELECT 1 FROM first_rows f WHERE f.source = i.source AND f.profile = i.profile AND f.table_name = i.table_name))
+    OR (i.kind = 'column' AND EXISTS (SELECT 1 FROM first_rows f WHERE f.source = i.source AND f.profile = i.profile
+                                      AND f.table_name = i.table_name AND f.column_name = i.column_name))))
+SELECT source, table_name, kind, column_name, min(snapshot_id) AS first_snapshot FROM fresh GROUP BY ALL
+"""
+
+DETECT_DIMENSIONS_SQL = """
+SELECT * FROM (
+  SELECT 'org_subsidiary' AS table_name, 'id' AS id_column, 'name' AS label_column, true AS hierarchical, count(*) AS row_count FROM org_subsidiary
+  UNION ALL SELECT 'org_location', 'id', 'name', true, count(*) FROM org_location)
+WHERE row_count <= 10000
+"""

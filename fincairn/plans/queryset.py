@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from fincairn.functions import period_symbols
 from fincairn.plans.ledger import star
+from fincairn.plans.reports import KPI_TOTALS_SQL
 from fincairn.plans.sync import freshness_from
 from fincairn.sources.tables import Tables
 
@@ -230,3 +231,9 @@ def kpi_first_row(spark: SparkSession, folder: str, column: str = "revenue", fal
     from fincairn.plans.reports import kpi_totals
 
     return first_row_value(kpi_totals(spark, folder), column, fallback)
+
+
+KPI_FIRST_ROW_SQL = """
+WITH k AS (""" + KPI_TOTALS_SQL + """)
+SELECT coalesce((SELECT CAST(CAST(revenue AS DECIMAL(38,2)) AS VARCHAR) FROM k LIMIT 1), 'N/A') AS value
+"""

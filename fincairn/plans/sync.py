@@ -475,3 +475,45 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 FULL_SYNC_SQL = "SELECT * FROM gl_posting"
+
+
+TYPED_LANDING_SQL = r"""
+WITH c AS (
+SELECT 'gl_posting' AS table_name, 'amount' AS column_name, 'decimal(18,2)' AS target_type, count(*) AS rows,
+  count(*) FILTER (WHERE NOT (amount IS NULL OR trim(amount) = '') AND (CASE WHEN regexp_full_match(replace(trim(amount), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(replace(trim(amount), ',', '') AS DECIMAL(18,2)) END) IS NOT NULL) AS converted,
+  count(*) FILTER (WHERE amount IS NULL OR trim(amount) = '') AS empty FROM gl_posting
+UNION ALL SELECT 'gl_posting' AS table_name, 'debit' AS column_name, 'decimal(18,2)' AS target_type, count(*) AS rows,
+  count(*) FILTER (WHERE NOT (debit IS NULL OR trim(debit) = '') AND (CASE WHEN regexp_full_match(replace(trim(debit), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(replace(trim(debit), ',', '') AS DECIMAL(18,2)) END) IS NOT NULL) AS converted,
+  count(*) FILTER (WHERE debit IS NULL OR trim(debit) = '') AS empty FROM gl_posting
+UNION ALL SELECT 'gl_posting' AS table_name, 'credit' AS column_name, 'decimal(18,2)' AS target_type, count(*) AS rows,
+  count(*) FILTER (WHERE NOT (credit IS NULL OR trim(credit) = '') AND (CASE WHEN regexp_full_match(replace(trim(credit), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(replace(trim(credit), ',', '') AS DECIMAL(18,2)) END) IS NOT NULL) AS converted,
+  count(*) FILTER (WHERE credit IS NULL OR trim(credit) = '') AS empty FROM gl_posting
+UNION ALL SELECT 'rcm_waterfall' AS table_name, 'payments' AS column_name, 'decimal(18,2)' AS target_type, count(*) AS rows,
+  count(*) FILTER (WHERE NOT (payments IS NULL OR trim(payments) = '') AND (CASE WHEN regexp_full_match(replace(trim(payments), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(replace(trim(payments), ',', '') AS DECIMAL(18,2)) END) IS NOT NULL) AS converted,
+  count(*) FILTER (WHERE payments IS NULL OR trim(payments) = '') AS empty FROM rcm_waterfall
+UNION ALL SELECT 'rcm_waterfall' AS table_name, 'charges' AS column_name, 'decimal(18,2)' AS target_type, count(*) AS rows,
+  count(*) FILTER (WHERE NOT (charges IS NULL OR trim(charges) = '') AND (CASE WHEN regexp_full_match(replace(trim(charges), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(replace(trim(charges), ',', '') AS DECIMAL(18,2)) END) IS NOT NULL) AS converted,
+  count(*) FILTER (WHERE charges IS NULL OR trim(charges) = '') AS empty FROM rcm_waterfall
+UNION ALL SELECT 'rcm_waterfall' AS table_name, 'adjustments' AS column_name, 'decimal(18,2)' AS target_type, count(*) AS rows,
+  count(*) FILTER (WHERE NOT (adjustments IS NULL OR trim(adjustments) = '') AND (CASE WHEN regexp_full_match(replace(trim(adjustments), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(replace(trim(adjustments), ',', '') AS DECIMAL(18,2)) END) IS NOT NULL) AS converted,
+  count(*) FILTER (WHERE adjustments IS NULL OR trim(adjustments) = '') AS empty FROM rcm_waterfall
+UNION ALL SELECT 'gl_transaction', 'trandate', 'date', count(*),
+  count(*) FILTER (WHERE NOT (trandate IS NULL OR trim(trandate) = '') AND (CASE WHEN regexp_full_match(trandate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(trandate, '%Y-%m-%d') AS DATE)
+              WHEN regexp_full_match(trandate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(trandate, '%m/%d/%Y') AS DATE) END) IS NOT NULL),
+  count(*) FILTER (WHERE trandate IS NULL OR trim(trandate) = '') FROM gl_transaction
+UNION ALL SELECT 'gl_transaction', 'exchangerate', 'double', count(*),
+  count(*) FILTER (WHERE NOT (exchangerate IS NULL OR trim(exchangerate) = '') AND TRY_CAST(trim(exchangerate) AS DOUBLE) IS NOT NULL),
+  count(*) FILTER (WHERE exchangerate IS NULL OR trim(exchangerate) = '') FROM gl_transaction
+UNION ALL SELECT 'gl_txn_line', 'quantity', 'int', count(*),
+  count(*) FILTER (WHERE NOT (quantity IS NULL OR trim(quantity) = '') AND TRY_CAST(trim(quantity) AS INTEGER) IS NOT NULL),
+  count(*) FILTER (WHERE quantity IS NULL OR trim(quantity) = '') FROM gl_txn_line
+UNION ALL SELECT 'rcm_waterfall', 'paymentmonth', 'date', count(*),
+  count(*) FILTER (WHERE NOT (paymentmonth IS NULL OR trim(paymentmonth) = '') AND regexp_full_match(paymentmonth, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   AND try_strptime(paymentmonth, '%Y-%m-%d') IS NOT NULL),
+  count(*) FILTER (WHERE paymentmonth IS NULL OR trim(paymentmonth) = '') FROM rcm_waterfall
+UNION ALL SELECT 'rcm_waterfall', 'firstdos', 'date', count(*),
+  count(*) FILTER (WHERE NOT (firstdos IS NULL OR trim(firstdos) = '') AND regexp_full_match(firstdos, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   AND try_strptime(firstdos, '%Y-%m-%d') IS NOT NULL),
+  count(*) FILTER (WHERE firstdos IS NULL OR trim(firstdos) = '') FROM rcm_waterfall)
+SELECT table_name, column_name, target_type, rows, converted, empty, rows - converted - empty AS rejected FROM c
+"""
