@@ -464,3 +464,57 @@ SELECT * FROM (
   UNION ALL SELECT 'org_location', 'id', 'name', true, count(*) FROM org_location)
 WHERE row_count <= 10000
 """
+
+
+VALUE_OVERLAP_LINKS_SQL = r"""
+WITH s AS (SELECT DISTINCT CAST(division AS VARCHAR) AS v FROM rcm_waterfall WHERE division IS NOT NULL AND division <> ''),
+t AS (
+  SELECT 0 AS t_ord, 'raw' AS transform, v AS tval FROM s
+  UNION ALL SELECT 1, 'strip_L', substr(v, 2) FROM s WHERE regexp_full_match(v, 'L[0-9]+')
+  UNION ALL SELECT 2, 'strip_D', substr(v, 2) FROM s WHERE regexp_full_match(v, 'D[0-9]+')
+  UNION ALL SELECT 3, 'strip_E', substr(v, 2) FROM s WHERE regexp_full_match(v, 'E[0-9]+')
+  UNION ALL SELECT 4, 'add_L', 'L' || v FROM s WHERE regexp_full_match(v, '[0-9]+')
+  UNION ALL SELECT 5, 'add_D', 'D' || v FROM s WHERE regexp_full_match(v, '[0-9]+')
+  UNION ALL SELECT 6, 'add_E', 'E' || v FROM s WHERE regexp_full_match(v, '[0-9]+')),
+tv AS (SELECT DISTINCT * FROM t),
+sizes AS (SELECT t_ord, transform, count(*) AS n FROM tv GROUP BY ALL),
+vals AS (
+  SELECT DISTINCT * FROM (
+  SELECT 'gl_posting' AS table_name, column_name, value FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM gl_posting) ON COLUMNS(*) INTO NAME column_name VALUE value)
+  UNION ALL SELECT 'gl_transaction' AS table_name, column_name, value FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM gl_transaction) ON COLUMNS(*) INTO NAME column_name VALUE value)
+  UNION ALL SELECT 'gl_txn_line' AS table_name, column_name, value FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM gl_txn_line) ON COLUMNS(*) INTO NAME column_name VALUE value)
+  UNION ALL SELECT 'ledger_account' AS table_name, column_name, value FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM ledger_account) ON COLUMNS(*) INTO NAME column_name VALUE value)
+  UNION ALL SELECT 'org_subsidiary' AS table_name, column_name, value FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM org_subsidiary) ON COLUMNS(*) INTO NAME column_name VALUE value)
+  UNION ALL SELECT 'org_location' AS table_name, column_name, value FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM org_location) ON COLUMNS(*) INTO NAME column_name VALUE value)
+  UNION ALL SELECT 'ref_site' AS table_name, column_name, value FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM ref_site) ON COLUMNS(*) INTO NAME column_name VALUE value)
+  UNION ALL SELECT 'coa_map' AS table_name, column_name, value FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM coa_map) ON COLUMNS(*) INTO NAME column_name VALUE value)
+  UNION ALL SELECT 'plan_budget' AS table_name, column_name, value FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM plan_budget) ON COLUMNS(*) INTO NAME column_name VALUE value)) WHERE value IS NOT NULL AND value <> ''),
+hits AS (SELECT v.table_name, v.column_name, tv.t_ord, tv.transform, count(*) AS hits
+         FROM vals v JOIN tv ON v.value = tv.tval GROUP BY ALL),
+rated AS (SELECT h.*, s.n, CAST(h.hits AS DOUBLE) / s.n AS rate FROM hits h JOIN sizes s USING (t_ord, transform)),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY table_name, column_name ORDER BY rate DESC, t_ord) AS rk FROM rated)
+         WHERE rk = 1 AND rate >= 0.1)
+SELECT table_name AS target_table, column_name AS target_column, transform,
+       round(CAST(hits AS DECIMAL(38,10)) * 100 / n, 1)::DOUBLE AS match_rate
+FROM best ORDER BY rate DESC, table_name, column_name LIMIT 20
+"""
+
+
+DETECT_FLAGS_SQL = r"""
+WITH v AS (
+  SELECT 'ref_site' AS table_name, column_name, trim(value) AS value FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM ref_site) ON COLUMNS(*) INTO NAME column_name VALUE value)
+  UNION ALL SELECT 'ledger_account' AS table_name, column_name, trim(value) AS value FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM ledger_account) ON COLUMNS(*) INTO NAME column_name VALUE value)
+  UNION ALL SELECT 'org_subsidiary' AS table_name, column_name, trim(value) AS value FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM org_subsidiary) ON COLUMNS(*) INTO NAME column_name VALUE value)
+  UNION ALL SELECT 'org_location' AS table_name, column_name, trim(value) AS value FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM org_location) ON COLUMNS(*) INTO NAME column_name VALUE value)),
+g AS (
+  SELECT table_name, column_name, count(*) AS n,
+         bool_and(value IN ('0','1')) AS s0, bool_and(value IN ('Y','N')) AS s1, bool_and(value IN ('True','False')) AS s2,
+         bool_and(value IN ('Yes','No')) AS s3, bool_and(value IN ('T','F')) AS s4, list_sort(list(DISTINCT value)) AS vals
+  FROM v GROUP BY ALL)
+SELECT table_name, column_name,
+       CASE WHEN regexp_matches(lower(column_name), 'active|terminated|inactive|unused|enabled|disabled|closed') THEN 'status'
+            WHEN regexp_matches(lower(column_name), 'fy|fiscal|core') THEN 'period' ELSE 'custom' END AS flag_type,
+       upper(substr(replace(column_name, '_', ' '), 1, 1)) || substr(replace(column_name, '_', ' '), 2) AS display_name,
+       vals AS "values"
+FROM g WHERE n > 0 AND (s0 OR s1 OR s2 OR s3 OR s4)
+"""
