@@ -35,44 +35,50 @@ def unpivot_text(df: DataFrame, columns: Sequence[str] | None = None, label: str
     return out
 
 
-def sample_values(df: DataFrame, k: int = 5) -> DataFrame:
-    """Up to ``k`` distinct non-null values per column, as text.
+def distinct_values(df: DataFrame) -> DataFrame:
+    """Distinct (column_name, value as text) pairs over all columns, nulls left out.
 
-    Distinct values are found with a shuffle on (column, value); the ``k``
-    values with the smallest hash are kept per column by a ranked window
-    whose limit Spark applies partially on each partition first.
+    One shuffle on the pair; repeated values collapse in the map-side partial
+    aggregation, so a value held by a large share of rows costs no skew.
+    """
+    return unpivot_text(df).where(F.col("value").isNotNull()).distinct()
+
+
+def sample_values(pairs: DataFrame, k: int = 5) -> DataFrame:
+    """Up to ``k`` of the distinct values per column (those with the smallest hash).
+
+    The ranked window's limit is applied partially on each partition before
+    the shuffle, so no column's values are gathered whole in one task.
     """
-    pairs = unpivot_text(df).where(F.col("value").isNotNull()).distinct()
     w = Window.partitionBy("column_name").orderBy(F.xxhash64("value"), "value")
     ranked = pairs.withColumn("rk", F.row_number().over(w)).where(F.col("rk") <= k)
     return ranked.groupBy("column_name").agg(F.sort_array(F.collect_list("value")).alias("samples"))
 
 
 def column_profile_from(df: DataFrame, k: int = 5) -> DataFrame:
-    """Type, exact distinct and null counts and up to ``k`` samples per column."""
-    aggs = []
-    for c in df.columns:
-        aggs += [
-            F.count_distinct(F.col(c)).alias(f"d_{c}"),
-            F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"n_{c}"),
-        ]
-    wide = df.agg(*aggs)
+    """Type, exact distinct and null counts and up to ``k`` samples per column.
+
+    Distinct counts and samples both come from one distinct (column, value)
+    frame; null counts from one global aggregation.  Distinctness is judged
+    on the text form, which is exact for strings, integers, dates and times.
+    """
+    nulls = df.agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in df.columns])
     rows = [
         F.struct(
             F.lit(c).alias("column_name"),
             F.lit(data_type_name(df.schema[c].dataType)).alias("data_type"),
-            F.col(f"d_{c}").alias("distinct_count"),
-            F.col(f"n_{c}").alias("null_count"),
+            F.col(c).alias("null_count"),
         )
         for c in df.columns
     ]
-    stats = wide.select(F.inline(F.array(*rows)))
-    samples = sample_values(df, k)
-    out = stats.join(samples, "column_name", "left")
+    stats = nulls.select(F.inline(F.array(*rows)))
+    pairs = distinct_values(df)
+    counts = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    out = stats.join(counts, "column_name", "left").join(sample_values(pairs, k), "column_name", "left")
     return out.select(
         "column_name",
         "data_type",
-        "distinct_count",
+        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
         "null_count",
         F.coalesce("samples", F.array().cast("array<string>")).alias("samples"),
     )

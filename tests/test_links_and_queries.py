@@ -92,3 +92,19 @@ def test_first_row_value(spark):
     assert first_row_value(df, "revenue").collect()[0].value == "-1234.50"
     assert first_row_value(df.where("false"), "revenue").collect()[0].value == "N/A"
     assert first_row_value(df, "nosuch").collect()[0].value == "N/A"
+
+
+def test_column_profile_against_python(spark):
+    from fincairn.operators.profile import column_profile_from
+
+    rows = [("a", 1, None), ("a", 2, 1.5), ("b ", None, 1.5), (None, 2, 2.0), ("B", 3, None), ("c", 4, 3.0), ("d", 5, 4.0), ("e", 6, 5.0)]
+    df = spark.createDataFrame(rows, "s string, n long, x double")
+    got = {r.column_name: r for r in column_profile_from(df).collect()}
+    for i, name in enumerate(["s", "n", "x"]):
+        values = [r[i] for r in rows]
+        distinct = {v for v in values if v is not None}
+        assert got[name].distinct_count == len(distinct)
+        assert got[name].null_count == sum(v is None for v in values)
+        assert len(got[name].samples) == min(5, len(distinct))
+        assert set(got[name].samples) <= {str(v) for v in distinct}
+    assert got["n"].data_type == "bigint" and got["x"].data_type == "double"
