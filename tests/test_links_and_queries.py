@@ -108,3 +108,26 @@ def test_column_profile_against_python(spark):
         assert len(got[name].samples) == min(5, len(distinct))
         assert set(got[name].samples) <= {str(v) for v in distinct}
     assert got["n"].data_type == "bigint" and got["x"].data_type == "double"
+
+
+def test_sampled_overlap_with_one_bucket_is_exact(spark, sf_small):
+    from fincairn.plans.discovery import SAMPLED_TABLES
+    from fincairn.sources.tables import Tables
+
+    t = Tables(spark, sf_small)
+    rcm = t.rcm_waterfall
+    src = rcm.select(rcm["division"].cast("string").alias("value"))
+    targets = {n: t.get(n) for n in SAMPLED_TABLES if n != "rcm_waterfall"}
+    exact = value_overlap_from(src, targets).collect()
+    one = value_overlap_from(src, targets, sample_buckets=1).collect()
+    assert Counter(map(tuple, exact)) == Counter(map(tuple, one))
+
+
+def test_hub_setup_proposes_the_location_link(spark, sf_small):
+    from fincairn.plans.discovery import hub_setup
+
+    rows = hub_setup(spark, sf_small).collect()
+    steps = {r.step for r in rows}
+    assert steps == {"table_class", "rollup", "flag", "link"}
+    links = [(r.table_name, r.column_name, r.detail.split()[0]) for r in rows if r.step == "link"]
+    assert ("gl_txn_line", "location", "strip_L") in links
