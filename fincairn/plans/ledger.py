@@ -9,7 +9,10 @@ location).
 Plan shape at scale: each change log is first cut to the columns the
 ledger needs (rows equal in key and modification time are copies, so the
 winner is the same), then reduced to its current state by one partially
-aggregated aggregation (see ``operators.current``).  The
+aggregated aggregation (see ``operators.current``).  Posting lines and
+transaction lines are hash-partitioned on (transaction, line) for that
+aggregation, so their join reuses the partitioning and shuffles neither side
+again; the key is nearly unique per line, so no partition is hot.  The
 account table is a reference table; Spark broadcasts it when its measured size
 is under the broadcast threshold (adaptive execution re-checks the real size
 at run time) and falls back to a shuffle join otherwise.  Header and line are
@@ -60,7 +63,7 @@ def posted_lines(gl_posting: DataFrame) -> DataFrame:
     """Current posting lines with ``posting = 'T'`` and the amount typed."""
     needed = gl_posting.select(
         "transaction", "transactionline", "accountingbook", "lastmodifieddate", "account", "amount", "posting"
-    )
+    ).repartition("transaction", "transactionline")
     current = current_rows(needed, "gl_posting")
     return current.where(F.col("posting") == "T").select(
         "transaction",
@@ -86,7 +89,9 @@ def headers(gl_transaction: DataFrame) -> DataFrame:
 
 def lines(gl_txn_line: DataFrame) -> DataFrame:
     """Current transaction lines keyed like posting lines."""
-    needed = gl_txn_line.select("transaction", "id", "lastmodifieddate", "subsidiary", "department", "location")
+    needed = gl_txn_line.select(
+        "transaction", "id", "lastmodifieddate", "subsidiary", "department", "location"
+    ).repartition("transaction", "id")
     current = current_rows(needed, "gl_txn_line")
     return current.select(
         "transaction",
@@ -105,10 +110,9 @@ def gl_star_from(
     keep_fullname: bool = False,
 ) -> DataFrame:
     """CL joined to its current header and line: one row per joined line."""
-    cl = current_ledger_from(gl_posting, ledger_account)
-    star = cl.join(headers(gl_transaction), "transaction", "inner").join(
-        lines(gl_txn_line), ["transaction", "transactionline"], "inner"
-    )
+    posted = posted_lines(gl_posting).join(lines(gl_txn_line), ["transaction", "transactionline"], "inner")
+    with_account = posted.join(accounts(ledger_account), "account", "inner")
+    star = with_account.join(headers(gl_transaction), "transaction", "inner")
     cols = list(STAR_COLUMNS) + (["fullname"] if keep_fullname else [])
     return star.select(*cols)
 
