@@ -9,10 +9,12 @@ location).
 Plan shape at scale: each change log is first cut to the columns the
 ledger needs (rows equal in key and modification time are copies, so the
 winner is the same), then reduced to its current state by one partially
-aggregated aggregation (see ``operators.current``).  Posting lines and
-transaction lines are hash-partitioned on (transaction, line) for that
-aggregation, so their join reuses the partitioning and shuffles neither side
-again; the key is nearly unique per line, so no partition is hot.  The
+aggregated aggregation (see ``operators.current``).  The aggregation runs
+its partial step before the shuffle on purpose: a burst of re-sent copies of
+one line collapses where it is read instead of landing whole on one task.
+Partitioning the raw rows by (transaction, line) first would save the
+re-shuffle of the posting side for the line join, but would send every copy
+of a hot line to a single task.  The
 account table is a reference table; Spark broadcasts it when its measured size
 is under the broadcast threshold (adaptive execution re-checks the real size
 at run time) and falls back to a shuffle join otherwise.  Header and line are
@@ -63,7 +65,7 @@ def posted_lines(gl_posting: DataFrame) -> DataFrame:
     """Current posting lines with ``posting = 'T'`` and the amount typed."""
     needed = gl_posting.select(
         "transaction", "transactionline", "accountingbook", "lastmodifieddate", "account", "amount", "posting"
-    ).repartition("transaction", "transactionline")
+    )
     current = current_rows(needed, "gl_posting")
     return current.where(F.col("posting") == "T").select(
         "transaction",
@@ -89,9 +91,7 @@ def headers(gl_transaction: DataFrame) -> DataFrame:
 
 def lines(gl_txn_line: DataFrame) -> DataFrame:
     """Current transaction lines keyed like posting lines."""
-    needed = gl_txn_line.select(
-        "transaction", "id", "lastmodifieddate", "subsidiary", "department", "location"
-    ).repartition("transaction", "id")
+    needed = gl_txn_line.select("transaction", "id", "lastmodifieddate", "subsidiary", "department", "location")
     current = current_rows(needed, "gl_txn_line")
     return current.select(
         "transaction",
