@@ -29,6 +29,8 @@ WATERMARK_SCHEMA = (
     "source string, profile string, table_name string, synced_at timestamp_ntz, row_count bigint, "
     "mode string, ok boolean, error string, seconds double"
 )
+# The stored log of this library's own syncs adds the lower bound the next run reads from.
+OWN_LOG_SCHEMA = WATERMARK_SCHEMA + ", next_watermark timestamp_ntz"
 
 
 def _dedup_log(log: DataFrame) -> DataFrame:
@@ -139,23 +141,35 @@ class WatermarkLog:
 
     def read(self) -> DataFrame:
         try:
-            return self.spark.read.schema(WATERMARK_SCHEMA).parquet(self.path)
+            return self.spark.read.schema(OWN_LOG_SCHEMA).parquet(self.path)
         except AnalysisException:
-            return self.spark.createDataFrame([], WATERMARK_SCHEMA)
+            return self.spark.createDataFrame([], OWN_LOG_SCHEMA)
 
     def latest(self, table: str) -> dt.datetime | None:
-        """The stored watermark of ``table``: the newest 'next watermark' of its successful runs."""
+        """The stored watermark of ``table``: the lower bound left by its newest successful run."""
         rows = (
             self.read()
             .where((F.col("table_name") == table) & F.col("ok") & (F.col("source") == self.source))
-            .agg(F.max("synced_at").alias("w"))
+            .agg(F.max_by("next_watermark", "synced_at").alias("w"))
             .collect()
         )
         return rows[0]["w"] if rows else None
 
-    def append(self, table: str, mark: dt.datetime | None, rows: int, mode: str, ok: bool, error: str | None, seconds: float) -> None:
+    def append(
+        self,
+        table: str,
+        mark: dt.datetime | None,
+        rows: int,
+        mode: str,
+        ok: bool,
+        error: str | None,
+        seconds: float,
+        run_time: dt.datetime | None = None,
+    ) -> None:
+        """One log row: run time, rows read, mode, outcome, and the next lower bound ``mark``."""
+        run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = self.spark.createDataFrame(
-            [(self.source, self.profile, table, mark, rows, mode, ok, error, seconds)], WATERMARK_SCHEMA
+            [(self.source, self.profile, table, run_time, rows, mode, ok, error, seconds, mark)], OWN_LOG_SCHEMA
         )
         append_log(self.spark, self.path, row)
 
@@ -198,6 +212,7 @@ def sync_incremental(
     tables: Sequence[str] = LEDGER_TABLES,
     watermarks: dict[str, dt.datetime | None] | None = None,
     compact_after: int = 8,
+    run_time: dt.datetime | None = None,
 ) -> list[TableStatus]:
     """Merge rows changed since each table's watermark into its current-state table.
 
@@ -224,7 +239,7 @@ def sync_incremental(
             if store.delta_count() >= compact_after:
                 version = store.compact(keys, "lastmodifieddate")
             secs = (dt.datetime.now() - start).total_seconds()
-            log.append(table, stats["w"] or w, int(stats["n"]), "incremental", True, None, secs)
+            log.append(table, stats["w"] or w, int(stats["n"]), "incremental", True, None, secs, run_time)
             out.append(TableStatus(table, "incremental", int(stats["n"]), True, None, secs, version))
         except Exception as exc:  # a failed table must not stop the others
             secs = (dt.datetime.now() - start).total_seconds()
@@ -238,9 +253,14 @@ def current_state(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return _current_table(spark, folder, table).read_current(NATURAL_KEYS[table], "lastmodifieddate")
 
 
-def gl_incremental_sync(spark: SparkSession, folder: str, watermarks: dict[str, dt.datetime | None] | None = None) -> DataFrame:
+def gl_incremental_sync(
+    spark: SparkSession,
+    folder: str,
+    watermarks: dict[str, dt.datetime | None] | None = None,
+    run_time: dt.datetime | None = None,
+) -> DataFrame:
     """Incremental sync of the three GL tables; returns the stored posting-line state."""
-    sync_incremental(spark, folder, LEDGER_TABLES, watermarks)
+    sync_incremental(spark, folder, LEDGER_TABLES, watermarks, run_time=run_time)
     return current_state(spark, folder, "gl_posting")
 
 

@@ -111,3 +111,20 @@ def test_freshness_states(spark):
     assert stale.status == "stale"
     missing = sync.freshness_from(spark, log, ["Transaction", "nosuch"], as_of).collect()[0]
     assert (missing.status, missing.missing_tables) == ("missing", 1)
+
+
+def test_incremental_sync_logs_run_time_rows_and_next_watermark(spark, sf_tiny):
+    folder = sf_tiny + "//"
+    run = dt.datetime(2026, 3, 1, 12, 0)
+    sync.gl_incremental_sync(spark, folder, watermarks={t: None for t in sync.LEDGER_TABLES}, run_time=run)
+    log = sync.WatermarkLog(spark, folder).read().where(F.col("synced_at") == F.lit("2026-03-01 12:00:00").cast("timestamp_ntz"))
+    got = {r.table_name: (r.row_count, r.next_watermark, r.mode, r.ok) for r in log.collect()}
+    for table in sync.LEDGER_TABLES:
+        src = spark.read.parquet(f"{sf_tiny}/{table}.parquet")
+        stats = src.agg(F.count(F.lit(1)), F.max("lastmodifieddate")).collect()[0]
+        assert got[table] == (stats[0], stats[1], "incremental", True)
+    # an empty pull from beyond the newest row still records a watermark
+    later = dt.datetime(2030, 1, 1)
+    statuses = sync.sync_incremental(spark, folder, ["gl_posting"], {"gl_posting": later}, run_time=later)
+    assert statuses[0].ok and statuses[0].rows_read == 0
+    assert sync.WatermarkLog(spark, folder).latest("gl_posting") == later

@@ -131,3 +131,32 @@ def test_hub_setup_proposes_the_location_link(spark, sf_small):
     assert steps == {"table_class", "rollup", "flag", "link"}
     links = [(r.table_name, r.column_name, r.detail.split()[0]) for r in rows if r.step == "link"]
     assert ("gl_txn_line", "location", "strip_L") in links
+
+
+def test_approximate_profile_within_tolerance(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from fincairn.operators.profile import column_profile_approx_from
+
+    df = spark.read.parquet(f"{sf_small}/gl_posting.parquet")
+    exact = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).collect()[0].asDict()
+    for r in column_profile_approx_from(df).collect():
+        want = exact[r.column_name]
+        assert abs(r.distinct_estimate - want) <= 0.15 * want, r.column_name
+        assert r.row_count == df.count()
+
+
+def test_type_inference_rules(spark):
+    from fincairn.operators.profile import infer_types_from
+
+    # made-up all-text landed columns, one per rule
+    rows = [("1", "2024-01-01", "T", "1.5", "3", "10", "7", "x", "2.5", None),
+            ("2", "2024-01-02", "F", "2.0", "4", "11", "8", "y", "3", None)]
+    cols = ["vendorid", "duedate", "flag", "unit_price", "item_count", "subsidiary", "code", "label", "ratio_x", "empty"]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+    got = {r.column_name: r.logical_type for r in infer_types_from({"t": df}).collect()}
+    assert got == {
+        "vendorid": "integer", "duedate": "date", "flag": "boolean", "unit_price": "decimal",
+        "item_count": "integer", "subsidiary": "reference", "code": "integer", "label": "string",
+        "ratio_x": "decimal", "empty": "string",
+    }
