@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from fincairn.functions import apply_transform, clean_column_name, money, period_label, period_symbols, text_date
 from fincairn.functions.names import managed_name, unprefixed_name
