@@ -46,3 +46,27 @@ def _jdbc(spark: SparkSession, options: dict[str, str], predicates: Sequence[str
 register("parquet", _parquet)
 register("csv", _delimited)
 register("jdbc", _jdbc)
+
+
+def register_namespaced(spark: SparkSession, prefix: str, tables: dict[str, DataFrame]) -> list[tuple[str, str]]:
+    """Register each source table as a view named ``prefix__raw`` (schema dots as ``__``).
+
+    A view still registered under its old unprefixed name is moved to the
+    managed name, unless the managed name already exists (then the old name
+    is left alone).  Returns the (old, new) pairs that were moved.
+    """
+    from fincairn.functions.names import managed_name
+
+    moved = []
+    for raw, df in tables.items():
+        new = managed_name(prefix, raw)
+        old = raw.replace(".", "__")
+        if spark.catalog.tableExists(new):
+            continue
+        if old != new and spark.catalog.tableExists(old):
+            spark.table(old).createOrReplaceTempView(new)
+            spark.catalog.dropTempView(old)
+            moved.append((old, new))
+        else:
+            df.createOrReplaceTempView(new)
+    return moved

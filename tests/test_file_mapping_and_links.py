@@ -42,3 +42,17 @@ def test_apply_links_folds_every_link(spark):
 
 def test_registry_reads_parquet(spark, sf_tiny):
     assert read_source(spark, "parquet", path=f"{sf_tiny}/org_subsidiary.parquet").count() > 0
+
+
+def test_namespaced_registration_moves_old_names(spark):
+    from fincairn.sources.registry import register_namespaced
+
+    old = spark.createDataFrame([(1,)], "id long")
+    old.createOrReplaceTempView("Sites")
+    spark.createDataFrame([(9,)], "id long").createOrReplaceTempView("ss__Kept")
+    moved = register_namespaced(
+        spark, "ss", {"Sites": old, "dbo.Locations": spark.createDataFrame([(2,)], "id long"), "Kept": old}
+    )
+    assert moved == [("Sites", "ss__Sites")]
+    assert spark.catalog.tableExists("ss__dbo__Locations") and not spark.catalog.tableExists("Sites")
+    assert spark.table("ss__Kept").collect()[0].id == 9
