@@ -20,6 +20,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,12 +83,25 @@ def run_dashboard(
     views: Mapping[str, DataFrame],
     overrides: Mapping[str, Any] | None = None,
     as_of: dt.date | None = None,
+    persist_shared: bool = True,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Run every query of ``dash``; returns per-query status rows and the result frames."""
+    """Run every query of ``dash``; returns per-query status rows and the result frames.
+
+    With ``persist_shared``, an input that two or more queries read is
+    persisted (memory, spilling to disk) for the run and released at the end,
+    so it is computed once; a lost executor's blocks are recomputed from the
+    plan.  The returned result frames are plans over the inputs and stay valid
+    after the run, recomputing what they need.
+    """
     values = resolve_parameters(dash, overrides, as_of)
     suffix = uuid.uuid4().hex[:8]
     registered = {}
+    uses = {name: sum(name in q.tables for q in dash.queries) for name in views}
+    persisted = []
     for name, df in views.items():
+        if persist_shared and uses[name] > 1:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            persisted.append(df)
         view = f"{name}_{suffix}"
         df.createOrReplaceTempView(view)
         registered[name] = view
@@ -114,6 +128,8 @@ def run_dashboard(
     finally:
         for view in registered.values():
             spark.catalog.dropTempView(view)
+        for df in persisted:
+            df.unpersist()
     return spark.createDataFrame(statuses, QUERY_STATUS_SCHEMA), results
 
 
