@@ -14,12 +14,16 @@ its partial step before the shuffle on purpose: a burst of re-sent copies of
 one line collapses where it is read instead of landing whole on one task.
 Partitioning the raw rows by (transaction, line) first would save the
 re-shuffle of the posting side for the line join, but would send every copy
-of a hot line to a single task.  The
-account table is a reference table; Spark broadcasts it when its measured size
-is under the broadcast threshold (adaptive execution re-checks the real size
-at run time) and falls back to a shuffle join otherwise.  Header and line are
-fact-sized and join by sort-merge on the transaction key; a transaction with a
-very large share of the lines is split by adaptive skew-join handling.
+of a hot line to a single task.
+
+Join order: posting lines meet transaction lines first, on the nearly unique
+(transaction, line) key, so no partition of that join is hot.  The account
+table is a reference table; Spark broadcasts it when its measured size is
+under the broadcast threshold (adaptive execution re-checks the real size at
+run time) and falls back to a shuffle join otherwise.  Headers join last on
+the transaction key, whose lines per transaction are heavy-tailed; a
+transaction with a very large share of the lines is split by adaptive
+skew-join handling.
 """
 
 from __future__ import annotations
