@@ -65,6 +65,38 @@ def variance_table(spark: SparkSession, folder: str, version: str = "FY2025 Budg
     )
 
 
+def variance_by_department(
+    spark: SparkSession, folder: str, version: str = "FY2025 Budget", year: int = 2025
+) -> DataFrame:
+    """Actual versus budget per department and month, same rules as ``variance_table``.
+
+    Budget cells without a department (company-wide cells) form their own
+    group with the ledger lines that carry no department.
+    """
+    s = star(spark, folder).where(F.col("accttype").isin(*PL_TYPES) & (F.year("trandate") == year))
+    actual = s.groupBy("department", F.date_format("trandate", "yyyy-MM").alias("period")).agg(
+        F.sum("amount").alias("actual")
+    )
+    plan = current_plan_from(Tables(spark, folder).plan_budget).where(
+        (F.col("version") == version) & F.col("period").startswith(f"{year}-")
+    )
+    budget = plan.groupBy("department", "period").agg(F.sum("amount").alias("budget"))
+    joined = actual.join(budget, actual["department"].eqNullSafe(budget["department"]) & (actual["period"] == budget["period"]), "full")
+    a = F.coalesce("actual", F.lit(0)).cast(TOTAL_TYPE)
+    b = F.coalesce("budget", F.lit(0)).cast(TOTAL_TYPE)
+    out = joined.select(
+        F.coalesce(actual["department"], budget["department"]).alias("department"),
+        F.coalesce(actual["period"], budget["period"]).alias("period"),
+        a.alias("actual"),
+        b.alias("budget"),
+    )
+    variance = (F.col("actual") - F.col("budget")).cast(TOTAL_TYPE)
+    pct = F.when(F.col("budget") != 0, F.col("variance").cast("double") / F.abs(F.col("budget")).cast("double") * 100)
+    return out.withColumn("variance", variance).select(
+        "department", "period", "actual", "budget", "variance", pct.alias("variance_pct"), (F.col("variance") < 0).alias("favorable")
+    )
+
+
 # Reference SQL (DuckDB) for the current plan and the variance table.
 CURRENT_PLAN_SQL = r"""
 WITH cur AS (
@@ -92,3 +124,15 @@ SELECT account, period, actual, budget, CAST(actual - budget AS DECIMAL(38,2)) A
        actual - budget < 0 AS favorable
 FROM j
 """
+
+VARIANCE_BY_DEPARTMENT_SQL = VARIANCE_TABLE_SQL.replace(
+    "SELECT account, strftime(trandate, '%Y-%m') AS period, sum(amount) AS actual",
+    "SELECT department, strftime(trandate, '%Y-%m') AS period, sum(amount) AS actual",
+).replace(
+    "bud AS (SELECT account, period,", "bud AS (SELECT department, period,"
+).replace(
+    "j AS (SELECT coalesce(a.account, b.account) AS account,", "j AS (SELECT coalesce(a.department, b.department) AS department,"
+).replace(
+    "FROM act a FULL JOIN bud b ON a.account = b.account AND a.period = b.period)",
+    "FROM act a FULL JOIN bud b ON a.department IS NOT DISTINCT FROM b.department AND a.period = b.period)",
+).replace("SELECT account, period, actual, budget,", "SELECT department, period, actual, budget,")
