@@ -111,45 +111,55 @@ def gl_per_account(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def coa_pl_tree(spark: SparkSession, folder: str) -> DataFrame:
+def coa_pl_tree(spark: SparkSession, folder: str, depth_limit: int = 2) -> DataFrame:
     """Chart-of-accounts P&L tree.
 
-    Rows: 'Total Revenue' and 'Total Expense' sections (depth 0) with groups
-    (level3, depth 1), sub-groups (level2, depth 2, omitted when named like
-    their group) and accounts (depth 3); then EBITDA; then below-the-line
-    accounts and, when there are any, Net Income.  Groups, sub-groups and
-    accounts follow the first file position of their first account.
+    Rows: 'Total Revenue' and 'Total Expense' sections (depth 0) with one row
+    per grouping level below them (by default two: group = level3, depth 1,
+    and sub-group = level2, depth 2, omitted when named like its group) and
+    the accounts; then EBITDA; then below-the-line accounts and, when there
+    are any, Net Income.  Every node follows the first file position of its
+    first account.  ``depth_limit`` sets how many mapping levels under the
+    section become grouping rows (at most the levels between the section and
+    the account).
 
     Below-the-line accounts are kept out of the sections so that no amount is
     counted twice.  Only accounts with ledger lines appear.  The final
     numbering is a window over the statement rows, whose number is bounded by
     the size of the chart of accounts, not by the ledger.
     """
-    return coa_pl_tree_from(coa_load(spark, folder), gl_per_account(spark, folder))
+    return coa_pl_tree_from(coa_load(spark, folder), gl_per_account(spark, folder), depth_limit)
 
 
-def coa_pl_tree_from(mapping: DataFrame, gl: DataFrame) -> DataFrame:
+def coa_pl_tree_from(mapping: DataFrame, gl: DataFrame, depth_limit: int = 2) -> DataFrame:
     """The P&L tree from a loaded mapping and GL totals (account_id text, gl decimal)."""
+    levels = level_columns(mapping.columns)
+    # Grouping levels from the one under the section down, never the account's own level1.
+    grouping = [levels[i] for i in range(len(levels) - 2, 0, -1)][:depth_limit]
     joined = gl.join(mapping, "account_id", "inner")
+    btl_flag = F.coalesce(F.col("is_below_the_line"), F.lit(False))
     sec_ord = F.when(F.col("category") == "revenue", 1).when(F.col("category") == "expense", 2)
-    acc = joined.where(~F.coalesce(F.col("is_below_the_line"), F.lit(False))).select(
+    labels = [
+        F.coalesce(level, F.lit("Other")) if i == 0 else F.coalesce(level, "account_name")
+        for i, level in enumerate(grouping)
+    ]
+    acc = joined.where(~btl_flag).select(
         sec_ord.alias("sec"),
         "account_id",
         F.col("account_name").alias("label"),
-        F.coalesce("level3", F.lit("Other")).alias("grp"),
-        F.coalesce("level2", "account_name").alias("sub"),
+        *[lab.alias(f"g{i}") for i, lab in enumerate(labels)],
         F.col("first_pos").alias("apos"),
         (F.col("gl") * F.col("sign")).cast(TOTAL_TYPE).alias("amt"),
     ).where(F.col("sec").isNotNull())
-    acc = acc.withColumn("gpos", F.min("apos").over(Window.partitionBy("sec", "grp"))).withColumn(
-        "spos", F.min("apos").over(Window.partitionBy("sec", "grp", "sub"))
-    )
+    for i in range(len(grouping)):
+        path = ["sec", *[f"g{j}" for j in range(i + 1)]]
+        acc = acc.withColumn(f"p{i}", F.min("apos").over(Window.partitionBy(*path)))
+    positions = [f"p{i}" for i in range(len(grouping))]
 
-    def row(df, label, depth, sec, gpos, spos, apos, amount, is_sub, account_id):
+    def row(df, label, depth, sec, keys, apos, amount, is_sub, account_id):
         return df.select(
             F.col(sec).alias("sec") if isinstance(sec, str) else F.lit(sec).alias("sec"),
-            (F.col(gpos) if gpos else F.lit(None)).cast("int").alias("gpos"),
-            (F.col(spos) if spos else F.lit(None)).cast("int").alias("spos"),
+            *[(F.col(p) if p in keys else F.lit(None)).cast("int").alias(p) for p in positions],
             (F.col(apos) if apos else F.lit(None)).cast("int").alias("apos"),
             label.alias("label"),
             F.lit(depth).alias("depth"),
@@ -159,20 +169,20 @@ def coa_pl_tree_from(mapping: DataFrame, gl: DataFrame) -> DataFrame:
         )
 
     sections = acc.groupBy("sec").agg(F.sum("amt").alias("amt"))
-    sec_rows = row(
-        sections,
-        F.when(F.col("sec") == 1, F.lit("Total Revenue")).otherwise(F.lit("Total Expense")),
-        0, "sec", None, None, None, F.col("amt"), True, None,
-    )
-    groups = acc.groupBy("sec", "grp", "gpos").agg(F.sum("amt").alias("amt"))
-    grp_rows = row(groups, F.col("grp"), 1, "sec", "gpos", None, None, F.col("amt"), True, None)
-    subs = acc.where(F.col("sub") != F.col("grp")).groupBy("sec", "grp", "gpos", "sub", "spos").agg(
-        F.sum("amt").alias("amt")
-    )
-    sub_rows = row(subs, F.col("sub"), 2, "sec", "gpos", "spos", None, F.col("amt"), True, None)
-    acc_rows = row(acc, F.col("label"), 3, "sec", "gpos", "spos", "apos", F.col("amt"), False, "account_id")
+    parts = [
+        row(
+            sections,
+            F.when(F.col("sec") == 1, F.lit("Total Revenue")).otherwise(F.lit("Total Expense")),
+            0, "sec", [], None, F.col("amt"), True, None,
+        )
+    ]
+    for i in range(len(grouping)):
+        nodes = acc if i == 0 else acc.where(F.col(f"g{i}") != F.col(f"g{i - 1}"))
+        keys = ["sec", *[f"g{j}" for j in range(i + 1)], *positions[: i + 1]]
+        agg = nodes.groupBy(*keys).agg(F.sum("amt").alias("amt"))
+        parts.append(row(agg, F.col(f"g{i}"), i + 1, "sec", positions[: i + 1], None, F.col("amt"), True, None))
+    parts.append(row(acc, F.col("label"), len(grouping) + 1, "sec", positions, "apos", F.col("amt"), False, "account_id"))
 
-    btl_flag = F.coalesce(F.col("is_below_the_line"), F.lit(False))
     signed = F.col("gl") * F.col("sign")
     totals = joined.agg(
         F.coalesce(F.sum(F.when(~btl_flag & (F.col("category") == "revenue"), signed)), F.lit(0)).alias("rev"),
@@ -183,30 +193,17 @@ def coa_pl_tree_from(mapping: DataFrame, gl: DataFrame) -> DataFrame:
             F.lit(0),
         ).alias("adj"),
     ).withColumn("ebitda", F.col("rev") - F.col("exp"))
-    ebitda_rows = row(totals, F.lit("EBITDA"), 0, 3, None, None, None, F.col("ebitda"), True, None)
-
-    btl = joined.where(btl_flag)
-    btl_rows = row(
-        btl.withColumn("label", F.col("account_name")),
-        F.col("label"), 1, 4, None, None, "first_pos", F.col("gl"), False, "account_id",
-    )
+    parts.append(row(totals, F.lit("EBITDA"), 0, 3, [], None, F.col("ebitda"), True, None))
+    btl = joined.where(btl_flag).withColumn("label", F.col("account_name"))
+    parts.append(row(btl, F.col("label"), 1, 4, [], "first_pos", F.col("gl"), False, "account_id"))
     net = totals.where(F.col("n_btl") > 0)
-    net_rows = row(net, F.lit("Net Income"), 0, 5, None, None, None, F.col("ebitda") + F.col("adj"), True, None)
-
-    rows = (
-        sec_rows.unionByName(grp_rows)
-        .unionByName(sub_rows)
-        .unionByName(acc_rows)
-        .unionByName(ebitda_rows)
-        .unionByName(btl_rows)
-        .unionByName(net_rows)
-    )
+    parts.append(row(net, F.lit("Net Income"), 0, 5, [], None, F.col("ebitda") + F.col("adj"), True, None))
+
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
     order = Window.orderBy(
-        "sec",
-        F.col("gpos").asc_nulls_first(),
-        F.col("spos").asc_nulls_first(),
-        F.col("apos").asc_nulls_first(),
-        "depth",
+        "sec", *[F.col(p).asc_nulls_first() for p in positions], F.col("apos").asc_nulls_first(), "depth"
     )
     return rows.select(
         F.row_number().over(order).cast("int").alias("row_order"),

@@ -58,3 +58,34 @@ def test_mapping_last_row_wins_and_first_position_kept(spark):
     m = coa_mapping_from(spark.createDataFrame(rows, MAP_SCHEMA)).collect()
     assert len(m) == 1
     assert (m[0].account_id, m[0].account_name, m[0].level2, m[0].sign, m[0].first_pos) == ("7", "New", "B", -1, 3)
+
+
+def test_tree_over_more_levels(spark):
+    schema = (
+        "account_id string, account_name string, level1 string, level2 string, level3 string, level4 string, "
+        "level5 string, category string, is_below_the_line boolean, btl_sign string, pos int"
+    )
+    rows = [
+        ("1", "Clinic A", "Clinic A", "East", "Clinics", "Patient Revenue", "Total Revenue", "revenue", False, None, 1),
+        ("2", "Clinic B", "Clinic B", "West", "Clinics", "Patient Revenue", "Total Revenue", "revenue", False, None, 2),
+        ("3", "Rent", "Rent", "Rent", "Rent", "Facilities", "Total Expense", "expense", False, None, 3),
+    ]
+    mapping = coa_mapping_from(spark.createDataFrame(rows, schema))
+    gl = spark.createDataFrame(
+        [("1", Decimal("-100")), ("2", Decimal("-50")), ("3", Decimal("30"))], "account_id string, gl decimal(38,2)"
+    )
+    out = [(r.label, r.depth, r.amount) for r in coa_pl_tree_from(mapping, gl, depth_limit=3).orderBy("row_order").collect()]
+    assert out == [
+        ("Total Revenue", 0, Decimal("150.00")),
+        ("Patient Revenue", 1, Decimal("150.00")),
+        ("Clinics", 2, Decimal("150.00")),
+        ("East", 3, Decimal("100.00")),
+        ("Clinic A", 4, Decimal("100.00")),
+        ("West", 3, Decimal("50.00")),
+        ("Clinic B", 4, Decimal("50.00")),
+        ("Total Expense", 0, Decimal("30.00")),
+        ("Facilities", 1, Decimal("30.00")),
+        ("Rent", 2, Decimal("30.00")),
+        ("Rent", 4, Decimal("30.00")),
+        ("EBITDA", 0, Decimal("120.00")),
+    ]
