@@ -26,15 +26,30 @@ class SimpleMetric:
     sign: str = "positive"
 
 
-def simple_metric_from(df: DataFrame, metric: SimpleMetric, group_by: str | None = None, sign: str | None = None) -> DataFrame:
-    """Evaluate a simple metric, optionally per value of ``group_by``."""
+def simple_metric_from(
+    df: DataFrame,
+    metric: SimpleMetric,
+    group_by: str | None = None,
+    sign: str | None = None,
+    period_of: str | None = None,
+    grain: str = "monthly",
+) -> DataFrame:
+    """Evaluate a simple metric, optionally per value of ``group_by`` and per period.
+
+    ``period_of`` names a date column; rows are then labelled by ``grain``
+    (``YYYY-MM``, ``YYYY-Qn`` or ``YYYY``) and rows without a date are dropped.
+    """
     factor = SIGNS[sign or metric.sign]
     if metric.where:
         df = df.where(F.expr(metric.where))
-    value = (F.expr(metric.measure) * F.lit(factor)).alias("value")
+    keys = []
+    if period_of:
+        df = df.withColumn("period", period_label(period_of, grain)).where(F.col("period").isNotNull())
+        keys.append("period")
     if group_by:
-        return df.groupBy(group_by).agg(value)
-    return df.agg(value)
+        keys.append(group_by)
+    value = (F.expr(metric.measure) * F.lit(factor)).alias("value")
+    return df.groupBy(*keys).agg(value) if keys else df.agg(value)
 
 
 INVOICE_COUNT = SimpleMetric("invoice_count", "COUNT(*)", "type = 'CustInvc'")

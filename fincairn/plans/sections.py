@@ -48,10 +48,15 @@ DEFAULT_RULES = (
 )
 
 
-def route_expr(rules=DEFAULT_RULES) -> Column:
-    """Section of the first rule matching the account row, null if none."""
+def route_expr(rules=DEFAULT_RULES, overrides: dict[int, str] | None = None) -> Column:
+    """Section of the first rule matching the account row, null if none.
+
+    ``overrides`` (account id → section) win over every rule.
+    """
     t, n, name = F.trim("accttype"), F.col("acctnumber"), F.col("fullname")
     expr = None
+    for account, section in (overrides or {}).items():
+        expr = (F.when if expr is None else expr.when)(F.col("id") == F.lit(account), F.lit(section))
     for rule in rules:
         cond = rule.matches(t, n, name)
         expr = (F.when if expr is None else expr.when)(cond, F.lit(rule.section))
@@ -66,8 +71,8 @@ def any_rule_expr(rules=DEFAULT_RULES) -> Column:
     return cond
 
 
-def section_match_from(ledger_account: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
-    return ledger_account.select(F.col("id").alias("account"), route_expr(rules).alias("section"))
+def section_match_from(ledger_account: DataFrame, rules=DEFAULT_RULES, overrides: dict[int, str] | None = None) -> DataFrame:
+    return ledger_account.select(F.col("id").alias("account"), route_expr(rules, overrides).alias("section"))
 
 
 def section_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,27 +95,36 @@ SECTION_STATEMENT = (
 REVENUE_SECTION = "revenue"
 
 
-def section_pl(spark: SparkSession, folder: str) -> DataFrame:
-    """P&L by the default section structure with running subtotals.
-
-    A subtotal is Revenue minus every non-subtotal row between Revenue and it.
-    All rows are computed from one global aggregation, so all nine exist on an
-    empty ledger too.
+def section_pl(
+    spark: SparkSession,
+    folder: str,
+    rules=DEFAULT_RULES,
+    statement=SECTION_STATEMENT,
+    overrides: dict[int, str] | None = None,
+    revenue_section: str = REVENUE_SECTION,
+) -> DataFrame:
+    """P&L by a section structure with running subtotals (the default one unless given).
+
+    ``statement`` lists (label, section) rows in order, with section None for
+    a subtotal; a subtotal is the revenue row minus every non-subtotal row
+    between it and the subtotal.  All rows are computed from one global
+    aggregation, so every row exists on an empty ledger too.  Accounts are
+    routed by ``rules`` (first match) unless ``overrides`` names them.
     """
-    routes = section_match(spark, folder)
+    routes = section_match_from(Tables(spark, folder).ledger_account, rules, overrides)
     cl = current_ledger(spark, folder).join(routes, "account", "inner")
-    sections = [s for _, s in SECTION_STATEMENT if s]
+    sections = [s for _, s in statement if s]
     sums = cl.agg(
         *[
             F.coalesce(F.sum(F.when(F.col("section") == s, F.col("amount"))), F.lit(0)).alias(s)
             for s in sections
         ]
     )
-    value = {s: (-F.col(s) if s == REVENUE_SECTION else F.col(s)) for s in sections}
+    value = {s: (-F.col(s) if s == revenue_section else F.col(s)) for s in sections}
     rows = []
-    running = None
-    for pos, (label, sec) in enumerate(SECTION_STATEMENT, start=1):
-        if sec == REVENUE_SECTION:
+    running = F.lit(0)
+    for pos, (label, sec) in enumerate(statement, start=1):
+        if sec == revenue_section:
             amount = value[sec]
             running = amount
         elif sec is not None:

@@ -81,3 +81,28 @@ def test_account_rollup_roots_sum_to_ledger_total(spark, sf_small):
     cyclic = {r.id for r in rows if r.depth is None}
     assert not cyclic
     assert sum(r.rollup_amount for r in rows if r.depth == 0) == total
+
+
+def test_section_overrides_win_over_rules(spark, sf_small):
+    from fincairn.plans.sections import section_match_from, section_pl
+    from fincairn.sources.tables import Tables
+
+    accounts = Tables(spark, sf_small).ledger_account
+    one = accounts.where("trim(accttype) = 'Income'").select("id").limit(1).collect()[0].id
+    routed = {r.account: r.section for r in section_match_from(accounts, overrides={one: "labor"}).collect()}
+    assert routed[one] == "labor"
+    base = {r.label: r.amount for r in section_pl(spark, sf_small).collect()}
+    moved = {r.label: r.amount for r in section_pl(spark, sf_small, overrides={one: "labor"}).collect()}
+    assert base["Net Income"] - moved["Net Income"] == base["Revenue"] - moved["Revenue"] + moved["Labor"] - base["Labor"]
+
+
+def test_simple_metric_by_period(spark, sf_small):
+    from fincairn.functions import text_date
+    from fincairn.plans.metrics import INVOICE_COUNT, simple_metric_from
+    from fincairn.sources.tables import Tables
+
+    headers = Tables(spark, sf_small).gl_transaction.withColumn("d", text_date("trandate"))
+    by_q = simple_metric_from(headers, INVOICE_COUNT, period_of="d", grain="quarterly").collect()
+    total = simple_metric_from(headers.where("d IS NOT NULL"), INVOICE_COUNT).collect()[0].value
+    assert sum(r.value for r in by_q) == total
+    assert all(r.period[4:6] == "-Q" for r in by_q)
