@@ -160,3 +160,29 @@ def test_type_inference_rules(spark):
         "item_count": "integer", "subsidiary": "reference", "code": "integer", "label": "string",
         "ratio_x": "decimal", "empty": "string",
     }
+
+
+def test_link_seen_from_the_reference_side_flips_the_join():
+    from fincairn.operators.links import Link
+
+    link = Link("loc", "lines", "location", "locs", "id", "add_L", "left")
+    assert link.seen_from("lines") == link
+    back = link.seen_from("locs")
+    assert (back.fact_table, back.fact_column, back.ref_table, back.ref_column, back.join_type) == (
+        "locs", "id", "lines", "location", "right"
+    )
+    with pytest.raises(ValueError):
+        link.seen_from("other")
+
+
+def test_metric_sign_is_applied(spark, sf_small):
+    from fincairn.plans.metrics import metric_ratio, metric_simple
+
+    pos = {r.status: r.value for r in metric_simple(spark, sf_small).collect()}
+    neg = {r.status: r.value for r in metric_simple(spark, sf_small, sign="negative").collect()}
+    assert neg == {k: -v for k, v in pos.items()}
+    ungrouped = metric_simple(spark, sf_small, group_by=None).collect()
+    assert len(ungrouped) == 1 and ungrouped[0].status is None and ungrouped[0].value == sum(pos.values())
+    q = metric_ratio(spark, sf_small, grain="quarterly", sign="negative").collect()
+    assert all(r.period[4:6] == "-Q" for r in q)
+    assert all(r.value is None or r.value <= 0 for r in q if r.numerator >= 0)
