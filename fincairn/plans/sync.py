@@ -155,7 +155,7 @@ class WatermarkLog:
         )
         return rows[0]["w"] if rows else None
 
-    def append(
+    def row(
         self,
         table: str,
         mark: dt.datetime | None,
@@ -165,13 +165,19 @@ class WatermarkLog:
         error: str | None,
         seconds: float,
         run_time: dt.datetime | None = None,
-    ) -> None:
+    ) -> tuple:
         """One log row: run time, rows read, mode, outcome, and the next lower bound ``mark``."""
         run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = self.spark.createDataFrame(
-            [(self.source, self.profile, table, run_time, rows, mode, ok, error, seconds, mark)], OWN_LOG_SCHEMA
-        )
-        append_log(self.spark, self.path, row)
+        return (self.source, self.profile, table, run_time, rows, mode, ok, error, seconds, mark)
+
+    def append_rows(self, rows: list[tuple]) -> None:
+        """Append the rows of one run in a single small file."""
+        if rows:
+            append_log(self.spark, self.path, self.spark.createDataFrame(rows, OWN_LOG_SCHEMA))
+
+    def append(self, table: str, mark: dt.datetime | None, rows: int, mode: str, ok: bool, error: str | None,
+               seconds: float, run_time: dt.datetime | None = None) -> None:
+        self.append_rows([self.row(table, mark, rows, mode, ok, error, seconds, run_time)])
 
 
 def incremental_scan(spark: SparkSession, folder: str, watermark: dt.datetime | None = None) -> DataFrame:
@@ -227,6 +233,7 @@ def sync_incremental(
     log = WatermarkLog(spark, folder)
     src = Tables(spark, folder)
     out = []
+    marks = []
     for table in tables:
         start = dt.datetime.now()
         keys = NATURAL_KEYS[table]
@@ -239,12 +246,17 @@ def sync_incremental(
             if store.delta_count() >= compact_after:
                 version = store.compact(keys, "lastmodifieddate")
             secs = (dt.datetime.now() - start).total_seconds()
-            log.append(table, stats["w"] or w, int(stats["n"]), "incremental", True, None, secs, run_time)
+            marks.append(log.row(table, stats["w"] or w, int(stats["n"]), "incremental", True, None, secs, run_time))
             out.append(TableStatus(table, "incremental", int(stats["n"]), True, None, secs, version))
         except Exception as exc:  # a failed table must not stop the others
             secs = (dt.datetime.now() - start).total_seconds()
-            log.append(table, None, 0, "incremental", False, f"{type(exc).__name__}: {exc}"[:2000], secs)
-            out.append(TableStatus(table, "incremental", 0, False, f"{type(exc).__name__}: {exc}"[:2000], secs, None))
+            error = f"{type(exc).__name__}: {exc}"[:2000]
+            marks.append(log.row(table, None, 0, "incremental", False, error, secs, run_time))
+            out.append(TableStatus(table, "incremental", 0, False, error, secs, None))
+    # Watermark rows are written once the tables are stored; a run stopped
+    # before this point reads the same rows again next time, which the
+    # newest-row-per-key merge absorbs.
+    log.append_rows(marks)
     return out
 
 
@@ -273,20 +285,23 @@ def sync_full(spark: SparkSession, folder: str, tables: Sequence[str] = LEDGER_T
     log = WatermarkLog(spark, folder)
     src = Tables(spark, folder)
     out = []
+    marks = []
     for table in tables:
         start = dt.datetime.now()
         try:
             rows = src.get(table)
+            stats = rows.agg(F.max("lastmodifieddate").alias("w"), F.count(F.lit(1)).alias("n")).collect()[0]
             store = ManagedTable.named(spark, f"{_state_area(spark, folder, 'full')}/{table}")
-            version = store.publish(rows, note="full")
-            stats = store.read().agg(F.max("lastmodifieddate").alias("w"), F.count(F.lit(1)).alias("n")).collect()[0]
+            version = store.publish(rows, note="full", rows=int(stats["n"]))
             secs = (dt.datetime.now() - start).total_seconds()
-            log.append(table, stats["w"], int(stats["n"]), "full", True, None, secs)
+            marks.append(log.row(table, stats["w"], int(stats["n"]), "full", True, None, secs))
             out.append(TableStatus(table, "full", int(stats["n"]), True, None, secs, version))
         except Exception as exc:  # a failed table keeps its old version
             secs = (dt.datetime.now() - start).total_seconds()
-            log.append(table, None, 0, "full", False, f"{type(exc).__name__}: {exc}"[:2000], secs)
-            out.append(TableStatus(table, "full", 0, False, f"{type(exc).__name__}: {exc}"[:2000], secs, None))
+            error = f"{type(exc).__name__}: {exc}"[:2000]
+            marks.append(log.row(table, None, 0, "full", False, error, secs))
+            out.append(TableStatus(table, "full", 0, False, error, secs, None))
+    log.append_rows(marks)
     return out
 
 
