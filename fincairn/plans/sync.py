@@ -372,16 +372,20 @@ def typed_landing_from(tables: dict[str, DataFrame], spec=TYPED_COLUMNS) -> tupl
     """Typed copies, conversion counts and quarantined values of the landed tables.
 
     Returns (counts per converted column, typed copy per table, quarantine
-    rows of (table_name, column_name, raw)).
+    rows of (table_name, column_name, raw)).  Each table is read once for
+    its counts and once for its quarantine, whatever the number of columns.
     """
     counts = []
     typed = {}
     quarantine = []
     for table, df in tables.items():
         cols = [(c, t, k) for (tb, c, t, k) in spec if tb == table]
+        if not cols:
+            continue
         typed[table] = df.withColumns({c: converted(c, k) for c, _, k in cols})
         aggs = [F.count(F.lit(1)).alias("_rows")]
         rows = []
+        checks = []
         for c, t, k in cols:
             raw = F.col(c)
             empty = raw.isNull() | (F.trim(raw) == "")
@@ -392,12 +396,14 @@ def typed_landing_from(tables: dict[str, DataFrame], spec=TYPED_COLUMNS) -> tupl
                 F.col("_rows").alias("rows"), F.col(f"ok_{c}").alias("converted"), F.col(f"em_{c}").alias("empty"),
                 (F.col("_rows") - F.col(f"ok_{c}") - F.col(f"em_{c}")).alias("rejected"),
             ))
-            quarantine.append(
-                df.where(~empty & converted(c, k).isNull()).select(
-                    F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), raw.alias("raw")
-                )
-            )
+            checks.append(F.struct(
+                F.lit(c).alias("column_name"), raw.cast("string").alias("raw"), (~empty & ~ok).alias("bad")
+            ))
         counts.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
+        bad = F.filter(F.array(*checks), lambda x: x["bad"])
+        quarantine.append(
+            df.select(F.inline(bad)).select(F.lit(table).alias("table_name"), "column_name", "raw")
+        )
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -128,3 +128,17 @@ def test_incremental_sync_logs_run_time_rows_and_next_watermark(spark, sf_tiny):
     statuses = sync.sync_incremental(spark, folder, ["gl_posting"], {"gl_posting": later}, run_time=later)
     assert statuses[0].ok and statuses[0].rows_read == 0
     assert sync.WatermarkLog(spark, folder).latest("gl_posting") == later
+
+
+def test_typing_quarantines_each_rejected_value(spark):
+    # made-up landed rows with dirty money and dates
+    df = spark.createDataFrame(
+        [("1", "12.50", "2024-01-02"), ("2", "N/A", "13/45/2024"), ("3", " ", None), ("4", "1,000.00", "2/3/2024")],
+        "id string, amount string, trandate string",
+    )
+    spec = (("t", "amount", "decimal(18,2)", "money"), ("t", "trandate", "date", "text_date"))
+    counts, typed, quarantine = sync.typed_landing_from({"t": df}, spec)
+    got = {r.column_name: (r.rows, r.converted, r.empty, r.rejected) for r in counts.collect()}
+    assert got == {"amount": (4, 2, 1, 1), "trandate": (4, 2, 1, 1)}
+    assert sorted(map(tuple, quarantine.collect())) == [("t", "amount", "N/A"), ("t", "trandate", "13/45/2024")]
+    assert typed["t"].schema["amount"].dataType.simpleString() == "decimal(18,2)"
