@@ -386,6 +386,7 @@ def typed_landing_from(tables: dict[str, DataFrame], spec=TYPED_COLUMNS) -> tupl
         aggs = [F.count(F.lit(1)).alias("_rows")]
         rows = []
         checks = []
+        any_bad = F.lit(False)
         for c, t, k in cols:
             raw = F.col(c)
             empty = raw.isNull() | (F.trim(raw) == "")
@@ -399,10 +400,11 @@ def typed_landing_from(tables: dict[str, DataFrame], spec=TYPED_COLUMNS) -> tupl
             checks.append(F.struct(
                 F.lit(c).alias("column_name"), raw.cast("string").alias("raw"), (~empty & ~ok).alias("bad")
             ))
+            any_bad = any_bad | (~empty & ~ok)
         counts.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
         bad = F.filter(F.array(*checks), lambda x: x["bad"])
         quarantine.append(
-            df.select(F.inline(bad)).select(F.lit(table).alias("table_name"), "column_name", "raw")
+            df.where(any_bad).select(F.inline(bad)).select(F.lit(table).alias("table_name"), "column_name", "raw")
         )
     out = counts[0]
     for c in counts[1:]:
