@@ -7,8 +7,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast of small
-# sides, skew-join splitting, partition coalescing), UTC session time, and
-# timestamps read without a zone as the tables store them.
+# sides, skew-join splitting, partition coalescing), UTC session time, and a
+# disk-backed state store for streams.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +17,12 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (for example the id-level de-duplication of remittance
+    # rows) lives in RocksDB on local disk, checkpointed as change logs, so it
+    # can outgrow executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
