@@ -166,6 +166,19 @@ def revenue_by_subsidiary(spark: SparkSession, folder: str) -> DataFrame:
     return out.where(F.col("revenue") > 0)
 
 
+def expense_by_type(
+    spark: SparkSession, folder: str, year: int | None = None, subsidiary_name: str | None = None
+) -> DataFrame:
+    """Expense per account type (COGS, operating, other, D&A), optionally for one year and subsidiary name."""
+    s = star(spark, folder).where(is_expense())
+    if year is not None:
+        s = s.where(F.year("trandate") == year)
+    if subsidiary_name is not None:
+        subs = Tables(spark, folder).org_subsidiary.where(F.col("name") == subsidiary_name)
+        s = s.join(subs.select(F.col("id").alias("subsidiary")), "subsidiary", "left_semi")
+    return s.groupBy(F.col("accttype").alias("expense_type")).agg(total_or_zero("amount").alias("expense"))
+
+
 def set_ops(spark: SparkSession, folder: str, year_a: int = 2024, year_b: int = 2025) -> DataFrame:
     """Union, intersection and difference of the account sets of two years."""
     s = star(spark, folder).where(F.year("trandate").isin(year_a, year_b))
@@ -250,3 +263,8 @@ SELECT 'union' AS op, account FROM (SELECT account FROM a UNION SELECT account F
 UNION ALL SELECT 'intersect', account FROM (SELECT account FROM a INTERSECT SELECT account FROM b)
 UNION ALL SELECT 'except', account FROM (SELECT account FROM a EXCEPT SELECT account FROM b)
 """
+
+EXPENSE_BY_TYPE_SQL = LEDGER_CTES_SQL + """
+SELECT accttype AS expense_type, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS expense
+FROM gl_star WHERE accttype IN ('Expense','OthExpense','COGS','DeferExpense') GROUP BY 1
+"""

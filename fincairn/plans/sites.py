@@ -10,13 +10,14 @@ is never shuffled for it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fincairn.functions import TOTAL_TYPE, sum_where
+from fincairn.functions import TOTAL_TYPE, period_symbols, sum_where
 from fincairn.operators.links import Link, join_link, one_row_per_key
 from fincairn.plans.ledger import LEDGER_CTES_SQL, star
 from fincairn.plans.reports import is_expense, is_revenue, kpi_totals_from
@@ -217,6 +218,29 @@ def period_range(
     )
 
 
+def site_pl(
+    spark: SparkSession,
+    folder: str,
+    start: str = "current_quarter_start",
+    end: str = "current_quarter_end",
+    as_of: dt.date = dt.date(2025, 12, 31),
+) -> DataFrame:
+    """Revenue and expense per site over a period given as dates or period symbols.
+
+    ``start`` and ``end`` accept ISO dates or symbols such as
+    ``current_quarter_start``, resolved against ``as_of`` so results repeat.
+    Lines without a site are grouped under a null site.
+    """
+    symbols = period_symbols(as_of)
+    lo, hi = symbols.get(start, start), symbols.get(end, end)
+    s = star(spark, folder).where(F.col("trandate").between(F.to_date(F.lit(lo)), F.to_date(F.lit(hi))))
+    lines = with_site(s, Tables(spark, folder).ref_site, ["locationid"])
+    return lines.groupBy(F.col("locationid").alias("site")).agg(
+        (-F.coalesce(sum_where(F.col("accttype") == "Income", "amount"), F.lit(0))).cast(TOTAL_TYPE).alias("revenue"),
+        F.coalesce(sum_where(F.col("accttype") == "Expense", "amount"), F.lit(0)).cast(TOTAL_TYPE).alias("expense"),
+    )
+
+
 def multi_select(spark: SparkSession, folder: str, groups: Sequence[str] | None = None) -> DataFrame:
     """Revenue by site group for several picked groups (None = all groups)."""
     lines = _revenue_lines(spark, folder, ["grouprollup"])
@@ -358,3 +382,10 @@ opts AS (
   FROM (SELECT DISTINCT state AS v FROM ref_site WHERE state IS NOT NULL))
 SELECT filter, value, value AS label, ord FROM opts
 """
+
+SITE_PL_SQL = SITE_LINES_SQL + """
+SELECT locationid AS site,
+  CAST(coalesce(-sum(CASE WHEN accttype = 'Income' THEN amount END), 0) AS DECIMAL(38,2)) AS revenue,
+  CAST(coalesce(sum(CASE WHEN accttype = 'Expense' THEN amount END), 0) AS DECIMAL(38,2)) AS expense
+FROM sited WHERE trandate BETWEEN DATE '2025-10-01' AND DATE '2025-12-31' GROUP BY 1
+"""
