@@ -335,3 +335,26 @@ UNION ALL
 SELECT 5, 'EBITDA', CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)), CAST(0 AS DECIMAL(38,2)),
        CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) FROM bars
 """
+
+PL_TRAILING12_SQL = LEDGER_CTES_SQL + """
+, m AS (
+  SELECT date_trunc('month', trandate) AS ms,
+         coalesce(-sum(CASE WHEN accttype IN ('Income','OthIncome') THEN amount END), 0) AS r,
+         coalesce(sum(CASE WHEN accttype = 'COGS' THEN amount END), 0) AS c,
+         coalesce(sum(CASE WHEN accttype IN ('Expense','OthExpense','DeferExpense') THEN amount END), 0) AS o
+  FROM gl_star WHERE trandate IS NOT NULL GROUP BY 1),
+spine AS (SELECT unnest(generate_series((SELECT min(ms) FROM m), (SELECT max(ms) FROM m), INTERVAL 1 MONTH)) AS ms),
+f AS (SELECT s.ms, coalesce(m.r, 0) AS r, coalesce(m.c, 0) AS c, coalesce(m.o, 0) AS o FROM spine s LEFT JOIN m ON s.ms = m.ms),
+l AS (
+  SELECT ms, 'Revenue' AS line, r AS amount FROM f UNION ALL
+  SELECT ms, 'COGS', c FROM f UNION ALL
+  SELECT ms, 'Operating Expenses', o FROM f UNION ALL
+  SELECT ms, 'EBITDA', r - c - o FROM f)
+SELECT line, strftime(ms, '%Y-%m') AS month, CAST(amount AS DECIMAL(38,2)) AS amount,
+       CAST(CASE WHEN count(*) OVER w12 >= 12 THEN sum(amount) OVER w12 END AS DECIMAL(38,2)) AS ttm,
+       CAST(lag(amount, 12) OVER w AS DECIMAL(38,2)) AS prior_year,
+       CAST(amount - lag(amount, 12) OVER w AS DECIMAL(38,2)) AS yoy_change
+FROM l
+WINDOW w AS (PARTITION BY line ORDER BY ms),
+       w12 AS (PARTITION BY line ORDER BY ms ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+"""
