@@ -398,3 +398,36 @@ SELECT id AS account,
   CASE WHEN from_file THEN 'file' ELSE 'auto' END AS source
 FROM c
 """
+
+COA_PL_TREE_SQL = LEDGER_CTES_SQL + """
+, k AS (SELECT trim(account_id) AS aid, * EXCLUDE (account_id) FROM coa_map),
+lastrow AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY aid ORDER BY pos DESC) AS rn FROM k) WHERE rn = 1),
+m AS (SELECT l.*, f.first_pos FROM lastrow l JOIN (SELECT aid, min(pos) AS first_pos FROM k GROUP BY aid) f ON l.aid = f.aid),
+g AS (SELECT CAST(account AS VARCHAR) AS aid, coalesce(sum(amount), 0) AS gl FROM cl GROUP BY 1),
+j AS (SELECT m.*, g.gl, CASE WHEN m.category = 'revenue' THEN -1 ELSE 1 END AS sign FROM g JOIN m ON g.aid = m.aid),
+acc AS (
+  SELECT CASE category WHEN 'revenue' THEN 1 WHEN 'expense' THEN 2 END AS sec, aid, account_name AS label,
+         coalesce(level3, 'Other') AS grp, coalesce(level2, account_name) AS sub, first_pos AS apos, gl * sign AS amt
+  FROM j WHERE NOT coalesce(is_below_the_line, false) AND category IN ('revenue', 'expense')),
+acc2 AS (SELECT *, min(apos) OVER (PARTITION BY sec, grp) AS gpos, min(apos) OVER (PARTITION BY sec, grp, sub) AS spos FROM acc),
+tot AS (
+  SELECT coalesce(sum(CASE WHEN NOT coalesce(is_below_the_line, false) AND category = 'revenue' THEN gl * sign END), 0)
+         - coalesce(sum(CASE WHEN NOT coalesce(is_below_the_line, false) AND category = 'expense' THEN gl * sign END), 0) AS ebitda,
+         count(*) FILTER (WHERE coalesce(is_below_the_line, false)) AS n_btl,
+         coalesce(sum(CASE WHEN coalesce(is_below_the_line, false)
+                           THEN CASE WHEN btl_sign = 'subtract' THEN -abs(gl) ELSE gl END END), 0) AS adj
+  FROM j),
+r AS (
+  SELECT sec, NULL AS gpos, NULL AS spos, NULL AS apos,
+         CASE sec WHEN 1 THEN 'Total Revenue' ELSE 'Total Expense' END AS label, 0 AS depth, sum(amt) AS amount,
+         true AS is_subtotal, NULL AS account_id FROM acc2 GROUP BY sec
+  UNION ALL SELECT sec, gpos, NULL, NULL, grp, 1, sum(amt), true, NULL FROM acc2 GROUP BY sec, grp, gpos
+  UNION ALL SELECT sec, gpos, spos, NULL, sub, 2, sum(amt), true, NULL FROM acc2 WHERE sub <> grp GROUP BY sec, grp, gpos, sub, spos
+  UNION ALL SELECT sec, gpos, spos, apos, label, 3, amt, false, aid FROM acc2
+  UNION ALL SELECT 3, NULL, NULL, NULL, 'EBITDA', 0, ebitda, true, NULL FROM tot
+  UNION ALL SELECT 4, NULL, NULL, first_pos, account_name, 1, gl, false, aid FROM j WHERE coalesce(is_below_the_line, false)
+  UNION ALL SELECT 5, NULL, NULL, NULL, 'Net Income', 0, ebitda + adj, true, NULL FROM tot WHERE n_btl > 0)
+SELECT CAST(row_number() OVER (ORDER BY sec, gpos NULLS FIRST, spos NULLS FIRST, apos NULLS FIRST, depth) AS INTEGER) AS row_order,
+       label, CAST(depth AS INTEGER) AS depth, CAST(amount AS DECIMAL(38,2)) AS amount, is_subtotal, account_id
+FROM r
+"""
