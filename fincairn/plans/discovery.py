@@ -518,3 +518,26 @@ SELECT table_name, column_name,
        vals AS "values"
 FROM g WHERE n > 0 AND (s0 OR s1 OR s2 OR s3 OR s4)
 """
+
+CATALOG_COLUMNS_SQL = """
+WITH c AS (
+  SELECT 'gl_posting' AS table_name, count(*) AS row_count FROM gl_posting
+  UNION ALL SELECT 'gl_transaction' AS table_name, count(*) AS row_count FROM gl_transaction
+  UNION ALL SELECT 'gl_txn_line' AS table_name, count(*) AS row_count FROM gl_txn_line
+  UNION ALL SELECT 'rcm_waterfall' AS table_name, count(*) AS row_count FROM rcm_waterfall
+  UNION ALL SELECT 'ledger_account' AS table_name, count(*) AS row_count FROM ledger_account
+  UNION ALL SELECT 'org_subsidiary' AS table_name, count(*) AS row_count FROM org_subsidiary
+  UNION ALL SELECT 'org_location' AS table_name, count(*) AS row_count FROM org_location
+  UNION ALL SELECT 'ref_site' AS table_name, count(*) AS row_count FROM ref_site
+  UNION ALL SELECT 'coa_map' AS table_name, count(*) AS row_count FROM coa_map
+  UNION ALL SELECT 'plan_budget' AS table_name, count(*) AS row_count FROM plan_budget
+  UNION ALL SELECT 'sync_watermark_log' AS table_name, count(*) AS row_count FROM sync_watermark_log
+  UNION ALL SELECT 'catalog_column_snapshot' AS table_name, count(*) AS row_count FROM catalog_column_snapshot),
+cols AS (
+  SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS ordinal,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS data_type
+  FROM information_schema.columns WHERE table_name IN (SELECT table_name FROM c))
+SELECT cols.table_name, column_name, ordinal, data_type, row_count FROM cols JOIN c ON cols.table_name = c.table_name
+"""

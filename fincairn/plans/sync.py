@@ -560,3 +560,15 @@ UNION ALL SELECT 'rcm_waterfall', 'firstdos', 'date', count(*),
   count(*) FILTER (WHERE firstdos IS NULL OR trim(firstdos) = '') FROM rcm_waterfall)
 SELECT table_name, column_name, target_type, rows, converted, empty, rows - converted - empty AS rejected FROM c
 """
+
+FRESHNESS_SQL = """
+WITH marks AS (SELECT table_name, max(synced_at) AS synced_at FROM sync_watermark_log WHERE ok GROUP BY 1),
+wanted(name) AS (VALUES ('Transaction'), ('dbo.WaterFallT2'), ('nosuch')),
+found AS (SELECT w.name, m.synced_at FROM wanted w LEFT JOIN marks m ON m.table_name = w.name),
+s AS (SELECT count(*) FILTER (WHERE synced_at IS NULL) AS missing_tables, min(synced_at) AS oldest_sync,
+             max(synced_at) AS newest_sync FROM found)
+SELECT CASE WHEN missing_tables > 0 THEN 'missing'
+            WHEN oldest_sync >= TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 1 HOUR THEN 'fresh' ELSE 'stale' END AS status,
+       missing_tables, oldest_sync, newest_sync
+FROM s
+"""
