@@ -142,3 +142,18 @@ def test_typing_quarantines_each_rejected_value(spark):
     assert got == {"amount": (4, 2, 1, 1), "trandate": (4, 2, 1, 1)}
     assert sorted(map(tuple, quarantine.collect())) == [("t", "amount", "N/A"), ("t", "trandate", "13/45/2024")]
     assert typed["t"].schema["amount"].dataType.simpleString() == "decimal(18,2)"
+
+
+def test_managed_table_deltas_and_compaction(spark):
+    t = ManagedTable.named(spark, "test_deltas")
+    rows = "k long, ts timestamp_ntz, v string"
+    t.publish(spark.createDataFrame([(1, dt.datetime(2024, 1, 1), "a"), (2, dt.datetime(2024, 1, 1), "b")], rows))
+    t.append(spark.createDataFrame([(1, dt.datetime(2024, 2, 1), "a2")], rows))
+    t.append(spark.createDataFrame([(3, dt.datetime(2024, 1, 5), "c"), (2, dt.datetime(2023, 1, 1), "old")], rows))
+    assert t.delta_count() == 2 and t.read().count() == 5
+    want = {1: "a2", 2: "b", 3: "c"}
+    assert {r.k: r.v for r in t.read_current(["k"], "ts").collect()} == want
+    t.compact(["k"], "ts")
+    assert t.delta_count() == 0 and t.read().count() == 3
+    assert {r.k: r.v for r in t.read().collect()} == want
+    assert t.read(2).count() == 3  # an older version stays readable
