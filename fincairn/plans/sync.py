@@ -209,6 +209,12 @@ STATUS_SCHEMA = "table_name string, mode string, rows_read bigint, ok boolean, e
 
 
 def _current_table(spark: SparkSession, folder: str, table: str) -> ManagedTable:
+    """The stored copy of a synced table.
+
+    Full syncs publish the raw extract as a new base; incremental syncs append
+    deltas; the current state is the newest row per key over both.  One table
+    and one watermark log serve both modes, so they can be mixed freely.
+    """
     return ManagedTable.named(spark, f"{_state_area(spark, folder, 'sync')}/{table}")
 
 
@@ -291,7 +297,7 @@ def sync_full(spark: SparkSession, folder: str, tables: Sequence[str] = LEDGER_T
         try:
             rows = src.get(table)
             stats = rows.agg(F.max("lastmodifieddate").alias("w"), F.count(F.lit(1)).alias("n")).collect()[0]
-            store = ManagedTable.named(spark, f"{_state_area(spark, folder, 'full')}/{table}")
+            store = _current_table(spark, folder, table)
             version = store.publish(rows, note="full", rows=int(stats["n"]))
             secs = (dt.datetime.now() - start).total_seconds()
             marks.append(log.row(table, stats["w"], int(stats["n"]), "full", True, None, secs))
@@ -308,7 +314,7 @@ def sync_full(spark: SparkSession, folder: str, tables: Sequence[str] = LEDGER_T
 def gl_full_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Full replace of the stored GL tables; returns the stored posting lines."""
     sync_full(spark, folder)
-    return ManagedTable.named(spark, f"{_state_area(spark, folder, 'full')}/gl_posting").read()
+    return _current_table(spark, folder, "gl_posting").read()
 
 
 def status_frame(spark: SparkSession, statuses: list[TableStatus]) -> DataFrame:
@@ -318,16 +324,17 @@ def status_frame(spark: SparkSession, statuses: list[TableStatus]) -> DataFrame:
 
 
 def staged_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the current state of the GL tables as new versions and report the switch.
+    """Publish the current state of each GL table as a new version and report the switch.
 
-    Each table is written to a new version folder first; readers switch to
-    it when the commit row is appended.  Returns one row per table with the
-    version now current, its row count and the version it replaced.
+    The new version (newest row per key over the source) is written to its own
+    folder first; readers switch to it when its commit row is appended, so
+    they see the old version or the new one, never a mix.  Returns one row per
+    table with the version now current, the version it replaced and its rows.
     """
     rows = []
     src = Tables(spark, folder)
     for table in LEDGER_TABLES:
-        store = ManagedTable.named(spark, f"{_state_area(spark, folder, 'published')}/{table}")
+        store = _current_table(spark, folder, table)
         before = store.current()
         version = store.publish(latest_by_key(src.get(table), NATURAL_KEYS[table]), note="staged publish")
         now = store.current()

@@ -157,3 +157,15 @@ def test_managed_table_deltas_and_compaction(spark):
     assert t.delta_count() == 0 and t.read().count() == 3
     assert {r.k: r.v for r in t.read().collect()} == want
     assert t.read(2).count() == 3  # an older version stays readable
+
+
+def test_full_and_incremental_syncs_mix(spark, sf_tiny):
+    folder = sf_tiny + "///"
+    src = spark.read.parquet(f"{sf_tiny}/gl_posting.parquet")
+    want = latest_by_key(src, ["transaction", "transactionline", "accountingbook"])
+    full = sync.gl_full_sync(spark, folder)
+    assert Counter(map(tuple, full.collect())) == Counter(map(tuple, src.collect()))  # the raw extract, repeats kept
+    state = sync.gl_incremental_sync(spark, folder)
+    assert Counter(map(tuple, state.collect())) == Counter(map(tuple, want.collect()))
+    again = sync.gl_full_sync(spark, folder)
+    assert again.count() == src.count()
