@@ -169,3 +169,37 @@ def test_full_and_incremental_syncs_mix(spark, sf_tiny):
     assert Counter(map(tuple, state.collect())) == Counter(map(tuple, want.collect()))
     again = sync.gl_full_sync(spark, folder)
     assert again.count() == src.count()
+
+
+def test_source_choice_rules(spark, sf_tiny):
+    specs = (
+        sync.QuerySource("several", ("Transaction",), sources=2),
+        sync.QuerySource("local", ("nosuch",), preference="prefer_local"),
+        sync.QuerySource("remote", ("Transaction",), preference="prefer_remote"),
+        sync.QuerySource("missing", ("nosuch",)),
+        sync.QuerySource("offline", ("nosuch",), live_available=False),
+    )
+    got = {r.query: (r.choice, r.freshness) for r in sync.source_choice(spark, sf_tiny, specs).collect()}
+    assert got["several"][0] == "stored"
+    assert got["local"] == ("stored", "missing")
+    assert got["remote"][0] == "live"
+    assert got["missing"] == ("live", "missing")
+    assert got["offline"] == ("stored", "missing")
+
+
+def test_schema_evolution_refuses_a_type_change(spark):
+    import pytest
+
+    stored = spark.createDataFrame([(1, "a")], "id long, x string")
+    batch = spark.createDataFrame([(2, 5)], "id long, x int")
+    with pytest.raises(TypeError):
+        evolve_append(stored, batch)
+
+
+def test_semicolon_delimited_import(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "in.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("Id;Name\n1;a,b\n2;\n")
+    df = read_delimited(spark, path, delimiter=";")
+    assert [tuple(r) for r in df.orderBy("id").collect()] == [("1", "a,b"), ("2", None)]
