@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fincairn.functions import TOTAL_TYPE, money
 from fincairn.operators.current import latest_by_key
-from fincairn.plans.ledger import LEDGER_CTES_SQL, PL_TYPES, star
+from fincairn.plans.ledger import LEDGER_CTES_SQL, PL_TYPES, ledger_star
 from fincairn.sources.managed import ManagedTable
 from fincairn.sources.tables import Tables
 
@@ -37,13 +37,13 @@ def budget_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
-def variance_table(spark: SparkSession, folder: str, version: str = "FY2025 Budget", year: int = 2025) -> DataFrame:
+def variance_table(spark: SparkSession, folder: str, version: str = "FY2025 Budget", year: int = 2025, star_df: DataFrame | None = None) -> DataFrame:
     """Actual versus budget per account and month with variance, percentage and favourable flag.
 
     Both sides are aggregated to one row per (account, month) before the full
     outer join, so the join sees cells, not ledger lines.
     """
-    s = star(spark, folder).where(F.col("accttype").isin(*PL_TYPES) & (F.year("trandate") == year))
+    s = ledger_star(spark, folder, star_df).where(F.col("accttype").isin(*PL_TYPES) & (F.year("trandate") == year))
     actual = s.groupBy("account", F.date_format("trandate", "yyyy-MM").alias("period")).agg(
         F.sum("amount").alias("actual")
     )
@@ -66,14 +66,14 @@ def variance_table(spark: SparkSession, folder: str, version: str = "FY2025 Budg
 
 
 def variance_by_department(
-    spark: SparkSession, folder: str, version: str = "FY2025 Budget", year: int = 2025
+    spark: SparkSession, folder: str, version: str = "FY2025 Budget", year: int = 2025, star_df: DataFrame | None = None
 ) -> DataFrame:
     """Actual versus budget per department and month, same rules as ``variance_table``.
 
     Budget cells without a department (company-wide cells) form their own
     group with the ledger lines that carry no department.
     """
-    s = star(spark, folder).where(F.col("accttype").isin(*PL_TYPES) & (F.year("trandate") == year))
+    s = ledger_star(spark, folder, star_df).where(F.col("accttype").isin(*PL_TYPES) & (F.year("trandate") == year))
     actual = s.groupBy("department", F.date_format("trandate", "yyyy-MM").alias("period")).agg(
         F.sum("amount").alias("actual")
     )

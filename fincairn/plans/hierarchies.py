@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fincairn.functions import TOTAL_TYPE
 from fincairn.operators.hierarchy import hierarchy_closure_from, rollup_over_tree
-from fincairn.plans.ledger import LEDGER_CTES_SQL, current_ledger, star
+from fincairn.plans.ledger import LEDGER_CTES_SQL, current_ledger, ledger_star
 from fincairn.plans.reports import is_revenue
 from fincairn.sources.tables import Tables
 
@@ -19,10 +19,10 @@ def hierarchy_closure(
     return hierarchy_closure_from(Tables(spark, folder).get(table), id_col, parent_col)
 
 
-def hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def hierarchy_rollup(spark: SparkSession, folder: str, star_df: DataFrame | None = None) -> DataFrame:
     """Revenue of each subsidiary including all its descendants."""
     closure = hierarchy_closure(spark, folder, "org_subsidiary")
-    rev = star(spark, folder).where(is_revenue())
+    rev = ledger_star(spark, folder, star_df).where(is_revenue())
     own = rev.groupBy(F.col("subsidiary").alias("id")).agg((-F.sum("amount")).alias("own"))
     rolled = rollup_over_tree(closure, own, "own")
     with_own = rolled.join(own, "id", "left")

@@ -65,12 +65,16 @@ def accounts(ledger_account: DataFrame) -> DataFrame:
     )
 
 
-def posted_lines(gl_posting: DataFrame) -> DataFrame:
-    """Current posting lines with ``posting = 'T'`` and the amount typed."""
+def posted_lines(gl_posting: DataFrame, current: bool = False) -> DataFrame:
+    """Current posting lines with ``posting = 'T'`` and the amount typed.
+
+    ``current=True`` says the input already holds one current row per key
+    (a stored current-state table), so no aggregation is needed.
+    """
     needed = gl_posting.select(
         "transaction", "transactionline", "accountingbook", "lastmodifieddate", "account", "amount", "posting"
     )
-    current = current_rows(needed, "gl_posting")
+    current = needed if current else current_rows(needed, "gl_posting")
     return current.where(F.col("posting") == "T").select(
         "transaction",
         "transactionline",
@@ -87,16 +91,17 @@ def current_ledger_from(gl_posting: DataFrame, ledger_account: DataFrame) -> Dat
     )
 
 
-def headers(gl_transaction: DataFrame) -> DataFrame:
+def headers(gl_transaction: DataFrame, current: bool = False) -> DataFrame:
     """Current transaction headers with the date typed."""
-    current = current_rows(gl_transaction.select("id", "lastmodifieddate", "trandate"), "gl_transaction")
+    needed = gl_transaction.select("id", "lastmodifieddate", "trandate")
+    current = needed if current else current_rows(needed, "gl_transaction")
     return current.select(F.col("id").alias("transaction"), text_date("trandate").alias("trandate"))
 
 
-def lines(gl_txn_line: DataFrame) -> DataFrame:
+def lines(gl_txn_line: DataFrame, current: bool = False) -> DataFrame:
     """Current transaction lines keyed like posting lines."""
     needed = gl_txn_line.select("transaction", "id", "lastmodifieddate", "subsidiary", "department", "location")
-    current = current_rows(needed, "gl_txn_line")
+    current = needed if current else current_rows(needed, "gl_txn_line")
     return current.select(
         "transaction",
         F.col("id").alias("transactionline"),
@@ -112,11 +117,18 @@ def gl_star_from(
     gl_txn_line: DataFrame,
     ledger_account: DataFrame,
     keep_fullname: bool = False,
+    current: bool = False,
 ) -> DataFrame:
-    """CL joined to its current header and line: one row per joined line."""
-    posted = posted_lines(gl_posting).join(lines(gl_txn_line), ["transaction", "transactionline"], "inner")
+    """CL joined to its current header and line: one row per joined line.
+
+    With ``current=True`` the three ledger inputs are already current-state
+    tables (for example those the syncs maintain) and are joined as they are.
+    """
+    posted = posted_lines(gl_posting, current).join(
+        lines(gl_txn_line, current), ["transaction", "transactionline"], "inner"
+    )
     with_account = posted.join(accounts(ledger_account), "account", "inner")
-    star = with_account.join(headers(gl_transaction), "transaction", "inner")
+    star = with_account.join(headers(gl_transaction, current), "transaction", "inner")
     cols = list(STAR_COLUMNS) + (["fullname"] if keep_fullname else [])
     return star.select(*cols)
 
@@ -132,6 +144,11 @@ def star(spark: SparkSession, folder: str, keep_fullname: bool = False) -> DataF
     return gl_star_from(t.gl_posting, t.gl_transaction, t.gl_txn_line, t.ledger_account, keep_fullname)
 
 
+def ledger_star(spark: SparkSession, folder: str, star_df: DataFrame | None = None) -> DataFrame:
+    """The GL star of ``folder``, or ``star_df`` when a prepared star is given."""
+    return star_df if star_df is not None else star(spark, folder)
+
+
 def gl_star(spark: SparkSession, folder: str) -> DataFrame:
     """Current posted GL lines with header date, line dimensions and account type."""
     return star(spark, folder)

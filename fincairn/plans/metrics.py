@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fincairn.functions import TOTAL_TYPE, iso_date, period_label
 from fincairn.operators.current import current_rows
-from fincairn.plans.ledger import LEDGER_CTES_SQL, star
+from fincairn.plans.ledger import LEDGER_CTES_SQL, ledger_star
 from fincairn.plans.reports import is_revenue
 from fincairn.sources.tables import Tables
 
@@ -82,9 +82,9 @@ def ratio_metric_from(numerator: DataFrame, denominator: DataFrame, sign: str =
     return joined.select("period", "numerator", "denominator", value.alias("value"))
 
 
-def metric_ratio(spark: SparkSession, folder: str, grain: str = "monthly", sign: str = "positive") -> DataFrame:
+def metric_ratio(spark: SparkSession, folder: str, grain: str = "monthly", sign: str = "positive", star_df: DataFrame | None = None) -> DataFrame:
     """GL revenue per revenue-cycle remittance row, aligned by period."""
-    s = star(spark, folder).where(is_revenue())
+    s = ledger_star(spark, folder, star_df).where(is_revenue())
     num = (
         s.select(period_label("trandate", grain).alias("period"), "amount")
         .where(F.col("period").isNotNull())

@@ -18,7 +18,7 @@ from fincairn.plans.ledger import (
     PL_TYPES,
     REVENUE_TYPES,
     current_ledger,
-    star,
+    ledger_star,
 )
 from fincairn.sources.tables import Tables
 
@@ -45,9 +45,9 @@ def kpi_totals_from(star_df: DataFrame) -> DataFrame:
     )
 
 
-def kpi_totals(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_totals(spark: SparkSession, folder: str, star_df: DataFrame | None = None) -> DataFrame:
     """Headline revenue, expense, EBITDA and expense ratio over all posted lines."""
-    return kpi_totals_from(star(spark, folder))
+    return kpi_totals_from(ledger_star(spark, folder, star_df))
 
 
 def revenue_vs_expense(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,13 +71,13 @@ def account_detail(spark: SparkSession, folder: str, min_abs: int = 1000) -> Dat
     )
 
 
-def expense_top15(spark: SparkSession, folder: str, k: int = 15, floor: int = 10000) -> DataFrame:
+def expense_top15(spark: SparkSession, folder: str, k: int = 15, floor: int = 10000, star_df: DataFrame | None = None) -> DataFrame:
     """The ``k`` departments with the largest operating expense above ``floor``.
 
     Aggregation first (one row per department), so the ranking sorts a small
     frame; ``orderBy().limit()`` plans as a top-k.
     """
-    s = star(spark, folder).where(F.col("accttype").isin("Expense", "OthExpense"))
+    s = ledger_star(spark, folder, star_df).where(F.col("accttype").isin("Expense", "OthExpense"))
     per_dept = s.groupBy("department").agg(total_or_zero("amount").alias("expense"))
     kept = per_dept.where(F.col("expense") > floor)
     top = kept.orderBy(F.col("expense").desc(), F.col("department").asc_nulls_last()).limit(k)
@@ -85,9 +85,9 @@ def expense_top15(spark: SparkSession, folder: str, k: int = 15, floor: int = 10
     return top.select(F.row_number().over(w).alias("rank"), "department", "expense")
 
 
-def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, folder: str, star_df: DataFrame | None = None) -> DataFrame:
     """Revenue and expense per calendar month of transaction date."""
-    s = star(spark, folder).where(F.col("trandate").isNotNull())
+    s = ledger_star(spark, folder, star_df).where(F.col("trandate").isNotNull())
     return s.groupBy(F.date_format("trandate", "yyyy-MM").alias("month")).agg(
         F.coalesce(-sum_where(is_revenue(), "amount"), F.lit(0)).cast(TOTAL_TYPE).alias("revenue"),
         F.coalesce(sum_where(is_expense(), "amount"), F.lit(0)).cast(TOTAL_TYPE).alias("expense"),
@@ -106,16 +106,16 @@ def pivot_from(df: DataFrame, rows: list[str], values: list[str], columns: str |
     return grouped.agg(*[total_or_zero(v).alias(v) for v in values])
 
 
-def pivot_table(spark: SparkSession, folder: str) -> DataFrame:
+def pivot_table(spark: SparkSession, folder: str, star_df: DataFrame | None = None) -> DataFrame:
     """Sum of amount by subsidiary and account type."""
-    return pivot_from(star(spark, folder), ["subsidiary", "accttype"], ["amount"])
+    return pivot_from(ledger_star(spark, folder, star_df), ["subsidiary", "accttype"], ["amount"])
 
 
 def gl_by_account(
-    spark: SparkSession, folder: str, year: int | None = 2024, subsidiary_name: str | None = None
+    spark: SparkSession, folder: str, year: int | None = 2024, subsidiary_name: str | None = None, star_df: DataFrame | None = None
 ) -> DataFrame:
     """GL totals per account, optionally for one year and one subsidiary name."""
-    s = star(spark, folder)
+    s = ledger_star(spark, folder, star_df)
     if year is not None:
         s = s.where(F.year("trandate") == year)
     if subsidiary_name is not None:
@@ -141,22 +141,22 @@ def category_of(col: str = "accttype", mapping: dict[str, str] = CATEGORY_OF_TYP
     return expr
 
 
-def pl_category_summary(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+def pl_category_summary(spark: SparkSession, folder: str, year: int | None = None, star_df: DataFrame | None = None) -> DataFrame:
     """P&L amount per report category, revenue positive and costs as stored."""
-    s = star(spark, folder).where(F.col("accttype").isin(*PL_TYPES))
+    s = ledger_star(spark, folder, star_df).where(F.col("accttype").isin(*PL_TYPES))
     if year is not None:
         s = s.where(F.year("trandate") == year)
     signed = F.when(is_revenue(), -F.col("amount")).otherwise(F.col("amount"))
     return s.groupBy(category_of().alias("category")).agg(total_or_zero(signed).alias("amount"))
 
 
-def revenue_by_subsidiary(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_subsidiary(spark: SparkSession, folder: str, star_df: DataFrame | None = None) -> DataFrame:
     """Revenue per subsidiary name, only subsidiaries with positive revenue.
 
     Revenue is summed per subsidiary id first, so the join to names sees one
     row per id instead of one per line.
     """
-    s = star(spark, folder).where(is_revenue())
+    s = ledger_star(spark, folder, star_df).where(is_revenue())
     per_id = s.groupBy("subsidiary").agg(F.sum("amount").alias("amount"))
     subs = Tables(spark, folder).org_subsidiary.select(F.col("id").alias("subsidiary"), "name")
     named = per_id.join(subs, "subsidiary", "inner")
@@ -167,10 +167,10 @@ def revenue_by_subsidiary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expense_by_type(
-    spark: SparkSession, folder: str, year: int | None = None, subsidiary_name: str | None = None
+    spark: SparkSession, folder: str, year: int | None = None, subsidiary_name: str | None = None, star_df: DataFrame | None = None
 ) -> DataFrame:
     """Expense per account type (COGS, operating, other, D&A), optionally for one year and subsidiary name."""
-    s = star(spark, folder).where(is_expense())
+    s = ledger_star(spark, folder, star_df).where(is_expense())
     if year is not None:
         s = s.where(F.year("trandate") == year)
     if subsidiary_name is not None:
@@ -179,9 +179,9 @@ def expense_by_type(
     return s.groupBy(F.col("accttype").alias("expense_type")).agg(total_or_zero("amount").alias("expense"))
 
 
-def set_ops(spark: SparkSession, folder: str, year_a: int = 2024, year_b: int = 2025) -> DataFrame:
+def set_ops(spark: SparkSession, folder: str, year_a: int = 2024, year_b: int = 2025, star_df: DataFrame | None = None) -> DataFrame:
     """Union, intersection and difference of the account sets of two years."""
-    s = star(spark, folder).where(F.year("trandate").isin(year_a, year_b))
+    s = ledger_star(spark, folder, star_df).where(F.year("trandate").isin(year_a, year_b))
     per_account = s.groupBy("account").agg(
         F.max(F.year("trandate") == year_a).alias("in_a"),
         F.max(F.year("trandate") == year_b).alias("in_b"),

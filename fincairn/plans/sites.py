@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fincairn.functions import TOTAL_TYPE, period_symbols, sum_where
 from fincairn.operators.links import Link, join_link, one_row_per_key
-from fincairn.plans.ledger import LEDGER_CTES_SQL, star
+from fincairn.plans.ledger import LEDGER_CTES_SQL, ledger_star
 from fincairn.plans.reports import is_expense, is_revenue, kpi_totals_from
 from fincairn.sources.tables import Tables
 
@@ -54,22 +54,22 @@ def with_site(lines: DataFrame, ref_site: DataFrame, columns: Sequence[str] | No
     return join_link(lines, hub, SITE_LINK, keep)
 
 
-def _revenue_lines(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    s = star(spark, folder).where(is_revenue())
+def _revenue_lines(spark: SparkSession, folder: str, columns: Sequence[str], star_df: DataFrame | None = None) -> DataFrame:
+    s = ledger_star(spark, folder, star_df).where(is_revenue())
     return with_site(s, Tables(spark, folder).ref_site, columns)
 
 
-def revenue_by_group(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_group(spark: SparkSession, folder: str, star_df: DataFrame | None = None) -> DataFrame:
     """Revenue per site group; lines without a site group under '(Unmapped)'."""
-    lines = _revenue_lines(spark, folder, ["grouprollup"])
+    lines = _revenue_lines(spark, folder, ["grouprollup"], star_df=star_df)
     grp = F.coalesce("grouprollup", F.lit(UNMAPPED)).alias("group_name")
     out = lines.groupBy(grp).agg((-F.coalesce(F.sum("amount"), F.lit(0))).cast(TOTAL_TYPE).alias("revenue"))
     return out.where(F.col("revenue") > 0)
 
 
-def rollup_levels(spark: SparkSession, folder: str) -> DataFrame:
+def rollup_levels(spark: SparkSession, folder: str, star_df: DataFrame | None = None) -> DataFrame:
     """Revenue per site, group, state and in total, in one rollup aggregation."""
-    lines = _revenue_lines(spark, folder, ["locationid", "grouprollup", "state"])
+    lines = _revenue_lines(spark, folder, ["locationid", "grouprollup", "state"], star_df=star_df)
     agg = lines.rollup("state", "grouprollup", "locationid").agg(
         (-F.coalesce(F.sum("amount"), F.lit(0))).cast(TOTAL_TYPE).alias("revenue"),
         F.grouping_id().alias("gid"),
@@ -87,7 +87,7 @@ DEFAULT_DIM_FILTERS = {"state": "TX", "activebusiness": 1}
 
 
 def dim_rollup_filter(
-    spark: SparkSession, folder: str, filters: dict[str, Any] | None = None
+    spark: SparkSession, folder: str, filters: dict[str, Any] | None = None, star_df: DataFrame | None = None
 ) -> DataFrame:
     """GL lines whose site satisfies every attribute filter (rollup, flag or plain column).
 
@@ -95,7 +95,7 @@ def dim_rollup_filter(
     """
     filters = DEFAULT_DIM_FILTERS if filters is None else filters
     t = Tables(spark, folder)
-    s = star(spark, folder)
+    s = ledger_star(spark, folder, star_df)
     hub_cols = [c for c in t.ref_site.columns if c != "locationid"]
     unknown = [k for k in filters if k not in t.ref_site.columns]
     if unknown:
@@ -106,13 +106,13 @@ def dim_rollup_filter(
     return lines.select("transaction", "transactionline", "accountingbook", "location", "amount")
 
 
-def flag_filter(spark: SparkSession, folder: str) -> DataFrame:
+def flag_filter(spark: SparkSession, folder: str, star_df: DataFrame | None = None) -> DataFrame:
     """Revenue of sites carrying each business flag, one row per flag column.
 
     One pass: every flag is a conditional count and sum of the same aggregation,
     then unfolded into rows.
     """
-    lines = _revenue_lines(spark, folder, list(FLAG_COLUMNS))
+    lines = _revenue_lines(spark, folder, list(FLAG_COLUMNS), star_df=star_df)
     aggs = []
     for flag in FLAG_COLUMNS:
         on = F.col(flag) == 1
@@ -137,13 +137,14 @@ def optional_filter_lines(
     subsidiary: int | None = None,
     status: str | None = None,
     core_year: str | None = None,
+    star_df: DataFrame | None = None,
 ) -> DataFrame:
     """GL star lines with site attributes, kept by the dashboard's optional filters.
 
     A null parameter means "all" and adds no predicate; a set filter drops
     lines that lack the attribute.
     """
-    s = star(spark, folder)
+    s = ledger_star(spark, folder, star_df)
     need_site = any(v is not None for v in (group, location, status, core_year))
     if need_site:
         s = with_site(s, Tables(spark, folder).ref_site, ["grouprollup", "locationname", *FLAG_COLUMNS])
@@ -177,9 +178,10 @@ def optional_filters(
     subsidiary: int | None = None,
     status: str | None = None,
     core_year: str | None = None,
+    star_df: DataFrame | None = None,
 ) -> DataFrame:
     """Headline KPIs under optional dashboard filters (null = all)."""
-    lines = optional_filter_lines(spark, folder, year, group, location, subsidiary, status, core_year)
+    lines = optional_filter_lines(spark, folder, year, group, location, subsidiary, status, core_year, star_df=star_df)
     return kpi_totals_from(lines)
 
 
@@ -187,9 +189,9 @@ def status_predicate(choice: str) -> Column:
     return F.col(dict(STATUS_CHOICES)[choice]) == 1
 
 
-def status_choice_filter(spark: SparkSession, folder: str) -> DataFrame:
+def status_choice_filter(spark: SparkSession, folder: str, star_df: DataFrame | None = None) -> DataFrame:
     """Revenue and expense for each site status choice, all choices present."""
-    lines = with_site(star(spark, folder), Tables(spark, folder).ref_site, [f for _, f in STATUS_CHOICES])
+    lines = with_site(ledger_star(spark, folder, star_df), Tables(spark, folder).ref_site, [f for _, f in STATUS_CHOICES])
     aggs = []
     for choice, flag in STATUS_CHOICES:
         on = F.col(flag) == 1
@@ -206,10 +208,10 @@ def status_choice_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def period_range(
-    spark: SparkSession, folder: str, start: str = "2025-10-01", end: str = "2025-12-31"
+    spark: SparkSession, folder: str, start: str = "2025-10-01", end: str = "2025-12-31", star_df: DataFrame | None = None
 ) -> DataFrame:
     """Revenue and expense by location for transactions dated in [start, end]."""
-    s = star(spark, folder).where(
+    s = ledger_star(spark, folder, star_df).where(
         F.col("trandate").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
     )
     return s.groupBy("location").agg(
@@ -224,6 +226,7 @@ def site_pl(
     start: str = "current_quarter_start",
     end: str = "current_quarter_end",
     as_of: dt.date = dt.date(2025, 12, 31),
+    star_df: DataFrame | None = None,
 ) -> DataFrame:
     """Revenue and expense per site over a period given as dates or period symbols.
 
@@ -233,7 +236,7 @@ def site_pl(
     """
     symbols = period_symbols(as_of)
     lo, hi = symbols.get(start, start), symbols.get(end, end)
-    s = star(spark, folder).where(F.col("trandate").between(F.to_date(F.lit(lo)), F.to_date(F.lit(hi))))
+    s = ledger_star(spark, folder, star_df).where(F.col("trandate").between(F.to_date(F.lit(lo)), F.to_date(F.lit(hi))))
     lines = with_site(s, Tables(spark, folder).ref_site, ["locationid"])
     return lines.groupBy(F.col("locationid").alias("site")).agg(
         (-F.coalesce(sum_where(F.col("accttype") == "Income", "amount"), F.lit(0))).cast(TOTAL_TYPE).alias("revenue"),
@@ -241,9 +244,9 @@ def site_pl(
     )
 
 
-def multi_select(spark: SparkSession, folder: str, groups: Sequence[str] | None = None) -> DataFrame:
+def multi_select(spark: SparkSession, folder: str, groups: Sequence[str] | None = None, star_df: DataFrame | None = None) -> DataFrame:
     """Revenue by site group for several picked groups (None = all groups)."""
-    lines = _revenue_lines(spark, folder, ["grouprollup"])
+    lines = _revenue_lines(spark, folder, ["grouprollup"], star_df=star_df)
     if groups is None:
         key = F.coalesce("grouprollup", F.lit(UNMAPPED))
     else:

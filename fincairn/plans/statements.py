@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fincairn.functions import TOTAL_TYPE
-from fincairn.plans.ledger import COGS_TYPES, LEDGER_CTES_SQL, OPEX_TYPES, REVENUE_TYPES, headers, star
+from fincairn.plans.ledger import COGS_TYPES, LEDGER_CTES_SQL, OPEX_TYPES, REVENUE_TYPES, headers, ledger_star
 from fincairn.plans.ledger import current_ledger as current_ledger_of
 from fincairn.sources.tables import Tables
 
@@ -32,9 +32,14 @@ STATEMENT_LINES = (
 
 
 def _filtered_star(
-    spark: SparkSession, folder: str, year: int, subsidiary: int | None, department: int | None
+    spark: SparkSession,
+    folder: str,
+    year: int,
+    subsidiary: int | None,
+    department: int | None,
+    star_df: DataFrame | None = None,
 ) -> DataFrame:
-    s = star(spark, folder).where(F.year("trandate") == year)
+    s = ledger_star(spark, folder, star_df).where(F.year("trandate") == year)
     if subsidiary is not None:
         s = s.where(F.col("subsidiary") == subsidiary)
     if department is not None:
@@ -92,9 +97,10 @@ def monthly_pl(
     year: int = 2024,
     subsidiary: int | None = None,
     department: int | None = None,
+    star_df: DataFrame | None = None,
 ) -> DataFrame:
     """Monthly P&L for one year, optionally for one subsidiary or department."""
-    s = _filtered_star(spark, folder, year, subsidiary, department)
+    s = _filtered_star(spark, folder, year, subsidiary, department, star_df=star_df)
     month = F.month("trandate")
     aggs = []
     for i, name in enumerate(MONTHS, start=1):
@@ -103,14 +109,14 @@ def monthly_pl(
     return _statement(s.agg(*aggs), list(MONTHS))
 
 
-def monthly_pl_by_subsidiary(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
+def monthly_pl_by_subsidiary(spark: SparkSession, folder: str, year: int = 2024, star_df: DataFrame | None = None) -> DataFrame:
     """The monthly statement of every subsidiary, from one grouped aggregation.
 
     Same lines and rules as ``monthly_pl`` (COGS omitted per subsidiary when
     zero in all months); the group column is added to the conditional
     aggregation, so all subsidiaries come out of one pass over the ledger.
     """
-    s = star(spark, folder).where(F.year("trandate") == year)
+    s = ledger_star(spark, folder, star_df).where(F.year("trandate") == year)
     month = F.month("trandate")
     aggs = []
     for i, name in enumerate(MONTHS, start=1):
@@ -126,9 +132,10 @@ def ytd_pl(
     through_month: int = 12,
     subsidiary: int | None = None,
     department: int | None = None,
+    star_df: DataFrame | None = None,
 ) -> DataFrame:
     """Year-to-date P&L through ``through_month`` with the monthly statement's lines."""
-    s = _filtered_star(spark, folder, year, subsidiary, department).where(
+    s = _filtered_star(spark, folder, year, subsidiary, department, star_df=star_df).where(
         F.month("trandate") <= through_month
     )
     r, c, o = _bucket_sums(None)
@@ -138,7 +145,7 @@ def ytd_pl(
 TRAILING_LINES = ("Revenue", "COGS", "Operating Expenses", "EBITDA")
 
 
-def pl_trailing12(spark: SparkSession, folder: str) -> DataFrame:
+def pl_trailing12(spark: SparkSession, folder: str, star_df: DataFrame | None = None) -> DataFrame:
     """Monthly P&L lines with trailing-twelve-month totals and prior-year change.
 
     The month spine runs from the first to the last month with a dated line,
@@ -146,7 +153,7 @@ def pl_trailing12(spark: SparkSession, folder: str) -> DataFrame:
     months.  Windows are partitioned by statement line; each partition holds
     one row per month of the spine, not per ledger line.
     """
-    s = star(spark, folder).where(F.col("trandate").isNotNull())
+    s = ledger_star(spark, folder, star_df).where(F.col("trandate").isNotNull())
     month_start = F.trunc("trandate", "month")
     per_month = s.groupBy(month_start.alias("month_start")).agg(
         *[x.alias(n) for x, n in zip(_bucket_sums(None), ("r", "c", "o"))]
