@@ -82,16 +82,24 @@ def pending_classes_from(snapshots: DataFrame) -> DataFrame:
         "profile",
         "table_name",
         F.when(F.col("change_type") == "table_added", F.lit("table")).otherwise(F.lit("column")).alias("kind"),
-        F.when(F.col("change_type") == "table_added", F.lit(None).cast("string")).otherwise(F.col("column_name")).alias("column_name"),
+        F.when(F.col("change_type") == "table_added", F.lit(None).cast("string"))
+        .otherwise(F.col("column_name"))
+        .alias("column_name"),
         "snapshot_id",
     )
-    firsts = snapshots.groupBy("source", "profile").agg(F.min(F.struct("crawled_at", "snapshot_id")).alias("f")).select(
-        "source", "profile", F.col("f.snapshot_id").alias("snapshot_id")
+    firsts = (
+        snapshots.groupBy("source", "profile")
+        .agg(F.min(F.struct("crawled_at", "snapshot_id")).alias("f"))
+        .select("source", "profile", F.col("f.snapshot_id").alias("snapshot_id"))
     )
     first_rows = snapshots.join(firsts, ["source", "profile", "snapshot_id"], "left_semi")
     known_tables = first_rows.select("source", "profile", "table_name").distinct().withColumn("kind", F.lit("table"))
-    known_cols = first_rows.select("source", "profile", "table_name", "column_name").distinct().withColumn("kind", F.lit("column"))
-    fresh_tables = items.where(F.col("kind") == "table").join(known_tables, ["source", "profile", "table_name", "kind"], "left_anti")
+    known_cols = (
+        first_rows.select("source", "profile", "table_name", "column_name").distinct().withColumn("kind", F.lit("column"))
+    )
+    fresh_tables = items.where(F.col("kind") == "table").join(
+        known_tables, ["source", "profile", "table_name", "kind"], "left_anti"
+    )
     fresh_cols = items.where(F.col("kind") == "column").join(
         known_cols, ["source", "profile", "table_name", "column_name", "kind"], "left_anti"
     )

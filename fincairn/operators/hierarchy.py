@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 MAX_LEVELS = 100
 
 
-def hierarchy_closure_from(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent", max_levels: int = MAX_LEVELS) -> DataFrame:
+def hierarchy_closure_from(
+    nodes: DataFrame, id_col: str = "id", parent_col: str = "parent", max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """One row per id: root, depth, path from the root, and the cycle flag.
 
     A node whose parent is null or not an id of the table is a root.

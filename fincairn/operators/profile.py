@@ -282,7 +282,10 @@ def detect_rollups_from(df: DataFrame, id_column: str, label_column: str, lo: in
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, row_count) for every table, all rows counted."""
-    frames = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, df in tables.items()]
+    frames = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+        for n, df in tables.items()
+    ]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -37,7 +37,13 @@ def budget_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
-def variance_table(spark: SparkSession, folder: str, version: str = "FY2025 Budget", year: int = 2025, star_df: DataFrame | None = None) -> DataFrame:
+def variance_table(
+    spark: SparkSession,
+    folder: str,
+    version: str = "FY2025 Budget",
+    year: int = 2025,
+    star_df: DataFrame | None = None,
+) -> DataFrame:
     """Actual versus budget per account and month with variance, percentage and favourable flag.
 
     Both sides are aggregated to one row per (account, month) before the full
@@ -103,7 +109,11 @@ WITH cur AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY version, subsidiary, department, account, period ORDER BY loaded_at DESC) AS rn
     FROM plan_budget) WHERE rn = 1)
-SELECT version, subsidiary, department, account, period, CASE WHEN regexp_full_match(replace(trim(amount), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(replace(trim(amount), ',', '') AS DECIMAL(18,2)) END AS amount, loaded_at FROM cur
+SELECT version, subsidiary, department, account, period,
+       CASE WHEN regexp_full_match(replace(trim(amount), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?')
+            THEN TRY_CAST(replace(trim(amount), ',', '') AS DECIMAL(18,2)) END AS amount,
+       loaded_at
+FROM cur
 """
 
 VARIANCE_TABLE_SQL = LEDGER_CTES_SQL + r"""
@@ -114,7 +124,10 @@ cur AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY version, subsidiary, department, account, period ORDER BY loaded_at DESC) AS rn
     FROM plan_budget) WHERE rn = 1),
-bud AS (SELECT account, period, sum(CASE WHEN regexp_full_match(replace(trim(amount), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(replace(trim(amount), ',', '') AS DECIMAL(18,2)) END) AS budget FROM cur
+bud AS (SELECT account, period,
+               sum(CASE WHEN regexp_full_match(replace(trim(amount), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?')
+                        THEN TRY_CAST(replace(trim(amount), ',', '') AS DECIMAL(18,2)) END) AS budget
+        FROM cur
         WHERE version = 'FY2025 Budget' AND period LIKE '2025-%' GROUP BY 1, 2),
 j AS (SELECT coalesce(a.account, b.account) AS account, coalesce(a.period, b.period) AS period,
              CAST(coalesce(actual, 0) AS DECIMAL(38,2)) AS actual, CAST(coalesce(budget, 0) AS DECIMAL(38,2)) AS budget

@@ -232,9 +232,21 @@ def coa_pl_simple(spark: SparkSession, folder: str) -> DataFrame:
     return sums.select(
         F.inline(
             F.array(
-                F.struct(F.lit(1).alias("row_order"), F.lit("Total Revenue").alias("label"), F.col("rev").cast(TOTAL_TYPE).alias("amount")),
-                F.struct(F.lit(2).alias("row_order"), F.lit("Total Expense").alias("label"), F.col("exp").cast(TOTAL_TYPE).alias("amount")),
-                F.struct(F.lit(3).alias("row_order"), F.lit("EBITDA").alias("label"), (F.col("rev") - F.col("exp")).cast(TOTAL_TYPE).alias("amount")),
+                F.struct(
+                    F.lit(1).alias("row_order"),
+                    F.lit("Total Revenue").alias("label"),
+                    F.col("rev").cast(TOTAL_TYPE).alias("amount"),
+                ),
+                F.struct(
+                    F.lit(2).alias("row_order"),
+                    F.lit("Total Expense").alias("label"),
+                    F.col("exp").cast(TOTAL_TYPE).alias("amount"),
+                ),
+                F.struct(
+                    F.lit(3).alias("row_order"),
+                    F.lit("EBITDA").alias("label"),
+                    (F.col("rev") - F.col("exp")).cast(TOTAL_TYPE).alias("amount"),
+                ),
             )
         )
     )
@@ -344,7 +356,10 @@ def coa_mapping_from_file(spark: SparkSession, path: str, fmt: str = "csv") -> D
         raise ValueError(f"unknown mapping file format {fmt!r}")
     cols = {c.lower(): c for c in raw.columns}
     levels = level_columns(list(cols))
-    below = F.lower(F.coalesce(F.col(cols["is_below_the_line"]).cast("string"), F.lit("false"))) if "is_below_the_line" in cols else F.lit("false")
+    if "is_below_the_line" in cols:
+        below = F.lower(F.coalesce(F.col(cols["is_below_the_line"]).cast("string"), F.lit("false")))
+    else:
+        below = F.lit("false")
     shaped = raw.select(
         F.col(cols["account_id"]).cast("string").alias("account_id"),
         F.col(cols.get("account_name", cols["account_id"])).cast("string").alias("account_name"),
