@@ -38,6 +38,7 @@ STAR_REPORTS = {
     "monthly_pl_by_subsidiary": statements.monthly_pl_by_subsidiary,
     "ytd_pl": statements.ytd_pl,
     "pl_trailing12": statements.pl_trailing12,
+    "balance_sheet": statements.balance_sheet,
     "revenue_by_group": sites.revenue_by_group,
     "rollup_levels": sites.rollup_levels,
     "flag_filter": sites.flag_filter,

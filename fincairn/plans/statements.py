@@ -365,3 +365,64 @@ FROM l
 WINDOW w AS (PARTITION BY line ORDER BY ms),
        w12 AS (PARTITION BY line ORDER BY ms ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
 """
+
+
+# Balance-sheet sections by account type.
+BALANCE_SHEET_SECTIONS = {
+    "assets": ("Bank", "AcctRec", "OthCurrAsset", "FixedAsset", "OthAsset", "UnbilledRec"),
+    "liabilities": ("AcctPay", "OthCurrLiab", "LongTermLiab", "CredCard"),
+    "equity": ("Equity",),
+}
+
+
+def balance_sheet(spark: SparkSession, folder: str, star_df: DataFrame | None = None) -> DataFrame:
+    """Balance per balance-sheet section at each month end, amounts as stored (debits positive).
+
+    Dated posted lines of balance-sheet accounts are summed per section and
+    month; a running total over a gap-free month spine (from the first to the
+    last month with a dated line of any type) gives the balance at each month
+    end.  Windows are partitioned by section and hold one row per month.
+    """
+    s = ledger_star(spark, folder, star_df).where(F.col("trandate").isNotNull())
+    section = None
+    for name, types in BALANCE_SHEET_SECTIONS.items():
+        section = (F.when if section is None else section.when)(F.col("accttype").isin(*types), F.lit(name))
+    month_start = F.trunc("trandate", "month")
+    bounds = s.agg(F.min(month_start).alias("lo"), F.max(month_start).alias("hi"))
+    spine = bounds.select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"),
+        F.inline(F.array(*[F.struct(F.lit(n).alias("section")) for n in BALANCE_SHEET_SECTIONS])),
+    )
+    moves = (
+        s.select(section.alias("section"), month_start.alias("month_start"), "amount")
+        .where(F.col("section").isNotNull())
+        .groupBy("section", "month_start")
+        .agg(F.sum("amount").alias("change"))
+    )
+    filled = spine.join(moves, ["section", "month_start"], "left")
+    w = Window.partitionBy("section").orderBy("month_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return filled.select(
+        "section",
+        F.date_format("month_start", "yyyy-MM").alias("month"),
+        F.coalesce("change", F.lit(0)).cast(TOTAL_TYPE).alias("change"),
+        F.sum(F.coalesce("change", F.lit(0))).over(w).cast(TOTAL_TYPE).alias("balance"),
+    )
+
+
+BALANCE_SHEET_SQL = LEDGER_CTES_SQL + """
+, d AS (SELECT * FROM gl_star WHERE trandate IS NOT NULL),
+b AS (SELECT min(date_trunc('month', trandate)) AS lo, max(date_trunc('month', trandate)) AS hi FROM d),
+spine AS (
+  SELECT s.section, m.ms FROM (VALUES ('assets'), ('liabilities'), ('equity')) s(section),
+       (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS ms FROM b) m),
+moves AS (
+  SELECT CASE WHEN accttype IN ('Bank','AcctRec','OthCurrAsset','FixedAsset','OthAsset','UnbilledRec') THEN 'assets'
+              WHEN accttype IN ('AcctPay','OthCurrLiab','LongTermLiab','CredCard') THEN 'liabilities'
+              WHEN accttype = 'Equity' THEN 'equity' END AS section,
+         date_trunc('month', trandate) AS ms, sum(amount) AS change
+  FROM d GROUP BY 1, 2)
+SELECT sp.section, strftime(sp.ms, '%Y-%m') AS month, CAST(coalesce(m.change, 0) AS DECIMAL(38,2)) AS change,
+       CAST(sum(coalesce(m.change, 0)) OVER (PARTITION BY sp.section ORDER BY sp.ms
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS balance
+FROM spine sp LEFT JOIN moves m ON sp.section = m.section AND sp.ms = m.ms
+"""
