@@ -33,6 +33,7 @@ STAR_REPORTS = {
     "pl_category_summary": reports.pl_category_summary,
     "revenue_by_subsidiary": reports.revenue_by_subsidiary,
     "expense_by_type": reports.expense_by_type,
+    "ar_aging": reports.ar_aging,
     "set_ops": reports.set_ops,
     "monthly_pl": statements.monthly_pl,
     "monthly_pl_by_subsidiary": statements.monthly_pl_by_subsidiary,

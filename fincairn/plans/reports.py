@@ -268,3 +268,53 @@ EXPENSE_BY_TYPE_SQL = LEDGER_CTES_SQL + """
 SELECT accttype AS expense_type, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS expense
 FROM gl_star WHERE accttype IN ('Expense','OthExpense','COGS','DeferExpense') GROUP BY 1
 """
+
+
+AGING_BUCKETS = ((0, 30, "0-30"), (31, 60, "31-60"), (61, 90, "61-90"))
+
+
+def ar_aging(
+    spark: SparkSession, folder: str, as_of: str = "2025-12-31", star_df: DataFrame | None = None
+) -> DataFrame:
+    """Open customer invoices by age bucket per customer, as of a day.
+
+    Invoices: current headers of type CustInvc with status Open, dated on or
+    before ``as_of``.  Amount: their current posted lines on receivable
+    (AcctRec) accounts.  Age: days from the transaction date to ``as_of``,
+    bucketed 0-30, 31-60, 61-90 and over 90.  Headers are reduced to their
+    current state first, so the join to the lines is one row per invoice.
+    """
+    from fincairn.operators.current import current_rows
+
+    t = Tables(spark, folder)
+    invoices = (
+        current_rows(t.gl_transaction.select("id", "lastmodifieddate", "type", "status", "entity"), "gl_transaction")
+        .where((F.col("type") == "CustInvc") & (F.col("status") == "Open"))
+        .select(F.col("id").alias("transaction"), F.col("entity").alias("customer"))
+    )
+    receivables = ledger_star(spark, folder, star_df).where(
+        (F.col("accttype") == "AcctRec") & (F.col("trandate") <= F.to_date(F.lit(as_of)))
+    )
+    lines = receivables.join(invoices, "transaction", "inner")
+    age = F.datediff(F.to_date(F.lit(as_of)), F.col("trandate"))
+    bucket = None
+    for lo, hi, label in AGING_BUCKETS:
+        bucket = (F.when if bucket is None else bucket.when)(age.between(lo, hi), F.lit(label))
+    bucket = bucket.otherwise(F.lit("over 90"))
+    return lines.groupBy("customer", bucket.alias("bucket")).agg(
+        total_or_zero("amount").alias("open_amount"),
+        F.count_distinct("transaction").alias("invoices"),
+    )
+
+
+AR_AGING_SQL = LEDGER_CTES_SQL + """
+, inv AS (SELECT id, entity AS customer FROM header_cur WHERE type = 'CustInvc' AND status = 'Open'),
+r AS (SELECT s."transaction", s.amount, inv.customer, DATE '2025-12-31' - s.trandate AS age
+      FROM gl_star s JOIN inv ON s."transaction" = inv.id
+      WHERE s.accttype = 'AcctRec' AND s.trandate <= DATE '2025-12-31')
+SELECT customer,
+       CASE WHEN age BETWEEN 0 AND 30 THEN '0-30' WHEN age BETWEEN 31 AND 60 THEN '31-60'
+            WHEN age BETWEEN 61 AND 90 THEN '61-90' ELSE 'over 90' END AS bucket,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS open_amount, count(DISTINCT "transaction") AS invoices
+FROM r GROUP BY 1, 2
+"""
