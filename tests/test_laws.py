@@ -106,3 +106,30 @@ def test_simple_metric_by_period(spark, sf_small):
     total = simple_metric_from(headers.where("d IS NOT NULL"), INVOICE_COUNT).collect()[0].value
     assert sum(r.value for r in by_q) == total
     assert all(r.period[4:6] == "-Q" for r in by_q)
+
+
+def test_site_pl_symbols_equal_explicit_dates(spark, sf_small):
+    import datetime as dt
+
+    by_symbol = sites.site_pl(spark, sf_small, as_of=dt.date(2024, 5, 17)).collect()
+    by_dates = sites.site_pl(spark, sf_small, start="2024-04-01", end="2024-06-30").collect()
+    assert sorted(map(tuple, by_symbol), key=str) == sorted(map(tuple, by_dates), key=str)
+
+
+def test_expense_by_type_per_subsidiary_adds_up(spark, sf_small):
+    from fincairn.plans.ledger import star
+    from fincairn.sources.tables import Tables
+
+    subs = Tables(spark, sf_small).org_subsidiary
+    names = [r.name for r in subs.select("name").distinct().collect()]
+    summed = defaultdict(Decimal)
+    for name in names:
+        for r in reports.expense_by_type(spark, sf_small, subsidiary_name=name).collect():
+            summed[r.expense_type] += r.expense
+    # the whole over lines whose subsidiary is a known one, computed directly
+    known = star(spark, sf_small).join(subs.select(F.col("id").alias("subsidiary")), "subsidiary", "left_semi")
+    want = {
+        r.expense_type: r.expense
+        for r in reports.expense_by_type(spark, sf_small, star_df=known).collect()
+    }
+    assert dict(summed) == want
