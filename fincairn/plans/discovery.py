@@ -459,10 +459,29 @@ SELECT source, table_name, kind, column_name, min(snapshot_id) AS first_snapshot
 """
 
 DETECT_DIMENSIONS_SQL = """
-SELECT * FROM (
-  SELECT 'org_subsidiary' AS table_name, 'id' AS id_column, 'name' AS label_column, true AS hierarchical, count(*) AS row_count FROM org_subsidiary
-  UNION ALL SELECT 'org_location', 'id', 'name', true, count(*) FROM org_location)
-WHERE row_count <= 10000
+WITH c AS (
+  SELECT 'ledger_account' AS table_name, count(*) AS row_count FROM ledger_account
+  UNION ALL SELECT 'org_subsidiary' AS table_name, count(*) AS row_count FROM org_subsidiary
+  UNION ALL SELECT 'org_location' AS table_name, count(*) AS row_count FROM org_location
+  UNION ALL SELECT 'ref_site' AS table_name, count(*) AS row_count FROM ref_site
+  UNION ALL SELECT 'coa_map' AS table_name, count(*) AS row_count FROM coa_map
+  UNION ALL SELECT 'gl_posting' AS table_name, count(*) AS row_count FROM gl_posting
+  UNION ALL SELECT 'gl_transaction' AS table_name, count(*) AS row_count FROM gl_transaction
+  UNION ALL SELECT 'gl_txn_line' AS table_name, count(*) AS row_count FROM gl_txn_line
+  UNION ALL SELECT 'rcm_waterfall' AS table_name, count(*) AS row_count FROM rcm_waterfall
+  UNION ALL SELECT 'plan_budget' AS table_name, count(*) AS row_count FROM plan_budget),
+cols AS (SELECT table_name, column_name, ordinal_position FROM information_schema.columns
+         WHERE table_name IN (SELECT table_name FROM c)),
+ids AS (SELECT table_name, arg_max(column_name, ordinal_position) AS id_column FROM cols
+        WHERE lower(column_name) IN ('id', lower(table_name) || 'id', lower(table_name) || '_id') GROUP BY 1),
+labels AS (SELECT table_name, arg_max(column_name, ordinal_position) AS label_column FROM cols
+           WHERE lower(column_name) IN ('name', 'description', 'title', 'label',
+                                        lower(table_name) || 'name', lower(table_name) || '_name') GROUP BY 1),
+par AS (SELECT DISTINCT table_name FROM cols WHERE lower(column_name) IN ('parentid', 'parent_id', 'parent'))
+SELECT c.table_name, ids.id_column, labels.label_column, c.table_name IN (SELECT table_name FROM par) AS hierarchical,
+       c.row_count
+FROM c JOIN ids ON c.table_name = ids.table_name JOIN labels ON c.table_name = labels.table_name
+WHERE c.row_count <= 10000
 """
 
 
