@@ -80,12 +80,18 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
+def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash for each span of a row of 64-bit values, equal where the spans' values are."""
+    up, down = powers(1 << max(17, len(values).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * up[: len(values)])))
+    return mix((sums[end] - sums[start]) * down[start])
+
+
 def words_of(texts: pa.Array, table: np.ndarray) -> Words:
     """All words of the texts under a table made by ``word_table``."""
     data, offsets = joined_bytes(texts)
     first_bytes = offsets[:-1][offsets[:-1] < offsets[1:]]
     values = seeds(256)
-    values[GAP] = 0
     found = []
     at = 0
     while at < len(data):
@@ -107,9 +113,7 @@ def words_of(texts: pa.Array, table: np.ndarray) -> Words:
         # A word ends where the next byte is no part of it.
         after = np.concatenate((inside[1:] & before[1:], [False]))
         end = np.flatnonzero(inside & ~after) + 1
-        up, down = powers(1 << max(17, (len(block)).bit_length()))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[block] * up[: len(block)])))
-        found.append((start + at, end + at, mix((sums[end] - sums[start]) * down[start])))
+        found.append((start + at, end + at, span_hashes(values[block], start, end)))
         at = until
     start, end, hashed = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
     return Words(start, end, hashed, np.searchsorted(start, offsets))
