@@ -189,6 +189,29 @@ def coded(docs: DataFrame, name: str = BYTE_VOCABULARY, folder: str | None = Non
     return docs.select("doc_id", code("text").alias("coded")).select("doc_id", "coded.*")
 
 
+def encoded(docs: DataFrame, name: str = BYTE_VOCABULARY, folder: str | None = None) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, n_tokens, ids and ``exact``, whether the ids decode to the text.
+
+    Null counts as empty and has no ids.
+    """
+    content = vocabulary(docs.sparkSession, name, folder)
+
+    @F.arrow_udf("struct<ids array<int>, exact boolean>")
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = byte_bpe(content.value)
+        for column in columns:
+            found, exact = [np.zeros(0, np.int32)], []
+            for _, some in row_slices(column):
+                texts = some.to_pylist()
+                for text, (_, ids) in zip(texts, bpe.encode(texts), strict=True):
+                    found.append(ids)
+                    exact.append(bpe.decode(ids) == (text or "").encode())
+            lists = pa.ListArray.from_arrays(np.cumsum([len(x) for x in found]).astype(np.int32), np.concatenate(found))
+            yield pa.StructArray.from_arrays([lists, pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+    return docs.select("doc_id", encode("text").alias("coded")).select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"), "coded.*")
+
+
 def document_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every text of the documents table encoded and decoded again."""
     return coded(spark.read.parquet(f"{folder}/documents.parquet"))
