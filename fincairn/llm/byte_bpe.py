@@ -32,9 +32,10 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_S
 UNIT = regex.compile(r"\p{White_Space}*\P{White_Space}+|\p{White_Space}+")
 INNER_SPACE = regex.compile(r"\p{White_Space} \p{White_Space}|\0")
 
-# Units whose ids a Python worker remembers (about 150 MB).
+# Units whose ids a Python worker remembers (about 100 MB).
 REMEMBERED = 1 << 19
-NONE = np.int64(1) << 62
+NONE = np.int32((1 << 31) - 1)
+LONGEST_TREE = 1 << 14  # a longer piece gets wider numbers
 
 
 def units(text: str) -> list[str]:
@@ -44,6 +45,30 @@ def units(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
+def pieces_of(unit: str) -> list[str]:
+    """The matches of the split pattern in a unit."""
+    return [unit] if unit.removeprefix(" ").isalpha() else SPLIT.findall(unit)
+
+
+class Spelling:
+    """Bytes for each id, joined for many ids at once."""
+
+    def __init__(self, spelled: dict[int, bytes]):
+        self.lengths, self.starts = np.zeros((2, max(spelled) + 1), np.int64)
+        ids = np.array(list(spelled))
+        self.lengths[ids] = [len(x) for x in spelled.values()]
+        self.starts[ids] = np.cumsum(self.lengths[ids]) - self.lengths[ids]
+        self.data = np.frombuffer(b"".join(spelled.values()), np.uint8)
+
+    def of(self, ids: np.ndarray, size: int = 1 << 16) -> bytes:
+        parts = []
+        for i in range(0, len(ids), size):
+            lengths = self.lengths[ids[i : i + size]]
+            shift = self.starts[ids[i : i + size]] - (np.cumsum(lengths) - lengths)
+            parts.append(self.data[np.repeat(shift, lengths) + np.arange(lengths.sum())].tobytes())
+        return b"".join(parts)
+
+
 class ByteBpe:
     """Encoder and decoder for one file of ranks."""
 
@@ -55,106 +80,103 @@ class ByteBpe:
                 left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
-        self.pairs = np.array(sorted(pairs), np.int64)
-        self.pair_ranks = np.array([pairs[x] for x in self.pairs.tolist()] + [NONE], np.int64)
-        self.bytes_of = np.array([self.ranks[bytes([i])] for i in range(256)], np.int64)
-        tokens = sorted(self.ranks, key=self.ranks.get)
-        ids = np.array([self.ranks[x] for x in tokens])
-        self.lengths, self.starts = np.zeros((2, ids[-1] + 1), np.int64)
-        self.lengths[ids] = [len(x) for x in tokens]
-        self.starts[ids] = np.cumsum([0, *map(len, tokens[:-1])])
-        self.spelled = np.frombuffer(b"".join(tokens), np.uint8)
-        self.known: dict[str, tuple[str, bytes]] = {}
+        self.pairs = np.array([*sorted(pairs), -1], np.int64)
+        self.pair_ranks = np.array([*(pairs[x] for x in self.pairs[:-1].tolist()), NONE], np.int32)
+        self.bytes_of = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
+        self.bytes = Spelling({rank: token for token, rank in self.ranks.items()})
+        self.decimals = Spelling({rank: b" %d" % rank for rank in self.ranks.values()})
+        self.known: dict[str, bytes] = {}
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Ranks of pairs of ids; NONE for pairs that never merge."""
-        pair = left << 32 | right
-        at = np.searchsorted(self.pairs, pair)
-        at[self.pairs[np.minimum(at, len(self.pairs) - 1)] != pair] = len(self.pairs)
-        return self.pair_ranks[at]
+        pair = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs[:-1], pair)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], NONE)
 
     def merged(self, pieces: list[bytes], width: int) -> list[np.ndarray]:
-        """Ids of pieces of at most ``width`` bytes, a power of two."""
-        n = len(pieces)
+        """Ids of pieces of at most ``width`` bytes, a power of two.
+
+        All arrays are flat: piece i has the places from ``i * (width + 2)`` on,
+        the last two for what lies beyond its ends, and a tree of ``2 * width``
+        nodes whose root is node 1 and whose leaves begin at ``width``.
+        """
+        n, room = len(pieces), width + 2
+        number = np.int32 if width <= LONGEST_TREE else np.int64
+        none = np.iinfo(number).max
         lengths = np.array([len(x) for x in pieces])
-        filled = np.arange(width) < lengths[:, None]
-        ids = np.full((n, width + 2), -1, np.int64)  # two more places take what lies beyond the ends
-        ids[:, :width][filled] = self.bytes_of[np.frombuffer(b"".join(pieces), np.uint8)]
-        following = np.tile(np.arange(1, width + 3), (n, 1))
+        ids = np.full((n, room), -1, np.int32)
+        filled = np.arange(room) < lengths[:, None]
+        ids[filled] = self.bytes_of[np.frombuffer(b"".join(pieces), np.uint8)]
+        following = np.tile(np.arange(1, room + 1), (n, 1))
         following[np.arange(n), lengths - 1] = width
-        before = np.tile(np.arange(-1, width + 1), (n, 1))
+        before = np.tile(np.arange(-1, room - 1), (n, 1))
         before[:, 0] = width + 1
-        tree = np.full((n, 2 * width), NONE, np.int64)
-        both = filled[:, 1:]
-        leaves = tree[:, width : 2 * width - 1]
-        ranks = self.rank(ids[:, : width - 1][both], ids[:, 1:width][both])
+        tree = np.full((n, 2 * width), none, number)
         # A node is rank * width + position, so the least one is the leftmost of the lowest rank.
-        leaves[both] = np.where(ranks < NONE, ranks * width + np.nonzero(both)[1], NONE)
+        row, at = np.nonzero(filled[:, 1:])
+        ranks = self.rank(ids[row, at], ids[row, at + 1])
+        merges = ranks < NONE
+        tree[row[merges], width + at[merges]] = ranks[merges].astype(number) * width + at[merges]
         for node in range(width - 1, 0, -1):
-            tree[:, node] = np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1])
-
-        row = np.flatnonzero(tree[:, 1] < NONE)
-        while len(row):
-            rank, at = np.divmod(tree[row, 1], width)
-            gone = following[row, at]
-            after, previous = following[row, gone], before[row, at]
-            ids[row, at], ids[row, gone] = rank, -1
-            following[row, at], before[row, after] = after, at
-            self.place(tree, width, row, gone, np.full(len(row), NONE))
-            self.place(tree, width, row, at, self.rank(ids[row, at], ids[row, after]))
-            inner = previous < width
-            self.place(tree, width, row[inner], previous[inner], self.rank(ids[row, previous], ids[row, at])[inner])
-            row = row[tree[row, 1] < NONE]
-        return [x[x >= 0] for x in ids]
-
-    @staticmethod
-    def place(tree: np.ndarray, width: int, row: np.ndarray, at: np.ndarray, rank: np.ndarray) -> None:
-        """Set the leaf ``at`` of each row and the nodes above it."""
-        node = at + width
-        tree[row, node] = np.where(rank < NONE, rank * width + at, NONE)
-        while width > 1:
-            node, width = node >> 1, width >> 1
-            tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
-
-    def encode_pieces(self, pieces: Iterable[bytes]) -> dict[bytes, np.ndarray]:
-        """Ids of distinct pieces; a piece that is a token is that token."""
+            np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1], out=tree[:, node])
+
+        ids, following, before, tree = (x.ravel() for x in (ids, following, before, tree))
+        row = np.arange(n)
+        while len(row := row[(least := tree[row * 2 * width + 1]) < none]):
+            least = least[least < none]
+            first, root = row * room, row * 2 * width
+            rank, at = np.divmod(least, number(width))
+            gone = following[first + at]
+            after, previous = following[first + gone], before[first + at]
+            ids[first + at], ids[first + gone] = rank, -1
+            following[first + at], before[first + after] = after, at
+            # New ranks of the pair before and of the merged one; the place merged away has none.
+            left = np.concatenate((ids[first + previous], rank))
+            ranks = self.rank(left, np.concatenate((rank, ids[first + after])))
+            leaf = np.concatenate((previous, at))
+            values = np.where(ranks < NONE, ranks.astype(number) * number(width) + leaf.astype(number), none)
+            inner = leaf < width
+            roots = np.concatenate((root, root))[inner]
+            node = np.concatenate((leaf[inner] + width, gone + width))
+            roots = np.concatenate((roots, root))
+            tree[roots + node] = np.concatenate((values[inner], np.full(len(gone), none, number)))
+            for _ in range(width.bit_length() - 1):
+                node >>= 1
+                lower = roots + 2 * node
+                tree[roots + node] = np.minimum(tree[lower], tree[lower + 1])
+        return [x[x >= 0] for x in ids.reshape(n, room)]
+
+    def encode_pieces(self, pieces: Iterable[bytes]) -> dict[bytes, bytes]:
+        """Packed ids of distinct pieces; a piece that is a token is that token."""
         found, by_width = {}, {}
         for piece in pieces:
             if (rank := self.ranks.get(piece)) is not None:
-                found[piece] = np.array([rank])
+                found[piece] = rank.to_bytes(4, "little")
             else:
                 by_width.setdefault(1 << (len(piece) - 1).bit_length(), []).append(piece)
         for width, some in by_width.items():
-            rows = max(1, (1 << 18) // width)
+            rows = max(1, (1 << 16) // width)
             for i in range(0, len(some), rows):
-                found.update(zip(some[i : i + rows], self.merged(some[i : i + rows], width)))
+                found.update(zip(some[i : i + rows], [x.tobytes() for x in self.merged(some[i : i + rows], width)]))
         return found
 
     def learn(self, new: set[str]) -> None:
-        """Remember the ids of new units, as decimals and as packed numbers."""
-        split = {unit: [x.encode() for x in SPLIT.findall(unit)] for unit in new}
-        ids = self.encode_pieces({piece for pieces in split.values() for piece in pieces})
-        for unit, pieces in split.items():
-            whole = np.concatenate([ids[x] for x in pieces]) if len(pieces) > 1 else ids[pieces[0]]
-            self.known[unit] = " ".join(map(str, whole.tolist())), whole.astype(np.int32).tobytes()
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[str, np.ndarray]]:
-        """For each text its ids, as decimals joined by spaces and as an array."""
-        split = [units(text) if text else [] for text in texts]
-        new = {unit for parts in split for unit in parts if unit and unit not in self.known}
+        """Remember the ids of new units."""
+        split = [[x.encode() for x in pieces_of(unit)] for unit in new]
+        ids = self.encode_pieces({piece for pieces in split for piece in pieces})
+        for unit, pieces in zip(new, split):
+            self.known[unit] = b"".join([ids[x] for x in pieces])
+
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        split = [units(text or "") for text in texts]
+        new = {unit for parts in split for unit in parts if unit not in self.known}
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = {unit for parts in split for unit in parts if unit}
+            new = {unit for parts in split for unit in parts}
         self.learn(new)
         for parts in split:
-            ids = [self.known[x] for x in parts if x]
-            yield " ".join([x[0] for x in ids]), np.frombuffer(b"".join([x[1] for x in ids]), np.int32)
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that the ids spell."""
-        lengths = self.lengths[ids]
-        shift = self.starts[ids] - (np.cumsum(lengths) - lengths)
-        return self.spelled[np.repeat(shift, lengths) + np.arange(lengths.sum())].tobytes()
+            yield np.frombuffer(b"".join([self.known[x] for x in parts]), np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -180,9 +202,9 @@ def coded(docs: DataFrame, name: str = BYTE_VOCABULARY, folder: str | None = Non
         bpe = byte_bpe(content.value)
         for column in columns:
             rows = []
-            for _, texts in row_slices(column):
-                for decimals, ids in bpe.encode(texts.to_pylist()):
-                    rows.append((len(ids), hashlib.sha256(decimals.encode()).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()))
+            for _, texts in row_slices(column, 1 << 20):
+                for ids in bpe.encode(texts.to_pylist()):
+                    rows.append((len(ids), *(hashlib.sha256(x).hexdigest() for x in (bpe.decimals.of(ids)[1:], bpe.bytes.of(ids)))))
             counts, encoded, decoded = zip(*rows) if rows else ((), (), ())
             yield pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
 
@@ -201,11 +223,11 @@ def encoded(docs: DataFrame, name: str = BYTE_VOCABULARY, folder: str | None = N
         bpe = byte_bpe(content.value)
         for column in columns:
             found, exact = [np.zeros(0, np.int32)], []
-            for _, some in row_slices(column):
+            for _, some in row_slices(column, 1 << 20):
                 texts = some.to_pylist()
-                for text, (_, ids) in zip(texts, bpe.encode(texts), strict=True):
+                for text, ids in zip(texts, bpe.encode(texts), strict=True):
                     found.append(ids)
-                    exact.append(bpe.decode(ids) == (text or "").encode())
+                    exact.append(bpe.bytes.of(ids) == (text or "").encode())
             lists = pa.ListArray.from_arrays(np.cumsum([len(x) for x in found]).astype(np.int32), np.concatenate(found))
             yield pa.StructArray.from_arrays([lists, pa.array(exact, pa.bool_())], ["ids", "exact"])
 
