@@ -59,17 +59,15 @@ def equal_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     for i in range(8):
         first = first << np.uint64(8) | data[i : i + n]
     bucket = np.unique(first, return_inverse=True)[1].astype(np.int64)
-    depth = 8
+    depth, used = 8, n
     while depth < LENGTH:
         shift = min(depth, LENGTH - depth)
         # Positions alone in their bucket are told apart already.
         shared = np.flatnonzero((np.bincount(bucket) > 1)[bucket])
         further = np.where(shared + shift < n, bucket[np.minimum(shared + shift, n - 1)] + 1, 0)
-        refined = np.unique(bucket[shared] * (n + 2) + further, return_inverse=True)[1]
-        free = np.arange(n)
-        free[shared] = refined + n
-        bucket = np.unique(free, return_inverse=True)[1]
-        depth += shift
+        refined = np.unique(bucket[shared] * (used + 1) + further, return_inverse=True)[1]
+        bucket[shared] = refined + used
+        depth, used = depth + shift, used + len(refined)
     lengths = np.array([len(x) for x in texts])
     ends = np.cumsum(lengths)
     at = np.arange(n)
@@ -118,26 +116,31 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     named = texts.where("doc_id is not null")
     every = stretches(named)
     again = every.groupBy("anchor").agg(F.count("*").alias("times"), F.max("recurs").alias("within")).where("times > 1 or within").select("anchor")
-    found = stored(every.join(again, "anchor", "left_semi").select("doc_id", "start", "n", "anchor"))
-    by_doc = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("found"))
+    found = stored(every.join(again, "anchor", "left_semi").select("doc_id", "start", "n", "anchor", "recurs"))
+    by_doc = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "anchor", "recurs")).alias("found"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, some in row_slices(batch["text"], 1 << 20):
                 data, offsets = joined_bytes(some)
                 raw = data.tobytes()
-                rows = [(doc.as_py(), x["anchor"], raw[a + x["start"] : min(b, a + x["start"] + x["n"] + LENGTH - 1)], x["start"])
+                rows = [(doc.as_py(), x["anchor"], raw[a + x["start"] : min(b, a + x["start"] + x["n"] + LENGTH - 1)], x["start"], x["recurs"])
                         for doc, a, b, found in zip(batch["doc_id"].slice(first, len(some)), offsets.tolist(), offsets[1:].tolist(), batch["found"].slice(first, len(some))) for x in found.as_py()]
                 for i in range(0, len(rows), 20000):
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows[i : i + 20000]), (pa.int64(), pa.int64(), pa.binary(), pa.int32()))], ["doc_id", "anchor", "bytes", "start"])
+                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows[i : i + 20000]), (pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.bool_()))], ["doc_id", "anchor", "bytes", "start", "recurs"])
 
-    cut = named.join(by_doc, "doc_id").mapInArrow(cut_out, "doc_id long, anchor long, bytes binary, start int")
+    cut = named.join(by_doc, "doc_id").mapInArrow(cut_out, "doc_id long, anchor long, bytes binary, start int, recurs boolean")
     # Equal stretches are one: the first stays for comparison, the others go whole.
-    firsts = stored(cut.groupBy("anchor", "bytes").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("anchor", "bytes", "first.*"))
+    firsts = stored(cut.groupBy("anchor", "bytes").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("recurs").alias("recurs")).select("anchor", "bytes", "first.*", "recurs"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Batches come sorted by anchor; a block ends where an anchor does."""
         def block(rows: pa.Table) -> pa.RecordBatch:
+            keys = rows["anchor"].to_numpy()
+            same = np.concatenate(([False], keys[1:] == keys[:-1], [False]))
+            rows = rows.filter(pa.array(same[1:] | same[:-1] | rows["recurs"].to_numpy()))
+            if not len(rows):
+                return pa.record_batch([pa.array([], pa.int64()), pa.array([], pa.int32())], ["doc_id", "start"])
             doc, start = later_strings(rows["bytes"].to_pylist(), rows["doc_id"].to_numpy(), rows["start"].to_numpy())
             return pa.record_batch([pa.array(doc), pa.array(start.astype(np.int32))], ["doc_id", "start"])
 
