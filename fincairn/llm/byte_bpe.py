@@ -32,8 +32,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_S
 UNIT = regex.compile(r"\p{White_Space}*\P{White_Space}+|\p{White_Space}+")
 INNER_SPACE = regex.compile(r"\p{White_Space} \p{White_Space}|\0")
 
-# Units whose ids a Python worker remembers (about 100 MB).
-REMEMBERED = 1 << 19
+# Units whose ids a Python worker remembers (about 50 MB).
+REMEMBERED = 1 << 18
 NONE = np.int32((1 << 31) - 1)
 LONGEST_TREE = 1 << 14  # a longer piece gets wider numbers
 

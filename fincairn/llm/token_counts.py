@@ -26,8 +26,8 @@ CONTEXT_TOKENS = 2048
 # gets batches of this many bytes, so memory does not depend on text lengths.
 PIECE_CHARS = 1 << 18
 BATCH_BYTES = 1 << 18
-# Lengths of this many stretches are remembered by a Python worker (about 100 MB).
-REMEMBERED = 1 << 20
+# Lengths of this many stretches are remembered by a Python worker (about 50 MB).
+REMEMBERED = 1 << 19
 
 # No token, special string or composed character spans ASCII white space.
 SAFE_CUT = re.compile(r"[ \t\r\n]")
