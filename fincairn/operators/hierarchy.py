@@ -35,8 +35,7 @@ def hierarchy_closure_from(
             f"""
             WITH RECURSIVE walk (id, root, depth, path) AS (
               SELECT e.id, e.id, 0, array(e.id)
-              FROM {view} e
-              WHERE e.parent IS NULL OR e.parent NOT IN (SELECT id FROM {view})
+              FROM {view} e LEFT ANTI JOIN {view} p ON e.parent = p.id
               UNION ALL
               SELECT c.id, w.root, w.depth + 1, concat(w.path, array(c.id))
               FROM walk w JOIN {view} c ON c.parent = w.id

@@ -64,7 +64,9 @@ def as_text_columns(df: DataFrame) -> DataFrame:
         if isinstance(f.dataType, T.DecimalType):
             c = c.cast("string")
         elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            c = F.when(c.isNotNull(), c.cast("decimal(38,10)").cast("string"))
+            # Plain digits where they hold the whole value, else the exact short form.
+            plain = c.try_cast("decimal(38,10)")
+            c = F.when(plain.cast("double") == c.cast("double"), plain.cast("string")).otherwise(c.cast("string"))
         else:
             c = c.cast("string")
         cols.append(c.alias(f.name))
@@ -124,4 +126,4 @@ def csv_export(spark: SparkSession, folder: str, table: str = "ledger_account")
 
     path = f"{storage_root(spark)}/exports/{table}-{uuid.uuid4().hex[:8]}"
     export_csv(read_table(spark, folder, table), path)
-    return read_delimited(spark, path)
+    return read_delimited(spark, path, multi_line=True)

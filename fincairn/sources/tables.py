@@ -39,55 +39,16 @@ INSTALLATION_TABLES = (
 )
 
 
-# Landed schemas of the installation's tables, as the extractors deliver them.
-# Reading with the declared schema skips footer-based schema inference on the
-# Spark driver and pins the types every job relies on; a file whose columns
-# drift from it is found by the catalogue crawl, which reads without it.
-LANDED_SCHEMAS = {
-    "gl_posting": "transaction bigint, transactionline bigint, accountingbook bigint, account bigint, amount string, "
-    "debit string, credit string, posting string, lastmodifieddate timestamp_ntz",
-    "gl_transaction": "id bigint, tranid string, type string, trandate string, postingperiod string, status string, "
-    "entity bigint, memo string, currency string, exchangerate string, createddate timestamp_ntz, "
-    "lastmodifieddate timestamp_ntz",
-    "gl_txn_line": "transaction bigint, id bigint, subsidiary bigint, department bigint, location bigint, "
-    "mainline string, taxline string, memo string, quantity string, lastmodifieddate timestamp_ntz",
-    "rcm_waterfall": "waterfall_id bigint, practice string, division string, pripayornationalfinclass string, "
-    "remitclass string, payments string, charges string, adjustments string, paymentmonth string, firstdos string, "
-    "lastupdated timestamp_ntz",
-    "ledger_account": "id bigint, acctnumber string, accttype string, acctname string, fullname string, "
-    "parent bigint, issummary string, isinactive string, lastmodifieddate timestamp_ntz",
-    "org_subsidiary": "id bigint, name string, parent bigint, country string, currency string, "
-    "iselimination string, isinactive string",
-    "org_location": "id bigint, name string, subsidiary bigint, parent bigint, isinactive string",
-    "ref_site": "locationid string, locationname string, grouprollup string, state string, activebusiness bigint, "
-    "terminatedbusiness bigint, unused bigint, corefy19 bigint, corefy20 bigint, corefy21 bigint, corefy22 bigint, "
-    "corefy23 bigint, corefy24 bigint, corefy25 bigint, corefy26 bigint, closedflag string, tier bigint",
-    "coa_map": "account_id string, account_name string, level1 string, level2 string, level3 string, "
-    "level4 string, category string, is_below_the_line boolean, btl_sign string, pos int",
-    "plan_budget": "version string, subsidiary bigint, department bigint, account bigint, period string, "
-    "amount string, loaded_at timestamp_ntz",
-    "sync_watermark_log": "source string, profile string, table_name string, synced_at timestamp_ntz, "
-    "row_count bigint, mode string, ok boolean, error string, seconds double",
-    "catalog_column_snapshot": "snapshot_id bigint, source string, profile string, table_name string, "
-    "column_name string, ordinal int, data_type string, is_nullable boolean, is_custom boolean, "
-    "crawled_at timestamp_ntz",
-}
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, declared: bool = True) -> DataFrame:
-    """Lazy DataFrame over one landed table.
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Lazy DataFrame over one landed table, with every column that any of its part files has.
 
-    Known tables are read with their declared schema unless ``declared`` is
-    false; other tables (and crawls) infer the schema from the files.
+    A column that a source has added is null in the rows of older files.
     """
-    path = table_path(folder, name)
-    if declared and name in LANDED_SCHEMAS:
-        return spark.read.schema(LANDED_SCHEMAS[name]).parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.option("mergeSchema", "true").parquet(table_path(folder, name))
 
 
 @dataclass(frozen=True)
@@ -96,12 +57,11 @@ class Tables:
 
     spark: SparkSession
     folder: str
-    declared: bool = True
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name, self.declared)
+        return read_table(self.spark, self.folder, name)
 
     def get(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name, self.declared)
+        return read_table(self.spark, self.folder, name)

@@ -41,12 +41,11 @@ class StreamPaths:
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema, max_files: int = 100) -> DataFrame:
-    """Stream of the Parquet files of ``folder`` matching ``pattern``, in arrival order."""
+    """Stream of the Parquet files, or folders of part files, in ``folder`` whose names match ``pattern``."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{pattern}")
     )
 
 
