@@ -29,6 +29,7 @@ class Link:
     ref_column: str
     transform: str = "raw"
     join_type: str = "left"
+    ref_transform: str = "raw"
 
     def seen_from(self, table: str) -> "Link":
         """The link as used when ``table`` is already in the query."""
@@ -39,10 +40,10 @@ class Link:
         raise ValueError(f"link {self.name} does not touch {table}")
 
     def reversed(self) -> "Link":
-        """The same link seen from the reference side (left and right swap)."""
+        """The same link seen from the reference side: left and right swap, each key keeps its transform."""
         flip = {"left": "right", "right": "left"}.get(self.join_type, self.join_type)
         return Link(
-            self.name, self.ref_table, self.ref_column, self.fact_table, self.fact_column, "raw", flip
+            self.name, self.ref_table, self.ref_column, self.fact_table, self.fact_column, self.ref_transform, flip, self.transform
         )
 
 
@@ -70,10 +71,11 @@ def link_key(df: DataFrame, column: str, transform: str = "raw") -> Column:
 def join_link(fact: DataFrame, ref: DataFrame, link: Link, ref_columns: Sequence[str] | None = None) -> DataFrame:
     """Join ``fact`` to the reference rows of ``link``; keys compared as text.
 
-    ``ref`` must already hold at most one row per key (see ``one_row_per_key``).
+    Every ``ref`` row with the key joins; reduce it with ``one_row_per_key``
+    where a repeated key must not multiply rows.
     """
     keep = list(ref_columns) if ref_columns is not None else [c for c in ref.columns]
-    right = ref.select(key_text(link.ref_column).alias("_ref_key"), *[F.col(c).alias(c) for c in keep])
+    right = ref.select(apply_transform(link.ref_column, link.ref_transform).alias("_ref_key"), *[F.col(c).alias(c) for c in keep])
     left = fact.withColumn("_fact_key", apply_transform(link.fact_column, link.transform))
     joined = left.join(right, left["_fact_key"] == right["_ref_key"], link.join_type)
     return joined.drop("_fact_key", "_ref_key")
@@ -93,18 +95,21 @@ def matched_flag(fact: DataFrame, ref: DataFrame, link: Link) -> DataFrame:
 
 
 def apply_links(tables: dict[str, DataFrame], base: str, links: Sequence[Link], keep: dict[str, Sequence[str]]) -> DataFrame:
-    """Join ``base`` to the reference side of every declared link that touches it.
+    """Join ``base`` to the other side of every declared link that touches it.
 
-    Links fold in declaration order; each reference side is first reduced to
-    one row per key, and only the columns listed in ``keep[link.name]`` are
-    brought in, prefixed with the link name.
+    Links fold in declaration order.  A reference side is first reduced to one
+    row per key; a fact side, met when ``base`` is the reference table, keeps
+    all its rows.  Only the columns listed in ``keep[link.name]`` are brought
+    in, prefixed with the link name.
     """
     out = tables[base]
     for link in links:
         if base not in (link.fact_table, link.ref_table):
             continue
         seen = link.seen_from(base)
-        ref = one_row_per_key(tables[seen.ref_table], seen.ref_column)
+        ref = tables[seen.ref_table]
+        if base == link.fact_table:
+            ref = one_row_per_key(ref, seen.ref_column)
         cols = list(keep.get(link.name, []))
         ref = ref.select(seen.ref_column, *[F.col(c).alias(f"{link.name}_{c}") for c in cols])
         out = join_link(out, ref, seen, [f"{link.name}_{c}" for c in cols])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fincairn.functions import TOTAL_TYPE, money
 from fincairn.operators.current import latest_by_key
 from fincairn.plans.ledger import LEDGER_CTES_SQL, PL_TYPES, ledger_star
+from fincairn.plans.sync import state_area
 from fincairn.sources.managed import ManagedTable
 from fincairn.sources.tables import Tables
 
@@ -32,7 +33,7 @@ def budget_upsert(spark: SparkSession, folder: str) -> DataFrame:
     raw = Tables(spark, folder).plan_budget
     plan = current_plan_from(raw)
     unreadable = plan.where(F.col("amount").isNull()).count()
-    store = ManagedTable.named(spark, "plan_current")
+    store = ManagedTable.named(spark, f"{state_area(spark, folder, 'plan')}/plan_current")
     store.publish(plan, note=f"unreadable_amounts={unreadable}")
     return store.read()
 

@@ -113,18 +113,18 @@ def run_dashboard(
             if missing:
                 statuses.append((q.name, "missing_tables", None, "TABLE_OR_VIEW_NOT_FOUND", ", ".join(missing)))
                 continue
-            sql = q.sql
-            for name, view in registered.items():
-                sql = re.sub(rf"\b{re.escape(name)}\b", view, sql)
+            # The query sees the tables under their own names; its text stays as written.
+            names = ", ".join(f"`{name}` AS (SELECT * FROM `{view}`)" for name, view in registered.items())
+            sql = f"WITH {names} (\n{q.sql}\n)" if names else q.sql
             try:
                 df = spark.sql(sql, args=bind_args(sql, values))
                 count = df.count()
                 results[q.name] = df
                 statuses.append((q.name, "ok", count, None, None))
             except AnalysisException as exc:
-                statuses.append((q.name, "error", None, exc.getCondition() or "ANALYSIS", str(exc).splitlines()[0][:500]))
+                statuses.append((q.name, "error", None, exc.getCondition() or "ANALYSIS", str(exc)))
             except Exception as exc:  # one failing query must not stop the dashboard
-                statuses.append((q.name, "error", None, type(exc).__name__, str(exc).splitlines()[0][:500] if str(exc) else ""))
+                statuses.append((q.name, "error", None, type(exc).__name__, str(exc)))
     finally:
         for view in registered.values():
             spark.catalog.dropTempView(view)

@@ -11,6 +11,7 @@ already joined, then one ``groupBy().agg()``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -121,9 +122,16 @@ def semantic_query(
     filters: Mapping[str, Any] | None = None,
     order_by: Sequence[str] = (),
     limit: int | None = None,
+    entities: Sequence[str] = (),
 ) -> DataFrame:
-    """Compile and run a semantic query; names are ``entity.field``."""
-    touched = []
+    """Compile and run a semantic query; names are ``entity.field``.
+
+    ``entities`` are joined in their order before those that other names
+    mention.  Without measures and groups the result has all columns of the
+    joined entities, under their own names where only one entity has them and
+    as ``entity__field`` elsewhere.
+    """
+    touched = list(dict.fromkeys(entities))
     for n in [*measures, *group_by, *(filters or {}), *order_by]:
         e = n.split(".", 1)[0]
         if e not in touched:
@@ -146,23 +154,34 @@ def semantic_query(
     aggs = []
     for m in measures:
         entity, name = m.split(".", 1)
-        expr = model.entities[entity].measures[name]
-        for col in model.entities[entity].load().columns + list(model.entities[entity].calculated):
-            expr = _rewrite(expr, col, _qualified(entity, col))
-        aggs.append(F.expr(expr).alias(name))
+        aggs.append(F.expr(_qualify(model.entities[entity].measures[name], entity, df.columns)).alias(name))
     groups = [F.col(_ref(g)).alias(g.split(".", 1)[1]) for g in group_by]
-    out = df.groupBy(*groups).agg(*aggs) if aggs else df.select(*groups)
+    if aggs:
+        out = df.groupBy(*groups).agg(*aggs)
+    elif groups:
+        out = df.select(*groups)
+    else:
+        plain = [c.split("__", 1)[1] for c in df.columns]
+        out = df.toDF(*(p if plain.count(p) == 1 else c for p, c in zip(plain, df.columns)))
     if order_by:
-        out = out.orderBy(*[o.split(".", 1)[1] for o in order_by])
+        out = out.orderBy(*[_ref(o) if _ref(o) in out.columns else o.split(".", 1)[1] for o in order_by])
     if limit is not None:
         out = out.limit(limit)
     return out
 
 
-def _rewrite(expr: str, column: str, qualified: str) -> str:
-    import re
+# Text literals, or names that are neither part of a longer one nor a function's.
+_LITERAL_OR_NAME = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|(?<![\w.])(?:`(\w+)`|([A-Za-z_]\w*))(?!\w|\s*\()""")
 
-    return re.sub(rf"(?<![\w.`]){re.escape(column)}(?![\w`])", qualified, expr)
+
+def _qualify(expr: str, entity: str, columns: Sequence[str]) -> str:
+    """The expression with the entity's columns under their qualified names; literals stay as they are."""
+
+    def name(match: re.Match) -> str:
+        qualified = _qualified(entity, match[1] or match[2] or "")
+        return f"`{qualified}`" if qualified in columns else match[0]
+
+    return _LITERAL_OR_NAME.sub(name, expr)
 
 
 def ledger_model(spark: SparkSession, folder: str) -> SemanticModel:

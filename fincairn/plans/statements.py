@@ -145,6 +145,21 @@ def ytd_pl(
 TRAILING_LINES = ("Revenue", "COGS", "Operating Expenses", "EBITDA")
 
 
+def _with_empty_months(per_month: DataFrame, amounts: tuple[str, ...]) -> DataFrame:
+    """One row per ``month_start`` from the first to the last, zeros in months that had no row.
+
+    Each month also yields the empty months before the next one, so the
+    ledger behind ``per_month`` is read once.  The window holds one row per month.
+    """
+    following = F.lead("month_start").over(Window.orderBy("month_start"))
+    until = F.coalesce(F.add_months(following, -1), F.col("month_start"))
+    months = per_month.withColumn("months", F.sequence("month_start", until, F.expr("INTERVAL 1 MONTH")))
+    return months.select("*", F.explode("months").alias("month")).select(
+        F.col("month").alias("month_start"),
+        *[F.when(F.col("month") == F.col("month_start"), F.col(a)).otherwise(0).alias(a) for a in amounts],
+    )
+
+
 def pl_trailing12(spark: SparkSession, folder: str, star_df: DataFrame | None = None) -> DataFrame:
     """Monthly P&L lines with trailing-twelve-month totals and prior-year change.
 
@@ -158,15 +173,7 @@ def pl_trailing12(spark: SparkSession, folder: str, star_df: DataFrame | None =
     per_month = s.groupBy(month_start.alias("month_start")).agg(
         *[x.alias(n) for x, n in zip(_bucket_sums(None), ("r", "c", "o"))]
     )
-    spine = per_month.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
-    )
-    filled = spine.join(per_month, "month_start", "left").select(
-        "month_start",
-        F.coalesce("r", F.lit(0)).alias("r"),
-        F.coalesce("c", F.lit(0)).alias("c"),
-        F.coalesce("o", F.lit(0)).alias("o"),
-    )
+    filled = _with_empty_months(per_month, ("r", "c", "o"))
     lines = filled.select(
         "month_start",
         F.inline(
@@ -371,41 +378,34 @@ WINDOW w AS (PARTITION BY line ORDER BY ms),
 BALANCE_SHEET_SECTIONS = {
     "assets": ("Bank", "AcctRec", "OthCurrAsset", "FixedAsset", "OthAsset", "UnbilledRec"),
     "liabilities": ("AcctPay", "OthCurrLiab", "LongTermLiab", "CredCard"),
-    "equity": ("Equity",),
+    # Accumulated earnings belong to equity, so that the sections of a balanced ledger add up to zero.
+    "equity": ("Equity", *REVENUE_TYPES, *COGS_TYPES, *OPEX_TYPES),
 }
 
 
 def balance_sheet(spark: SparkSession, folder: str, star_df: DataFrame | None = None) -> DataFrame:
     """Balance per balance-sheet section at each month end, amounts as stored (debits positive).
 
-    Dated posted lines of balance-sheet accounts are summed per section and
-    month; a running total over a gap-free month spine (from the first to the
-    last month with a dated line of any type) gives the balance at each month
-    end.  Windows are partitioned by section and hold one row per month.
+    Dated posted lines are summed per section and month, income and expenses
+    as accumulated earnings within equity.  A running total over all months
+    from the first to the last with a dated line gives the balance at each
+    month end.  Windows hold one row per month.
     """
     s = ledger_star(spark, folder, star_df).where(F.col("trandate").isNotNull())
-    section = None
-    for name, types in BALANCE_SHEET_SECTIONS.items():
-        section = (F.when if section is None else section.when)(F.col("accttype").isin(*types), F.lit(name))
-    month_start = F.trunc("trandate", "month")
-    bounds = s.agg(F.min(month_start).alias("lo"), F.max(month_start).alias("hi"))
-    spine = bounds.select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"),
-        F.inline(F.array(*[F.struct(F.lit(n).alias("section")) for n in BALANCE_SHEET_SECTIONS])),
-    )
-    moves = (
-        s.select(section.alias("section"), month_start.alias("month_start"), "amount")
-        .where(F.col("section").isNotNull())
-        .groupBy("section", "month_start")
-        .agg(F.sum("amount").alias("change"))
+    per_month = s.groupBy(F.trunc("trandate", "month").alias("month_start")).agg(*[
+        F.coalesce(F.sum(F.when(F.col("accttype").isin(*types), F.col("amount"))), F.lit(0)).alias(name)
+        for name, types in BALANCE_SHEET_SECTIONS.items()
+    ])
+    moves = _with_empty_months(per_month, tuple(BALANCE_SHEET_SECTIONS)).select(
+        "month_start",
+        F.inline(F.array(*[F.struct(F.lit(n).alias("section"), F.col(n).alias("change")) for n in BALANCE_SHEET_SECTIONS])),
     )
-    filled = spine.join(moves, ["section", "month_start"], "left")
     w = Window.partitionBy("section").orderBy("month_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.select(
+    return moves.select(
         "section",
         F.date_format("month_start", "yyyy-MM").alias("month"),
-        F.coalesce("change", F.lit(0)).cast(TOTAL_TYPE).alias("change"),
-        F.sum(F.coalesce("change", F.lit(0))).over(w).cast(TOTAL_TYPE).alias("balance"),
+        F.col("change").cast(TOTAL_TYPE).alias("change"),
+        F.sum("change").over(w).cast(TOTAL_TYPE).alias("balance"),
     )
 
 
@@ -418,7 +418,7 @@ spine AS (
 moves AS (
   SELECT CASE WHEN accttype IN ('Bank','AcctRec','OthCurrAsset','FixedAsset','OthAsset','UnbilledRec') THEN 'assets'
               WHEN accttype IN ('AcctPay','OthCurrLiab','LongTermLiab','CredCard') THEN 'liabilities'
-              WHEN accttype = 'Equity' THEN 'equity' END AS section,
+              WHEN accttype IN ('Equity','Income','OthIncome','COGS','Expense','OthExpense','DeferExpense') THEN 'equity' END AS section,
          date_trunc('month', trandate) AS ms, sum(amount) AS change
   FROM d GROUP BY 1, 2)
 SELECT sp.section, strftime(sp.ms, '%Y-%m') AS month, CAST(coalesce(m.change, 0) AS DECIMAL(38,2)) AS change,

@@ -118,7 +118,7 @@ def incremental_rows(df: DataFrame, watermark: dt.datetime | None, column: str =
     return df if watermark is None else df.where(F.col(column) >= ts_literal(watermark))
 
 
-def _state_area(spark: SparkSession, folder: str, area: str) -> str:
+def state_area(spark: SparkSession, folder: str, area: str) -> str:
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
     return f"{area}/{tag}"
 
@@ -135,7 +135,7 @@ class WatermarkLog:
         self, spark: SparkSession, folder: str, consumer: str = "sync", source: str = "installation", profile: str = "default"
     ):
         self.spark = spark
-        self.path = f"{storage_root(spark)}/{_state_area(spark, folder, consumer)}/_watermarks"
+        self.path = f"{storage_root(spark)}/{state_area(spark, folder, consumer)}/_watermarks"
         self.source = source
         self.profile = profile
 
@@ -215,7 +215,7 @@ def _current_table(spark: SparkSession, folder: str, table: str) -> ManagedTable
     deltas; the current state is the newest row per key over both.  One table
     and one watermark log serve both modes, so they can be mixed freely.
     """
-    return ManagedTable.named(spark, f"{_state_area(spark, folder, 'sync')}/{table}")
+    return ManagedTable.named(spark, f"{state_area(spark, folder, 'sync')}/{table}")
 
 
 def sync_incremental(
@@ -233,8 +233,8 @@ def sync_incremental(
     natural key among them, append them as a delta of the current-state table
     (a cost proportional to the change, not the table), then append the
     watermark row.  The state reads as the newest row per key over base and
-    deltas; after ``compact_after`` deltas they are folded into a new base.
-    A failing table is reported and the others still run.
+    deltas; after ``compact_after`` deltas they are folded into a new base
+    that holds the same rows.  A failing table is reported and the others still run.
     """
     log = WatermarkLog(spark, folder)
     src = Tables(spark, folder)
@@ -250,13 +250,13 @@ def sync_incremental(
             store = _current_table(spark, folder, table)
             version = store.append(latest_by_key(incoming, keys), note=f"incremental from {w}")
             if store.delta_count() >= compact_after:
-                version = store.compact(keys, "lastmodifieddate")
+                version = store.compact()
             secs = (dt.datetime.now() - start).total_seconds()
             marks.append(log.row(table, stats["w"] or w, int(stats["n"]), "incremental", True, None, secs, run_time))
             out.append(TableStatus(table, "incremental", int(stats["n"]), True, None, secs, version))
         except Exception as exc:  # a failed table must not stop the others
             secs = (dt.datetime.now() - start).total_seconds()
-            error = f"{type(exc).__name__}: {exc}"[:2000]
+            error = f"{type(exc).__name__}: {exc}"
             marks.append(log.row(table, None, 0, "incremental", False, error, secs, run_time))
             out.append(TableStatus(table, "incremental", 0, False, error, secs, None))
     # Watermark rows are written once the tables are stored; a run stopped
@@ -266,6 +266,13 @@ def sync_incremental(
     return out
 
 
+def raise_failures(statuses: Sequence[TableStatus]) -> None:
+    """An error naming every table that failed, so that old rows never pass for new ones."""
+    failed = [f"{s.table_name}: {s.error}" for s in statuses if not s.ok]
+    if failed:
+        raise RuntimeError("sync failed for " + "; ".join(failed))
+
+
 def current_state(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The stored current state of a synced table (newest row per natural key)."""
     return _current_table(spark, folder, table).read_current(NATURAL_KEYS[table], "lastmodifieddate")
@@ -277,8 +284,11 @@ def gl_incremental_sync(
     watermarks: dict[str, dt.datetime | None] | None = None,
     run_time: dt.datetime | None = None,
 ) -> DataFrame:
-    """Incremental sync of the three GL tables; returns the stored posting-line state."""
-    sync_incremental(spark, folder, LEDGER_TABLES, watermarks, run_time=run_time)
+    """Incremental sync of the three GL tables; returns the stored posting-line state.
+
+    Raises when a table failed, after the others are stored.
+    """
+    raise_failures(sync_incremental(spark, folder, LEDGER_TABLES, watermarks, run_time=run_time))
     return current_state(spark, folder, "gl_posting")
 
 
@@ -304,7 +314,7 @@ def sync_full(spark: SparkSession, folder: str, tables: Sequence[str] = LEDGER_T
             out.append(TableStatus(table, "full", int(stats["n"]), True, None, secs, version))
         except Exception as exc:  # a failed table keeps its old version
             secs = (dt.datetime.now() - start).total_seconds()
-            error = f"{type(exc).__name__}: {exc}"[:2000]
+            error = f"{type(exc).__name__}: {exc}"
             marks.append(log.row(table, None, 0, "full", False, error, secs))
             out.append(TableStatus(table, "full", 0, False, error, secs, None))
     log.append_rows(marks)
@@ -312,8 +322,11 @@ def sync_full(spark: SparkSession, folder: str, tables: Sequence[str] = LEDGER_T
 
 
 def gl_full_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Full replace of the stored GL tables; returns the stored posting lines."""
-    sync_full(spark, folder)
+    """Full replace of the stored GL tables; returns the stored posting lines.
+
+    Raises when a table failed, after the others are stored.
+    """
+    raise_failures(sync_full(spark, folder))
     return _current_table(spark, folder, "gl_posting").read()
 
 
@@ -430,7 +443,7 @@ def typed_landing(spark: SparkSession, folder: str) -> DataFrame:
     src = Tables(spark, folder)
     names = ("gl_posting", "gl_transaction", "gl_txn_line", "rcm_waterfall")
     counts, typed, quarantine = typed_landing_from({n: src.get(n) for n in names})
-    area = _state_area(spark, folder, "typed")
+    area = state_area(spark, folder, "typed")
     for name, df in typed.items():
         ManagedTable.named(spark, f"{area}/{name}").publish(df, note="typed landing", count_rows=False)
     ManagedTable.named(spark, f"{area}/_quarantine").publish(quarantine, note="rejected values", count_rows=False)

@@ -40,6 +40,14 @@ def test_apply_links_folds_every_link(spark):
     assert got == {1: ("Ten", "Five"), 2: ("Eleven", None), 3: (None, "Five")}
 
 
+def test_apply_links_from_the_reference_side_keeps_fact_rows_and_transform(spark):
+    lines = spark.createDataFrame([(1, 10), (2, 10), (3, 11)], "id long, location long")
+    hub = spark.createDataFrame([("L10", "Ten"), ("L11", "Eleven"), ("L12", "Twelve")], "code string, name string")
+    link = Link("site", "lines", "location", "hub", "code", "add_L", "inner")
+    out = apply_links({"lines": lines, "hub": hub}, "hub", [link], {"site": ["id"]})
+    assert sorted((r.name, r.site_id) for r in out.collect()) == [("Eleven", 3), ("Ten", 1), ("Ten", 2)]
+
+
 def test_registry_reads_parquet(spark, sf_tiny):
     assert read_source(spark, "parquet", path=f"{sf_tiny}/org_subsidiary.parquet").count() > 0
 

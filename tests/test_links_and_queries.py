@@ -55,6 +55,26 @@ def test_semantic_join_reaches_through_an_entity_not_named(spark):
     assert Counter(map(tuple, out.collect())) == Counter([("A", 10.0, 1), ("B", 5.0, 1), (None, 1.0, 1)])
 
 
+def test_semantic_query_without_measures_has_all_columns(spark):
+    sites = spark.createDataFrame([(1, "A"), (2, "B")], "id long, name string")
+    visits = spark.createDataFrame([(7, 1), (8, 2)], "id long, site long")
+    model = SemanticModel(
+        {"site": Entity("site", lambda: sites), "visit": Entity("visit", lambda: visits)},
+        [Relationship("visit", "site", ("site",), ("id",))],
+    )
+    one = semantic_query(model, [], filters={"site.name": "B"})
+    assert one.columns == ["id", "name"] and [tuple(r) for r in one.collect()] == [(2, "B")]
+    both = semantic_query(model, [], entities=["visit", "site"], order_by=["visit.id"])
+    assert both.columns == ["visit__id", "site", "site__id", "name"]
+    assert [tuple(r) for r in both.collect()] == [(7, 1, 1, "A"), (8, 2, 2, "B")]
+
+
+def test_measures_keep_text_literals(spark):
+    data = spark.createDataFrame([("status", 1), ("x", 2)], "status string, n long")
+    model = SemanticModel({"t": Entity("t", lambda: data, {"hits": "SUM(CASE WHEN status = 'status' THEN n END)"})}, [])
+    assert semantic_query(model, ["t.hits"]).collect()[0].hits == 1
+
+
 def test_unreachable_entity_is_an_error():
     model = SemanticModel({"a": Entity("a", lambda: None), "b": Entity("b", lambda: None)}, [])
     with pytest.raises(ValueError):
@@ -72,6 +92,7 @@ def test_dashboard_isolates_failures(spark):
         "t",
         (
             NamedQuery("all", "SELECT count(*) AS n FROM facts WHERE (:grp IS NULL OR grp = :grp)", ("facts",)),
+            NamedQuery("label", "WITH f AS (SELECT * FROM facts) SELECT 'facts' AS label, id FROM f ORDER BY id DESC -- facts", ("facts",)),
             NamedQuery("bad_column", "SELECT nosuch FROM facts", ("facts",)),
             NamedQuery("missing", "SELECT * FROM other", ("other",)),
         ),
@@ -79,7 +100,8 @@ def test_dashboard_isolates_failures(spark):
     )
     status, results = run_dashboard(spark, dash, {"facts": data})
     got = {r.query: r.status for r in status.collect()}
-    assert got == {"all": "ok", "bad_column": "error", "missing": "missing_tables"}
+    assert got == {"all": "ok", "label": "ok", "bad_column": "error", "missing": "missing_tables"}
+    assert [tuple(r) for r in results["label"].collect()] == [("facts", 2), ("facts", 1)]
     assert results["all"].collect()[0].n == 2
     _, filtered = run_dashboard(spark, dash, {"facts": data}, {"grp": "A"})
     assert filtered["all"].collect()[0].n == 1
