@@ -200,17 +200,17 @@ def value_overlap_from(
     source_values: DataFrame,
     targets: dict[str, DataFrame],
     min_rate: float = 0.1,
-    top: int = 20,
+    top: int | None = 20,
     sample_buckets: int | None = None,
 ) -> DataFrame:
     """Rank target columns by containment of the transformed source values.
 
     ``source_values`` has one column ``value`` (text).  Every transform of the
-    distinct source values is joined to the unpivoted target values; target
-    values are matched before they are de-duplicated, so only matching
-    values are shuffled.  With ``sample_buckets`` both sides keep only values
-    whose hash falls in bucket 0, a deterministic sample that preserves the
-    containment ratio in expectation.
+    distinct source values is joined to the distinct values of each target
+    column, so a value that fills a column meets the join once.  With
+    ``sample_buckets`` both sides keep only values whose hash falls in bucket
+    0, a deterministic sample that preserves the containment ratio in
+    expectation.  ``top`` None keeps every column.
     """
     src = source_values.where(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
     variants = src.select(
@@ -231,14 +231,15 @@ def value_overlap_from(
     target_rows = target_rows.where(F.col("value").isNotNull() & (F.col("value") != ""))
     if sample_buckets:
         target_rows = target_rows.where(F.pmod(F.xxhash64("value"), F.lit(sample_buckets)) == 0)
-    hits = target_rows.join(variants, target_rows["value"] == variants["tval"], "inner").select(
-        "table_name", "column_name", "t_ord", "transform", "tval"
-    ).distinct()
+    target_rows = target_rows.select("table_name", "column_name", "value").distinct()
+    hits = target_rows.join(variants, target_rows["value"] == variants["tval"], "inner")
     counts = hits.groupBy("table_name", "column_name", "t_ord", "transform").agg(F.count(F.lit(1)).alias("hits"))
     rated = counts.join(sizes, ["t_ord", "transform"], "inner").withColumn("rate", F.col("hits") / F.col("n_values"))
     best_w = Window.partitionBy("table_name", "column_name").orderBy(F.col("rate").desc(), "t_ord")
     best = rated.withColumn("rk", F.row_number().over(best_w)).where((F.col("rk") == 1) & (F.col("rate") >= min_rate))
-    ranked = best.orderBy(F.col("rate").desc(), "table_name", "column_name").limit(top)
+    ranked = best.orderBy(F.col("rate").desc(), "table_name", "column_name")
+    if top is not None:
+        ranked = ranked.limit(top)
     pct = F.round((F.col("hits").cast("decimal(38,10)") * 100) / F.col("n_values"), 1).cast("double")
     return ranked.select(
         F.col("table_name").alias("target_table"),
@@ -334,7 +335,7 @@ def hub_setup(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("flag").alias("step"), "table_name", "column_name", F.col("flag_type").alias("detail"),
     )
     src = t.ref_site.select(F.col("locationid").cast("string").alias("value"))
-    links = value_overlap_from(src, {n: t.get(n) for n in names if n != "ref_site"}, top=5).select(
+    links = value_overlap_from(src, {n: t.get(n) for n in names if n != "ref_site"}, top=None).select(
         F.lit("link").alias("step"), F.col("target_table").alias("table_name"), F.col("target_column").alias("column_name"),
         F.concat(F.col("transform"), F.lit(" "), F.col("match_rate").cast("string"), F.lit("%")).alias("detail"),
     )
