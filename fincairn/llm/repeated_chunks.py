@@ -3,7 +3,8 @@
 A gear hash rolls over the bytes of each text and cuts it where the hash of the
 last 32 bytes is small.  Cuts depend only on the bytes around them, so an
 insertion moves no cut behind it, and a passage copied into another text falls
-into the same chunks there.
+into the same chunks there.  Texts are compared by runs of neighbouring chunks,
+so phrases that stand apart in earlier texts do not add up to a passage.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from fincairn.llm.words import joined_bytes, row_slices, seeds, span_hashes
 MEAN_CHUNK = 24
 LEAST_CHUNK = 8
 LARGEST_CHUNK = 1024
-LEAST_PASSAGE = 80  # bytes of consecutive repeated chunks
+LEAST_PASSAGE = 80  # bytes of neighbouring chunks that are compared as one
 
 GEAR = (seeds(256, salt=7) >> np.uint64(32)).astype(np.uint32)
 CHUNK_VALUES = seeds(256, salt=8)
@@ -63,6 +64,23 @@ def chunks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges, np.concatenate(digests).view(np.int64) if digests else np.zeros(0, np.int64)
 
 
+def runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The cuts of a text and its shortest runs of chunks with ``LEAST_PASSAGE`` bytes: first chunk, chunk behind the last, digest.
+
+    There is one run from each chunk on and one up to each chunk, so that the
+    runs inside a longer shared passage cover all its chunks.
+    """
+    edges, digests = chunks(data)
+    n = len(digests)
+    until = np.searchsorted(edges, edges[:-1] + LEAST_PASSAGE)
+    since = np.searchsorted(edges, edges[1:] - LEAST_PASSAGE, "right") - 1
+    onward = np.flatnonzero(until <= n)
+    back = np.flatnonzero(since >= 0)
+    back = back[until[since[back]] != back + 1]
+    first, behind = np.concatenate((onward, since[back])), np.concatenate((until[onward], back + 1))
+    return edges, first, behind, span_hashes(digests.view(np.uint64), first, behind).view(np.int64)
+
+
 def texts_as_bytes(texts: pa.Array) -> Iterator[np.ndarray]:
     for _, some in row_slices(texts):
         data, offsets = joined_bytes(some)
@@ -71,22 +89,22 @@ def texts_as_bytes(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def repeated_spans(data: np.ndarray, earlier: np.ndarray) -> list[tuple[int, int]]:
-    """Spans of at least ``LEAST_PASSAGE`` bytes whose chunks are among ``earlier`` or stand earlier in the text."""
-    edges, digests = chunks(data)
+    """Spans covered by runs of chunks that are among ``earlier`` or stand earlier in the text."""
+    edges, first, behind, digests = runs(data)
     seen = np.ones(len(digests), bool)
     seen[np.unique(digests, return_index=True)[1]] = False
     seen |= np.isin(digests, earlier)
-    turns = np.flatnonzero(np.diff(np.concatenate(([False], seen, [False])).astype(np.int8)))
-    spans = edges[turns].reshape(-1, 2).tolist()
-    return [(a, b) for a, b in spans if b - a >= LEAST_PASSAGE]
+    covered = np.bincount(first[seen], minlength=len(edges)) - np.bincount(behind[seen], minlength=len(edges))
+    turns = np.flatnonzero(np.diff((np.cumsum(covered) > 0).astype(np.int8), prepend=0))
+    return [(a, b) for a, b in edges[turns].reshape(-1, 2).tolist()]
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with ``text`` cut and two more columns, ``n_removed`` bytes and ``n_spans``.
 
-    A chunk stays in the document with the smallest doc_id that holds it, at
-    its first place there; elsewhere it goes if it belongs to a passage of
-    ``LEAST_PASSAGE`` repeated bytes or more.  Other columns pass through, but
+    A run of neighbouring chunks with ``LEAST_PASSAGE`` bytes or more stays in
+    the document with the smallest doc_id that holds it, at its first place
+    there; elsewhere it goes.  Other columns pass through, but
     for ones called n_removed or n_spans, which are replaced.  Null and empty
     texts stay.  Rows that share a doc_id count as one document and do not cut
     each other; rows without a doc_id lose only what they repeat themselves.
@@ -94,7 +112,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def digests(texts: pa.Array) -> pa.Array:
-        found = [np.unique(chunks(data)[1]) for data in texts_as_bytes(texts)]
+        found = [np.unique(runs(data)[3]) for data in texts_as_bytes(texts)]
         return pa.array(found, pa.list_(pa.int64()))
 
     @F.arrow_udf("struct<text string, n_removed long, n_spans long>")

@@ -11,6 +11,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from fincairn.llm import (
@@ -137,6 +138,21 @@ def test_passages_of_earlier_documents_go(rows, docs, empty):
     assert repeated_chunks.without_repeats(empty).count() == 0
 
 
+def test_phrases_from_several_documents_are_no_passage(spark):
+    draw = random.Random(9)
+
+    def some(n: int) -> str:
+        return "".join(draw.choices("abcdefgh ", k=n))
+
+    text = some(600)
+    edges = repeated_chunks.cuts(np.frombuffer(text.encode(), np.uint8)).tolist()
+    pieces = [some(90) + text[max(0, a - 40) : b] + some(90) for a, b in zip(edges, edges[1:]) if b - a < 80]
+    assert len(pieces) == len(edges) - 1
+    docs = spark.createDataFrame([*enumerate(pieces), (1000, text), (1001, some(50) + text)], "doc_id long, text string")
+    removed = {x.doc_id: x.n_removed for x in repeated_chunks.without_repeats(docs).collect()}
+    assert removed[1000] == 0 and removed[1001] > 500
+
+
 def test_benchmark_hits_equal_a_plain_search(spark, rows, docs, empty):
     items = [(1, rows[1][1]), (2, rows[2][1][:90]), (3, "WORD"), (4, None), (5, "?!"), (6, "ab ab"), (7, "not in any text")]
     windows: dict[tuple, set] = {}
