@@ -5,6 +5,9 @@ Equal strings have equal anchors, so only stretches around anchors that occur
 more than once are compared.  They are compared in blocks by suffix sorting with
 bucket-pointer refinement: positions are put into buckets by their first bytes,
 and each bucket is refined by the buckets that its positions point to further on.
+Around an anchor with very many different surroundings, such as the edge of a
+passage that many texts quote, each string is found by its digest instead, so
+that no task needs all of them.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ ANCHOR = 32
 WITHIN = LENGTH - ANCHOR + 1  # anchors to choose from in each string
 BLOCK = 1 << 18
 SORTED_AT_ONCE = 1 << 21  # bytes
+LARGE_GROUP = 1 << 16  # bytes of different stretches around one anchor
 VALUES = seeds(256, salt=5)
 PLACE = np.uint64((1 << 20) - 1)
 
@@ -87,6 +91,27 @@ def later_strings(texts: list[bytes], docs: np.ndarray, starts: np.ndarray) -> t
     return doc[order][later], start[order][later]
 
 
+def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """digest, doc_id and start of every string in stretches (bytes, doc_id, start)."""
+    for batch in batches:
+        digests, docs, starts = [], [], []
+        for i, (raw, doc, start) in enumerate(zip(*(batch[x].to_pylist() for x in ("bytes", "doc_id", "start"))), 1):
+            n = len(raw) - LENGTH + 1
+            digests += [hashlib.blake2b(raw[j : j + LENGTH], digest_size=16).digest() for j in range(n)]
+            docs.append(np.full(n, doc, np.int64))
+            starts.append(np.arange(start, start + n, dtype=np.int32))
+            if len(digests) >= 1 << 16 or i == len(batch):
+                yield pa.record_batch([pa.array(digests, pa.binary()), pa.array(np.concatenate(docs)), pa.array(np.concatenate(starts))], ["digest", "doc_id", "start"])
+                digests, docs, starts = [], [], []
+
+
+def later_by_digest(found: DataFrame) -> DataFrame:
+    """(doc_id, start) of all strings in the stretches that also start earlier, without bringing equal ones together."""
+    every = stored(found.select("bytes", "doc_id", "start").mapInArrow(strings, "digest binary, doc_id long, start int"))
+    firsts = every.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("digest", "first.*")
+    return every.join(firsts, ["digest", "doc_id", "start"], "left_anti").select("doc_id", "start")
+
+
 def stretches(docs: DataFrame) -> DataFrame:
     """doc_id, anchor, start, n and recurs for every stretch of every text."""
 
@@ -159,7 +184,9 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
         if held:
             yield block(pa.Table.from_batches(held))
 
-    later = firsts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "doc_id long, start int")
+    large = stored(firsts.groupBy("anchor").agg(F.sum(F.octet_length("bytes")).alias("size")).where(F.col("size") > LARGE_GROUP).select("anchor"))
+    small = firsts.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+    later = small.mapInArrow(compare, "doc_id long, start int").union(later_by_digest(firsts.join(large, "anchor", "left_semi")))
     later = later.groupBy("doc_id").agg(F.collect_set("start").alias("later"))
     kept = firsts.groupBy("doc_id").agg(F.collect_set("start").alias("firsts"))
 

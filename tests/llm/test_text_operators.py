@@ -193,7 +193,7 @@ def test_likelihood_counts_and_gain(rows, docs):
     assert sum(x.score for x in result) > sum(x.base_score for x in result)
 
 
-def test_repeated_strings_equal_a_plain_search(rows, docs, empty):
+def without_strings_seen(rows: list[tuple[int, str | None]]) -> list[tuple]:
     seen, expected = set(), []
     for i, text in rows:
         data = (text or "").encode()
@@ -203,11 +203,30 @@ def test_repeated_strings_equal_a_plain_search(rows, docs, empty):
                 gone[j : j + 100] = b"\1" * 100
             seen.add(data[j : j + 100])
         expected.append((i, len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(bytes(x for x, y in zip(data, gone) if not y)).hexdigest()))
+    return expected
+
+
+def test_repeated_strings_equal_a_plain_search(rows, docs, empty):
     result = repeated_strings.without_repeated_strings(docs)
-    assert collected(result, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+    assert collected(result, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == without_strings_seen(rows)
     assert repeated_strings.without_repeated_strings(empty).count() == 0
 
 
+def test_a_passage_in_very_many_texts_is_not_compared_in_one_task(spark, monkeypatch):
+    draw = random.Random(4)
+    passage = "".join(draw.choices("abcdefgh ", k=300))
+    rows = [(i, "".join(draw.choices("abcdefgh ", k=150)) + passage[draw.choice([0, 0, 0, 7]) :] + "".join(draw.choices("abcdefgh ", k=150))) for i in range(3000)]
+    compare = repeated_strings.later_strings
+
+    def small_only(texts, docs, starts):
+        assert sum(map(len, texts)) < 200_000
+        return compare(texts, docs, starts)
+
+    monkeypatch.setattr(repeated_strings, "later_strings", small_only)
+    result = repeated_strings.without_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert collected(result, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == without_strings_seen(rows)
+
+
 def test_quality_on_held_out_texts(spark):
     draw = random.Random(2)
     good = [" ".join("".join(draw.choices("abcdeilnorst", k=6)) for _ in range(80)) for _ in range(300)]
