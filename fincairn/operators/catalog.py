@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fincairn.functions.names import managed_name_col
 from fincairn.operators.profile import data_type_name, row_counts
@@ -28,6 +29,15 @@ def catalog_rows(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFr
     )
 
 
+CATALOG_SCHEMA = "table_name string, column_name string, ordinal int, data_type string, row_count bigint"
+
+
+def column_rows(spark: SparkSession, table_name: str, schema: StructType, names: Sequence[str], row_count: int) -> DataFrame:
+    """Catalogue rows of some columns of a table whose size is known."""
+    rows = [(table_name, x.name, i, data_type_name(x.dataType), row_count) for i, x in enumerate(schema, start=1) if x.name in names]
+    return spark.createDataFrame(rows, CATALOG_SCHEMA)
+
+
 def snapshot_pairs(snapshots: DataFrame) -> DataFrame:
     """(snapshot_id, prev_id, source, profile): each crawl with the latest earlier crawl of its source."""
     crawls = snapshots.groupBy("source", "profile", "snapshot_id").agg(F.min("crawled_at").alias("crawled_at"))

@@ -8,6 +8,7 @@ whole tables and runs as aggregations and joins on Spark; only schema facts
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ from fincairn.operators.profile import (
     table_classes_from,
     unpivot_text,
 )
+from fincairn.operators.sketches import column_sketches, shared
+from fincairn.plans.stored_tables import move_to_managed_names
+from fincairn.plans.sync import state_area
 from fincairn.sources.managed import ManagedTable
 from fincairn.sources.tables import INSTALLATION_TABLES, Tables
 
@@ -39,15 +43,19 @@ def _tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str,
     return {n: t.get(n) for n in names}
 
 
+def catalogue(spark: SparkSession, folder: str, source: str = "installation") -> ManagedTable:
+    """The stored catalogue of a source of this installation."""
+    return ManagedTable.named(spark, f"{state_area(spark, folder, 'catalog')}/{source}")
+
+
 def catalog_columns(spark: SparkSession, folder: str, source: str = "installation") -> DataFrame:
     """Crawl the registered tables into catalogue rows and replace the stored catalogue.
 
     The crawl is published as a new version of the managed catalogue table
     for ``source``; the returned rows are the published version.
     """
-    rows = catalog_rows(spark, _tables(spark, folder, INSTALLATION_TABLES))
-    store = ManagedTable.named(spark, f"catalog__{source}", area="catalog")
-    store.publish(rows, note="full crawl")
+    store = catalogue(spark, folder, source)
+    store.publish(catalog_rows(spark, _tables(spark, folder, INSTALLATION_TABLES)), note="full crawl")
     return store.read()
 
 
@@ -62,8 +70,14 @@ def pending_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def namespaced_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Managed names (connection prefix + raw name) of the latest crawl's tables."""
-    return namespaced_names_from(Tables(spark, folder).catalog_column_snapshot)
+    """Managed names (connection prefix + raw name) of the latest crawl's tables.
+
+    Tables of this installation that are still stored under their raw names
+    move to the managed ones.
+    """
+    names = namespaced_names_from(Tables(spark, folder).catalog_column_snapshot)
+    move_to_managed_names(spark, state_area(spark, folder, "tables"), names)
+    return names
 
 
 def column_profile(spark: SparkSession, folder: str, table: str = "ref_site") -> DataFrame:
@@ -201,16 +215,13 @@ def value_overlap_from(
     targets: dict[str, DataFrame],
     min_rate: float = 0.1,
     top: int | None = 20,
-    sample_buckets: int | None = None,
 ) -> DataFrame:
     """Rank target columns by containment of the transformed source values.
 
     ``source_values`` has one column ``value`` (text).  Every transform of the
     distinct source values is joined to the distinct values of each target
-    column, so a value that fills a column meets the join once.  With
-    ``sample_buckets`` both sides keep only values whose hash falls in bucket
-    0, a deterministic sample that preserves the containment ratio in
-    expectation.  ``top`` None keeps every column.
+    column, so a value that fills a column meets the join once.  ``top`` None
+    keeps every column.
     """
     src = source_values.where(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
     variants = src.select(
@@ -219,8 +230,6 @@ def value_overlap_from(
                       for i, name in enumerate(TRANSFORMS)])
         )
     ).where(F.col("tval").isNotNull())
-    if sample_buckets:
-        variants = variants.where(F.pmod(F.xxhash64("tval"), F.lit(sample_buckets)) == 0)
     variants = variants.distinct()
     sizes = variants.groupBy("t_ord", "transform").agg(F.count(F.lit(1)).alias("n_values"))
 
@@ -229,8 +238,6 @@ def value_overlap_from(
         u = unpivot_text(df, label=name)
         target_rows = u if target_rows is None else target_rows.unionByName(u)
     target_rows = target_rows.where(F.col("value").isNotNull() & (F.col("value") != ""))
-    if sample_buckets:
-        target_rows = target_rows.where(F.pmod(F.xxhash64("value"), F.lit(sample_buckets)) == 0)
     target_rows = target_rows.select("table_name", "column_name", "value").distinct()
     hits = target_rows.join(variants, target_rows["value"] == variants["tval"], "inner")
     counts = hits.groupBy("table_name", "column_name", "t_ord", "transform").agg(F.count(F.lit(1)).alias("hits"))
@@ -259,21 +266,38 @@ def value_overlap_links(
     return value_overlap_from(src, targets)
 
 
-SAMPLED_TABLES = ("rcm_waterfall", "gl_posting", "gl_transaction", "gl_txn_line", "ledger_account", "org_location", "ref_site")
+SKETCHED_TABLES = ("rcm_waterfall", "gl_posting", "gl_transaction", "gl_txn_line", "ledger_account", "org_location", "ref_site")
 
 
-def value_overlap_links_sampled(
-    spark: SparkSession,
-    folder: str,
-    source_table: str = "rcm_waterfall",
-    source_column: str = "division",
-    sample_buckets: int = 4,
-) -> DataFrame:
-    """Link discovery on a deterministic hash sample (1 in ``sample_buckets``) of distinct values."""
+def value_overlap_sketched_from(source_values: DataFrame, targets: dict[str, DataFrame], min_rate: float = 0.1, top: int = 20) -> DataFrame:
+    """Estimated containment of the transformed source values in every target column, best transform first.
+
+    Each table is read once and leaves one sketch of fixed size for each
+    column; values are neither shuffled nor joined.
+    """
+    value = F.col("value")
+    variants = column_sketches(source_values, {name: apply_transform(value, name) for name in TRANSFORMS})
+    order = F.array_position(F.array(*map(F.lit, TRANSFORMS)), F.col("transform"))
+    variants = variants.select(F.col("column_name").alias("transform"), F.col("sketch").alias("wanted"), F.theta_sketch_estimate("sketch").alias("n")).where("n > 0")
+    sketches = reduce(DataFrame.unionByName, (
+        column_sketches(df, {c: F.col(f"`{c}`") for c in df.columns}).select(F.lit(name).alias("table_name"), "column_name", "sketch") for name, df in targets.items()
+    ))
+    # One row a column, with the few transforms as a list in it.
+    asked = variants.agg(F.collect_list(F.struct(order.alias("t_ord"), "transform", "wanted", "n")).alias("asked"))
+    rated = sketches.withColumn("one", F.lit(1)).join(asked.withColumn("one", F.lit(1)), "one").select("table_name", "column_name", "sketch", F.inline("asked"))
+    rated = rated.withColumn("rate", F.least(F.lit(1.0), shared("sketch", "wanted") / F.col("n")))
+    best = rated.groupBy("table_name", "column_name").agg(F.max(F.struct("rate", -F.col("t_ord"), "transform")).alias("best"))
+    ranked = best.where(F.col("best.rate") >= min_rate).orderBy(F.desc("best.rate"), "table_name", "column_name").limit(top)
+    return ranked.select(
+        F.col("table_name").alias("target_table"), F.col("column_name").alias("target_column"), "best.transform", F.round(F.col("best.rate") * 100, 1).alias("match_rate")
+    )
+
+
+def value_overlap_links_sampled(spark: SparkSession, folder: str, source_table: str = "rcm_waterfall", source_column: str = "division") -> DataFrame:
+    """Link discovery on very large columns, from sketches of their values."""
     t = Tables(spark, folder)
     src = t.get(source_table).select(F.col(source_column).cast("string").alias("value"))
-    targets = {n: t.get(n) for n in SAMPLED_TABLES if n != source_table}
-    return value_overlap_from(src, targets, sample_buckets=sample_buckets)
+    return value_overlap_sketched_from(src, {n: t.get(n) for n in SKETCHED_TABLES if n != source_table})
 
 
 def _name_frame(spark: SparkSession, columns: Sequence[str], alias: str) -> DataFrame:

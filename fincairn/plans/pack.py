@@ -64,7 +64,7 @@ def prepared_star(spark: SparkSession, folder: str, refresh: bool = True) -> Dat
         cur["gl_posting"], cur["gl_transaction"], cur["gl_txn_line"], Tables(spark, folder).ledger_account, current=True
     )
     store = ManagedTable.named(spark, f"packs/{_tag(folder)}/gl_star")
-    store.publish(star, note="report pack star", count_rows=False)
+    store.publish(star, note="report pack star")
     return store.read()
 
 

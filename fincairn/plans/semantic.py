@@ -11,9 +11,11 @@ already joined, then one ``groupBy().agg()``.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fincairn.functions import TOTAL_TYPE, money
 from fincairn.operators.current import current_rows
+from fincairn.sources.shared_files import SharedFiles
 from fincairn.sources.tables import Tables
 
 
@@ -30,6 +33,7 @@ class Entity:
     load: Callable[[], DataFrame]
     measures: Mapping[str, str] = field(default_factory=dict)
     calculated: Mapping[str, str] = field(default_factory=dict)
+    table: str | None = None  # where ``load`` finds its rows; needed to save a model
 
 
 @dataclass(frozen=True)
@@ -91,6 +95,39 @@ class SemanticModel:
         return steps
 
 
+def save_model(spark: SparkSession, model: SemanticModel, path: str) -> None:
+    """Write a model to a new JSON file in a shared folder; a file that exists is left alone."""
+    if unnamed := [x.name for x in model.entities.values() if not x.table]:
+        raise ValueError(f"entities without a table name: {unnamed}")
+    entities = [{"name": x.name, "table": x.table, "measures": dict(x.measures), "calculated": dict(x.calculated)} for x in model.entities.values()]
+    relationships = [
+        {"from": x.from_entity, "to": x.to_entity, "columns": [*map(list, zip(x.from_columns, x.to_columns))], "join": x.join_type} for x in model.relationships
+    ]
+    if not SharedFiles(spark, path).create(path, json.dumps({"entities": entities, "relationships": relationships}, indent=2, ensure_ascii=False)):
+        raise FileExistsError(path)
+
+
+def load_model(spark: SparkSession, path: str, table: Callable[[str], DataFrame]) -> SemanticModel:
+    """The model in a JSON file; ``table`` gives the rows of a table by its name.
+
+    Entities have a ``name``, a ``table`` and, if any, ``measures`` and
+    ``calculated`` fields as SQL expressions.  Relationships have ``from`` and
+    ``to`` entities and pairs of ``columns``; without ``join`` they keep every
+    row of the ``from`` side.
+    """
+    content = json.loads(SharedFiles(spark, path).read(path))
+    entities = {
+        x["name"]: Entity(x["name"], partial(table, x["table"]), x.get("measures", {}), x.get("calculated", {}), x["table"]) for x in content["entities"]
+    }
+    relationships = []
+    for x in content.get("relationships", []):
+        if unknown := {x["from"], x["to"]} - entities.keys():
+            raise ValueError(f"relationship with unknown entities {sorted(unknown)}")
+        left, right = zip(*x["columns"])
+        relationships.append(Relationship(x["from"], x["to"], left, right, x.get("join") or "left"))
+    return SemanticModel(entities, relationships)
+
+
 def _qualified(entity: str, column: str) -> str:
     return f"{entity}__{column}"
 

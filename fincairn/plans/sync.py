@@ -14,13 +14,13 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fincairn.functions import iso_date, money, text_date, ts_literal
 from fincairn.functions.names import unprefixed_name
-from fincairn.operators.current import NATURAL_KEYS, latest_by_key
+from fincairn.operators.current import MODIFIED_COLUMN, NATURAL_KEYS, latest_by_key
 from fincairn.session import storage_root
 from fincairn.sources.managed import ManagedTable, append_log
 from fincairn.sources.tables import LEDGER_TABLES, Tables
@@ -218,6 +218,12 @@ def _current_table(spark: SparkSession, folder: str, table: str) -> ManagedTable
     return ManagedTable.named(spark, f"{state_area(spark, folder, 'sync')}/{table}")
 
 
+def measured(rows: DataFrame, modified: str = MODIFIED_COLUMN) -> tuple[DataFrame, Observation]:
+    """The rows, and their number and newest modification time, which the job that reads them fills in."""
+    stats = Observation()
+    return rows.observe(stats, F.max(modified).alias("newest"), F.count(F.lit(1)).alias("n")), stats
+
+
 def sync_incremental(
     spark: SparkSession,
     folder: str,
@@ -233,8 +239,7 @@ def sync_incremental(
     natural key among them, append them as a delta of the current-state table
     (a cost proportional to the change, not the table), then append the
     watermark row.  The state reads as the newest row per key over base and
-    deltas; after ``compact_after`` deltas they are folded into a new base
-    that holds the same rows.  A failing table is reported and the others still run.
+    deltas; after ``compact_after`` deltas the newest ones are folded together.  A failing table is reported and the others still run.
     """
     log = WatermarkLog(spark, folder)
     src = Tables(spark, folder)
@@ -245,15 +250,15 @@ def sync_incremental(
         keys = NATURAL_KEYS[table]
         try:
             w = watermarks[table] if watermarks is not None and table in watermarks else log.latest(table)
-            incoming = incremental_rows(src.get(table), w)
-            stats = incoming.agg(F.max("lastmodifieddate").alias("w"), F.count(F.lit(1)).alias("n")).collect()[0]
+            incoming, stats = measured(incremental_rows(src.get(table), w))
             store = _current_table(spark, folder, table)
             version = store.append(latest_by_key(incoming, keys), note=f"incremental from {w}")
+            newest, n = stats.get.get("newest"), stats.get.get("n", 0)
             if store.delta_count() >= compact_after:
                 version = store.compact()
             secs = (dt.datetime.now() - start).total_seconds()
-            marks.append(log.row(table, stats["w"] or w, int(stats["n"]), "incremental", True, None, secs, run_time))
-            out.append(TableStatus(table, "incremental", int(stats["n"]), True, None, secs, version))
+            marks.append(log.row(table, newest or w, n, "incremental", True, None, secs, run_time))
+            out.append(TableStatus(table, "incremental", n, True, None, secs, version))
         except Exception as exc:  # a failed table must not stop the others
             secs = (dt.datetime.now() - start).total_seconds()
             error = f"{type(exc).__name__}: {exc}"
@@ -305,13 +310,13 @@ def sync_full(spark: SparkSession, folder: str, tables: Sequence[str] = LEDGER_T
     for table in tables:
         start = dt.datetime.now()
         try:
-            rows = src.get(table)
-            stats = rows.agg(F.max("lastmodifieddate").alias("w"), F.count(F.lit(1)).alias("n")).collect()[0]
+            rows, stats = measured(src.get(table))
             store = _current_table(spark, folder, table)
-            version = store.publish(rows, note="full", rows=int(stats["n"]))
+            version = store.publish(rows, note="full")
             secs = (dt.datetime.now() - start).total_seconds()
-            marks.append(log.row(table, stats["w"], int(stats["n"]), "full", True, None, secs))
-            out.append(TableStatus(table, "full", int(stats["n"]), True, None, secs, version))
+            newest, n = stats.get.get("newest"), stats.get.get("n", 0)
+            marks.append(log.row(table, newest, n, "full", True, None, secs))
+            out.append(TableStatus(table, "full", n, True, None, secs, version))
         except Exception as exc:  # a failed table keeps its old version
             secs = (dt.datetime.now() - start).total_seconds()
             error = f"{type(exc).__name__}: {exc}"
@@ -445,8 +450,8 @@ def typed_landing(spark: SparkSession, folder: str) -> DataFrame:
     counts, typed, quarantine = typed_landing_from({n: src.get(n) for n in names})
     area = state_area(spark, folder, "typed")
     for name, df in typed.items():
-        ManagedTable.named(spark, f"{area}/{name}").publish(df, note="typed landing", count_rows=False)
-    ManagedTable.named(spark, f"{area}/_quarantine").publish(quarantine, note="rejected values", count_rows=False)
+        ManagedTable.named(spark, f"{area}/{name}").publish(df, note="typed landing")
+    ManagedTable.named(spark, f"{area}/_quarantine").publish(quarantine, note="rejected values")
     return counts
 
 

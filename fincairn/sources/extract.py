@@ -3,14 +3,15 @@
 A scope names columns, equality and list filters, a modified-since bound and
 a row limit; it becomes ``select``/``where``/``limit`` calls that Catalyst
 pushes into the Parquet or JDBC scan.  An extract plan splits a large table
-into date slices (years, heavy years into quarters, plus the undated rows);
-each slice is a predicate, usable as its own parallel read or as one JDBC
-partition predicate.
+into date slices (years, heavy years into quarters, plus the undated rows).
+One pass stores the rows by slice, so that each slice is read alone; for a
+database each slice is one partition predicate.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fincairn.functions import text_date, ts_literal
+from fincairn.session import storage_root
 from fincairn.sources.tables import Tables
 
 
@@ -75,9 +77,12 @@ def slice_plan_from(df: DataFrame, date_col: Column, cap: int = 100_000) -> Data
     that small frame.  Undated rows get their own 'null' slice, so the slices
     always cover the whole table.
     """
-    counts = df.select(F.year(date_col).alias("year"), F.quarter(date_col).alias("quarter")).groupBy(
-        "year", "quarter"
-    ).agg(F.count(F.lit(1)).alias("n"))
+    quarters = df.select(F.year(date_col).alias("year"), F.quarter(date_col).alias("quarter")).groupBy("year", "quarter")
+    return slice_plan_of(quarters.agg(F.count(F.lit(1)).alias("n")), cap)
+
+
+def slice_plan_of(counts: DataFrame, cap: int) -> DataFrame:
+    """The plan from row counts ``n`` per year and quarter."""
     everything = Window.partitionBy()
     by_year = Window.partitionBy("year")
     c = counts.withColumn("total", F.sum("n").over(everything)).withColumn("year_rows", F.sum("n").over(by_year))
@@ -101,30 +106,50 @@ def slice_plan_from(df: DataFrame, date_col: Column, cap: int = 100_000) -> Data
     return whole.where(F.col("row_count").isNotNull()).unionByName(years).unionByName(quarters).unionByName(undated)
 
 
-def slice_predicate(date_col: Column, slice_name: str) -> Column:
-    """Predicate selecting the rows of one planned slice."""
-    if slice_name == "all":
-        return F.lit(True)
-    if slice_name == "null":
-        return date_col.isNull()
-    if "-Q" in slice_name:
-        year, quarter = slice_name.split("-Q")
-        return (F.year(date_col) == int(year)) & (F.quarter(date_col) == int(quarter))
-    return F.year(date_col) == int(slice_name)
-
-
-def read_slices(df: DataFrame, date_col: Column, slice_names: Sequence[str]) -> DataFrame:
-    """Union of the slices, each its own filtered read (one parallel extract per slice)."""
-    parts = [df.where(slice_predicate(date_col, s)) for s in slice_names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+class SlicedExtract:
+    """An extract stored in one pass, with its rows in folders by year and quarter.
+
+    Each slice of the plan is then read alone: only its own folders are opened.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    @classmethod
+    def write(cls, df: DataFrame, date_col: Column, path: str) -> "SlicedExtract":
+        """Store the rows of ``df`` under a new ``path``.
+
+        Rows of one quarter are dealt to tasks by size, so a heavy quarter gets
+        several and no task writes many small files.
+        """
+        placed = df.select("*", F.year(date_col).alias("_year"), F.quarter(date_col).alias("_quarter"))
+        placed.hint("rebalance", "_year", "_quarter").write.partitionBy("_year", "_quarter").parquet(path)
+        return cls(df.sparkSession, path)
+
+    def _rows(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def plan(self, cap: int = 100_000) -> DataFrame:
+        """The slices with their row counts, as ``slice_plan_from`` states them."""
+        return slice_plan_of(self._rows().groupBy(F.col("_year").alias("year"), F.col("_quarter").alias("quarter")).agg(F.count(F.lit(1)).alias("n")), cap)
+
+    def read(self, slice_name: str = "all") -> DataFrame:
+        """The rows of one slice."""
+        year, _, quarter = slice_name.partition("-Q")
+        if slice_name == "all":
+            chosen = F.lit(True)
+        elif slice_name == "null":
+            chosen = F.col("_year").isNull()
+        else:
+            chosen = (F.col("_year") == int(year)) & (F.col("_quarter") == int(quarter) if quarter else F.lit(True))
+        return self._rows().where(chosen).drop("_year", "_quarter")
 
 
 def extract_slices(spark: SparkSession, folder: str, cap: int = 100_000) -> DataFrame:
-    """Slice plan of the transaction headers by transaction date."""
-    return slice_plan_from(Tables(spark, folder).gl_transaction, text_date("trandate"), cap)
+    """Store the transaction headers in slices by transaction date and return the slice plan."""
+    path = f"{storage_root(spark)}/extracts/gl_transaction-{uuid.uuid4().hex}"
+    return SlicedExtract.write(Tables(spark, folder).gl_transaction, text_date("trandate"), path).plan(cap)
 
 
 def jdbc_slice_predicates(date_sql: str, slices: Sequence[str]) -> list[str]:

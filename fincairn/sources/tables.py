@@ -10,6 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from fincairn.sources.shared_files import SharedFiles
 
 # Tables of one installation, by role.
 LEDGER_TABLES = ("gl_posting", "gl_transaction", "gl_txn_line")
@@ -43,12 +46,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Merged schemas of tables read before, with the stamp of the files they were found in.
+_SCHEMAS: dict[str, tuple[tuple, StructType]] = {}
+
+
+def table_schema(spark: SparkSession, path: str) -> StructType:
+    """Every column that any part file of a Parquet table has.
+
+    Finding them opens the footers of all files, so the answer is kept until
+    files are added or replaced.
+    """
+    stamp = SharedFiles(spark, path).stamp(path)
+    known = _SCHEMAS.get(path)
+    if known is None or known[0] != stamp:
+        known = _SCHEMAS[path] = (stamp, spark.read.option("mergeSchema", "true").parquet(path).schema)
+    return known[1]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazy DataFrame over one landed table, with every column that any of its part files has.
 
     A column that a source has added is null in the rows of older files.
     """
-    return spark.read.option("mergeSchema", "true").parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    return spark.read.schema(table_schema(spark, path)).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -78,7 +78,7 @@ def run_posting_upsert(spark: SparkSession, source_folder: str, pattern: str = "
 
     Read it with ``read_current`` (newest row per key over base and deltas).
     """
-    schema = spark.read.parquet(f"{source_folder.rstrip('/')}/{pattern}").schema
+    schema = spark.read.option("mergeSchema", "true").parquet(f"{source_folder.rstrip('/')}/{pattern}").schema
     paths = StreamPaths.under(spark, "posting_upsert", tag)
     store = ManagedTable.named(spark, paths.state_name, area="state")
     keys = NATURAL_KEYS["gl_posting"]
@@ -160,7 +160,7 @@ def apply_totals_batch(state: ManagedTable, totals: ManagedTable, batch: DataFra
             F.coalesce(F.sum("amount"), F.lit(0)).cast(TOTAL_TYPE).alias("posted_amount"),
             F.sum("lines").cast("bigint").alias("posted_lines"),
         ).where(F.col("posted_lines") > 0)
-        totals.publish(new_totals, note=f"batch={batch_id}", count_rows=False)
+        totals.publish(new_totals, note=f"batch={batch_id}")
     append_batch(state, batch, KEYS, batch_id)
 
 
@@ -175,7 +175,7 @@ def run_posted_totals(spark: SparkSession, source_folder: str, pattern: str = "g
     the batch id on each table and skipped, so a crash between the two writes
     neither loses nor doubles a batch.
     """
-    schema = spark.read.parquet(f"{source_folder.rstrip('/')}/{pattern}").schema
+    schema = spark.read.option("mergeSchema", "true").parquet(f"{source_folder.rstrip('/')}/{pattern}").schema
     paths = StreamPaths.under(spark, "posted_totals", tag)
     state = ManagedTable.named(spark, paths.state_name, area="state")
     totals = ManagedTable.named(spark, paths.state_name + "_totals", area="state")

@@ -33,13 +33,13 @@ def monthly_stream(rows: DataFrame, since: str = "2024-01-01") -> DataFrame:
 
 def run_monthly(spark: SparkSession, source_folder: str, pattern: str = "rcm_waterfall*.parquet",
                 tag: str = "default", max_files: int = 100) -> ManagedTable:
-    schema = spark.read.parquet(f"{source_folder.rstrip('/')}/{pattern}").schema
+    schema = spark.read.option("mergeSchema", "true").parquet(f"{source_folder.rstrip('/')}/{pattern}").schema
     root = storage_root(spark)
     checkpoint = f"{root}/streams/rcm_monthly/{tag}/_checkpoint"
     store = ManagedTable.named(spark, f"streams/rcm_monthly/{tag}/monthly", area="state")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.publish(batch, note=f"batch={batch_id}", count_rows=False)
+        store.publish(batch, note=f"batch={batch_id}")
 
     query = (
         monthly_stream(file_stream(spark, source_folder, pattern, schema, max_files))

@@ -8,12 +8,13 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from fincairn.functions import text_date
-from fincairn.sources.extract import Scope, jdbc_slice_predicates, read_slices, scan, slice_plan_from
+from fincairn.sources.extract import Scope, SlicedExtract, jdbc_slice_predicates, scan, slice_plan_from
 
 
-def test_slices_cover_the_table(spark, sf_small):
+def test_slices_cover_the_table(spark, sf_small, tmp_path):
     rows = spark.read.parquet(f"{sf_small}/gl_transaction.parquet")
     date = text_date("trandate")
+    stored = SlicedExtract.write(rows, date, f"{tmp_path}/slices")
     for cap in (100_000, 1000, 300):
         plan = slice_plan_from(rows, date, cap).collect()
         assert sum(r.row_count for r in plan) == rows.count()
@@ -22,8 +23,17 @@ def test_slices_cover_the_table(spark, sf_small):
             assert slices == ["all"]
         else:
             assert "null" in slices or rows.where(date.isNull()).count() == 0
-        back = read_slices(rows, date, slices)
-        assert Counter(map(tuple, back.collect())) == Counter(map(tuple, rows.collect()))
+        assert Counter(map(tuple, stored.plan(cap).collect())) == Counter(map(tuple, plan))
+        parts = {r.slice: stored.read(r.slice).collect() for r in plan}
+        assert {k: len(x) for k, x in parts.items()} == {r.slice: r.row_count for r in plan}
+        assert Counter(tuple(x) for part in parts.values() for x in part) == Counter(map(tuple, rows.collect()))
+
+
+def test_a_slice_opens_only_its_own_files(spark, tmp_path):
+    rows = spark.sql("SELECT id, make_date(2020 + id % 4, 1 + id % 12, 1) AS day FROM range(200)")
+    stored = SlicedExtract.write(rows, F.col("day"), f"{tmp_path}/slices")
+    assert "PartitionFilters: [isnotnull(_year" in stored.read("2021")._jdf.queryExecution().executedPlan().toString()
+    assert {x.day.year for x in stored.read("2021").collect()} == {2021}
 
 
 def test_heavy_years_split_into_quarters(spark):

@@ -132,17 +132,22 @@ def test_column_profile_against_python(spark):
     assert got["n"].data_type == "bigint" and got["x"].data_type == "double"
 
 
-def test_sampled_overlap_with_one_bucket_is_exact(spark, sf_small):
-    from fincairn.plans.discovery import SAMPLED_TABLES
+def test_sketched_overlap_of_small_columns_is_exact(spark, sf_small):
+    from fincairn.plans.discovery import SKETCHED_TABLES, value_overlap_sketched_from
     from fincairn.sources.tables import Tables
 
     t = Tables(spark, sf_small)
-    rcm = t.rcm_waterfall
-    src = rcm.select(rcm["division"].cast("string").alias("value"))
-    targets = {n: t.get(n) for n in SAMPLED_TABLES if n != "rcm_waterfall"}
-    exact = value_overlap_from(src, targets).collect()
-    one = value_overlap_from(src, targets, sample_buckets=1).collect()
-    assert Counter(map(tuple, exact)) == Counter(map(tuple, one))
+    src = t.rcm_waterfall.selectExpr("CAST(division AS STRING) AS value")
+    targets = {n: t.get(n) for n in SKETCHED_TABLES if n != "rcm_waterfall"}
+    assert Counter(map(tuple, value_overlap_from(src, targets).collect())) == Counter(map(tuple, value_overlap_sketched_from(src, targets).collect()))
+
+
+def test_sketched_overlap_of_large_columns_is_close(spark):
+    from fincairn.plans.discovery import value_overlap_sketched_from
+
+    src = spark.range(0, 300_000).selectExpr("CAST(id AS STRING) AS value")
+    found = value_overlap_sketched_from(src, {"t": spark.range(200_000, 900_000)}).collect()
+    assert [(x.target_column, x.transform) for x in found] == [("id", "raw")] and abs(found[0].match_rate - 33.3) < 1
 
 
 def test_hub_setup_proposes_the_location_link(spark, sf_small):
