@@ -149,15 +149,20 @@ def pairs_between_parts(open_docs: DataFrame, docs: DataFrame, like: Similarity)
         "at", F.row_number().over(Window.partitionBy("doc_id", "n").orderBy(F.coalesce("common", F.lit(1)), "shingle")) - 1
     )
     front = stored(ordered.where(f"common > 1 and 100 * at <= {100 - like.percent} * n"))
-    # Every pair between parts has a side outside the shingle's main part.
-    left = front.where("part <> main_part").select("shingle", *(F.col(x).alias(f"{x}_a") for x in ("doc_id", "part", "n", "at")))
-    right = front.select("shingle", "main_part", *(F.col(x).alias(f"{x}_b") for x in ("doc_id", "part", "n", "at")))
+    # Similar sets have so few shingles apart that one of them has at most half: its first
+    # shared shingle stands among the nearest ones.  Texts that merely follow one template
+    # have more of their own in front of what they share, so they never meet.
+    near = f"{2 * like.percent} * at <= {100 - like.percent} * n"
+    columns = "doc_id", "part", "n", "at"
+    left = front.select("shingle", "main_part", *(F.col(x).alias(f"{x}_a") for x in columns)).where("part_a <> main_part")
+    right = front.select("shingle", *(F.col(x).alias(f"{x}_b") for x in columns))
     shared = "least(n_a - at_a, n_b - at_b)"
-    return (
-        left.join(right, "shingle")
-        .where(f"part_a <> part_b and (part_b = main_part or doc_id_a < doc_id_b) and 100 * {shared} >= {like.percent} * (n_a + n_b - {shared})")
-        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
-    )
+    able = f"part_a <> part_b AND 100 * {shared} >= {like.percent} * (n_a + n_b - {shared})"
+    # Every pair between parts has a side outside the shingle's main part, and one with the shingle near its front.
+    near_a, near_b = (near.replace("at", f"at_{x}").replace("* n", f"* n_{x}") for x in "ab")
+    met = [left.where(near_a).join(right, "shingle"), left.where(f"NOT ({near_a})").join(right.where(near_b), "shingle")]
+    pairs = [x.where(able).select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")) for x in met]
+    return pairs[0].union(pairs[1]).distinct()
 
 
 def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
