@@ -18,6 +18,7 @@ from fincairn.llm.tables import stored
 
 PARTS = 32  # of a fingerprint; a power of two
 SLOTS = 2 * PARTS
+LONGEST_WORD = 64  # characters
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -31,6 +32,11 @@ def order_minhash(text: Column) -> Column:
     A text with few words has fewer parts, one without words has none.
     """
     words = F.filter(F.split(text, r"[ \t-\r]+"), lambda x: x != "")
+    # Text without spaces, as in Chinese or packed code, counts by characters.
+    long = F.length(text) > LONGEST_WORD
+    words = F.when(long & F.exists(words, lambda x: F.length(x) > LONGEST_WORD), F.flatten(
+        F.transform(words, lambda x: F.when(F.length(x) > LONGEST_WORD, F.split(x, "")).otherwise(F.array(x)))
+    )).otherwise(words)
     kmers = let(words, lambda w: F.sort_array(F.transform(w, lambda x, i: F.struct(F.xxhash64(x, F.get(w, i + 1)).alias("h"), i.alias("at")))))
 
     def numbered(s: Column) -> Column:
@@ -85,7 +91,7 @@ def followers(docs: DataFrame) -> DataFrame:
     heads = placed.where("place = 1").select("range", F.col("row_key").alias("head"))
     every = Window.partitionBy(F.lit(0)).orderBy("range")
     after = F.coalesce(F.lead("head").over(every), F.first("head").over(every))
-    return placed.join(heads.select("range", after.alias("next_head")), "range").select("row_key", F.coalesce("next_key", "next_head").alias("next_key"), F.expr("n_chars div 2").alias("half"))
+    return placed.join(heads.select("range", after.alias("next_head")), "range").select("row_key", "doc_id", "n_chars", F.coalesce("next_key", "next_head").alias("next_key"), F.expr("n_chars div 2").alias("half"))
 
 
 def edit_fingerprints(docs: DataFrame) -> DataFrame:
@@ -99,11 +105,13 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
     order = stored(followers(texts.select("doc_id", "row_key", F.length("text").cast("long").alias("n_chars"))))
-    tails = order.join(texts.select(F.col("row_key").alias("next_key"), F.col("text").alias("next_text")), "next_key")
-    tails = tails.select("row_key", "next_key", "half", F.expr("substring(next_text, 1, int(half))").alias("tail"))
-    edited = texts.join(tails, "row_key").withColumn("edited", F.expr("concat(substring(text, 1, int(length(text) - half)), tail)"))
+    # Both joins read the same two columns by the same key, so whole texts are shuffled once.
+    texts = texts.select("row_key", "text")
+    tails = order.select("row_key", "next_key", "half").join(texts.toDF("next_key", "next_text"), "next_key")
+    tails = tails.select("row_key", F.expr("substring(next_text, 1, int(half))").alias("tail"))
+    edited = texts.join(order, "row_key").join(tails, "row_key").withColumn("edited", F.expr("concat(substring(text, 1, int(n_chars - half)), tail)"))
     prints = stored(edited.select(
-        "row_key", "next_key", "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        "row_key", "next_key", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         order_minhash(F.col("text")).alias("parts"), order_minhash(F.col("edited")).alias("edited_parts"),
     ).distinct())
     following = prints.select(F.col("row_key").alias("next_key"), F.col("parts").alias("next_parts"))

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from fincairn.llm.words import joined_bytes, row_slices
 
 CHUNK, STEP = 256, 224
-FILTERS, WIDTH, STRIDE = 16, 8, 4
-# The network learns from at most this many labelled texts and chunks of each.
-SAMPLE_TEXTS, SAMPLE_CHUNKS = 4096, 6
-PASSES, BATCH, RATE = 14, 128, 0.01
+FILTERS, WIDTH = 16, 8
+PLACES = CHUNK - WIDTH + 1
+SAMPLE_TEXTS = 2048  # the network learns from every chunk of at most this many labelled texts
+PASSES, BATCH, RATE = 8, 128, 0.01
 
 
 def chunk_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,21 +47,18 @@ class ByteFilters:
         self.weights = np.zeros(FILTERS, np.float32)
         self.bias = np.zeros(1, np.float32)
 
-    def responses(self, chunks: np.ndarray) -> np.ndarray:
-        """Every filter at every fourth byte of each chunk."""
-        places = (CHUNK - WIDTH) // STRIDE + 1
-        total = np.zeros((len(chunks), places, FILTERS), np.float32)
-        # Two neighbouring bytes are looked up at once.
-        pairs = chunks.view("<u2")
-        for j in range(0, WIDTH, 2):
-            table = (self.filters[j][None, :, :] + self.filters[j + 1][:, None, :]).reshape(65536, FILTERS)
-            total += table[pairs[:, j // 2 :: STRIDE // 2][:, :places]]
-        return total
-
     def log_odds(self, chunks: np.ndarray) -> np.ndarray:
+        """The log-odds of each chunk, from every filter's largest response at any byte."""
+        # Two neighbouring bytes are looked up at once.
+        tables = [(self.filters[j][None, :, :] + self.filters[j + 1][:, None, :]).reshape(65536, FILTERS) for j in range(0, WIDTH, 2)]
         out = np.empty(len(chunks), np.float32)
-        for i in range(0, len(chunks), 512):
-            out[i : i + 512] = np.maximum(self.responses(chunks[i : i + 512]).max(axis=1), 0) @ self.weights
+        for i in range(0, len(chunks), 128):
+            some = chunks[i : i + 128]
+            pairs = some[:, :-1] | some[:, 1:].astype(np.uint16) << 8
+            total = tables[0][pairs[:, :PLACES]]
+            for j, table in enumerate(tables[1:], 1):
+                total += table[pairs[:, 2 * j : 2 * j + PLACES]]
+            out[i : i + 128] = np.maximum(total.max(axis=1), 0) @ self.weights
         return out + self.bias
 
     def fit(self, chunks: np.ndarray, labels: np.ndarray) -> None:
@@ -81,7 +78,7 @@ class ByteFilters:
                 back = error[:, None] * self.weights * (pooled > 0)
                 slopes = np.zeros_like(self.filters)
                 for j in range(WIDTH):
-                    values = np.take_along_axis(some, best * STRIDE + j, 1)
+                    values = np.take_along_axis(some, best + j, 1)
                     np.add.at(slopes[j], (values, np.arange(FILTERS)), back)
                 step += 1
                 for (value, mean, square), slope in zip(state, (slopes, error @ pooled, error.sum(keepdims=True))):
@@ -90,23 +87,21 @@ class ByteFilters:
                     value -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
 
     def train_responses(self, chunks: np.ndarray) -> np.ndarray:
-        """As ``responses``, by single bytes, for filters that change with every batch."""
-        places = (CHUNK - WIDTH) // STRIDE + 1
-        return sum(self.filters[j][chunks[:, j::STRIDE][:, :places]] for j in range(WIDTH))
+        """Every filter at every byte, by single bytes, for filters that change with every batch."""
+        total = self.filters[0][chunks[:, :PLACES]]
+        for j in range(1, WIDTH):
+            total += self.filters[j][chunks[:, j : j + PLACES]]
+        return total
 
 
 def sampled_chunks(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
-    """Chunks of a bounded sample of the texts whose doc_id has a quality label, with that label."""
+    """All chunks of a bounded number of the texts whose doc_id has a quality label, with that label."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in row_slices(batch["text"]):
+            for first, texts in row_slices(batch["text"], 1 << 18):
                 chunks, text = chunk_bytes(texts)
-                rank = np.arange(len(text)) - np.searchsorted(text, text)
-                counts = np.bincount(text, minlength=len(texts))[text]
-                # The chosen ones are spread evenly over the text.
-                chosen = (rank * SAMPLE_CHUNKS // counts != (rank - 1) * SAMPLE_CHUNKS // counts) | (counts <= SAMPLE_CHUNKS)
-                yield pa.record_batch([pa.array([x.tobytes() for x in chunks[chosen]], pa.binary()), batch["quality"].slice(first, len(texts)).take(pa.array(text[chosen]))], ["chunk", "quality"])
+                yield pa.record_batch([pa.array([x.tobytes() for x in chunks], pa.binary()), batch["quality"].slice(first, len(texts)).take(pa.array(text))], ["chunk", "quality"])
 
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS)
@@ -138,7 +133,7 @@ def quality_score(spark: SparkSession, text: Column, model: ByteFilters) -> Colu
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         scores = [np.zeros(0)]
-        for _, some in row_slices(texts, 1 << 20):
+        for _, some in row_slices(texts, 1 << 18):
             chunks, text = chunk_bytes(some)
             scores.append(1 / (1 + np.exp(-np.bincount(text, network.value.log_odds(chunks)) / np.bincount(text))))
         return pa.array(np.concatenate(scores), pa.float64())

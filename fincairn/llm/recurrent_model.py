@@ -15,18 +15,34 @@ CLASSES = CLASS_WORDS = 64
 HEAD = CLASSES * CLASS_WORDS
 TAIL = HEAD  # the id of all words that are not among the most frequent ones
 STATES = 16
-STEPS = 24  # backpropagation reaches this far; the state is carried on
+STEPS = 24  # backpropagation reaches at least this far; the state is carried on
+LONGEST_WINDOW = 512
+PIECE = 1024  # words of a long text that are learned from one after another; its pieces are learned from side by side
 TEXTS = 512  # scored or learned from at once
 RATE = 0.05
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    x = np.tanh(x * np.float32(0.5))
+    x += 1
+    x *= np.float32(0.5)
+    return x
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log probability of one entry in each row; all entries' exponentials and their sums."""
+    x -= x.max()
+    logs = x[np.arange(len(x)), chosen]
+    powers = np.exp(x, out=x)
+    sums = powers @ np.ones(x.shape[1], np.float32) + np.float32(1e-37)
+    return logs - np.log(sums), powers, sums
+
+
+def softmax_error(powers: np.ndarray, sums: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Slopes of the negative log probabilities."""
+    powers /= sums[:, None]
+    powers[np.arange(len(powers)), chosen] -= 1
+    return powers
 
 
 class RecurrentModel:
@@ -63,8 +79,8 @@ class RecurrentModel:
         With ``squares`` (sums of squared slopes) the weights also learn from the window.
         """
         states, gates = [state], []
-        for ids in before:
-            given, own = self.input[ids], states[-1] @ self.state
+        for given in self.input[before]:
+            own = states[-1] @ self.state
             both = sigmoid(given[:, : 2 * STATES] + own[:, : 2 * STATES])
             keep, reset = both[:, :STATES], both[:, STATES:]
             new = np.tanh(given[:, 2 * STATES :] + reset * own[:, 2 * STATES :])
@@ -74,28 +90,24 @@ class RecurrentModel:
         there = words >= 0
         hidden, wanted = np.stack(states[1:])[there], words[there]
         group = np.minimum(wanted // CLASS_WORDS, CLASSES)
-        rows = np.arange(len(wanted))
-        logs = log_softmax(hidden @ self.classes + self.class_bias)
-        found = logs[rows, group]
+        found, *powers = softmax(hidden @ self.classes + self.class_bias, group)
         learning = squares is not None
         if learning:
             slopes = [np.zeros_like(x) for x in self.weights()]
-            error = np.exp(logs)
-            error[rows, group] -= 1
+            error = softmax_error(*powers, group)
             slopes[2], slopes[3] = hidden.T @ error, error.sum(axis=0)
             back = error @ self.classes.T
-        order = np.argsort(group, kind="stable")
+        order = np.argsort(group.astype(np.int16), kind="stable")
         bounds = np.searchsorted(group[order], np.arange(CLASSES + 1))
         for c in range(CLASSES):
             some = order[bounds[c] : bounds[c + 1]]
             if len(some):
-                within = log_softmax(hidden[some] @ self.words[c] + self.word_bias[c])
-                at = np.arange(len(some)), wanted[some] % CLASS_WORDS
-                found[some] += within[at]
+                own, place = hidden[some], wanted[some] % CLASS_WORDS
+                within, *powers = softmax(own @ self.words[c] + self.word_bias[c], place)
+                found[some] += within
                 if learning:
-                    error = np.exp(within)
-                    error[at] -= 1
-                    slopes[4][c], slopes[5][c] = hidden[some].T @ error, error.sum(axis=0)
+                    error = softmax_error(*powers, place)
+                    slopes[4][c], slopes[5][c] = own.T @ error, error.sum(axis=0)
                     back[some] += error @ self.words[c].T
         logs = np.zeros(words.shape, np.float32)
         logs[there] = found
@@ -131,8 +143,12 @@ class RecurrentModel:
     def run(self, texts: list[np.ndarray], squares: list[np.ndarray] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Log probabilities of whole texts (arrays of ids that end with the end mark), as numbers of texts and sums.
 
-        Texts of similar length go together and the state passes from window to window.
+        Texts of similar length go together and the state passes from window to
+        window, through whole texts when they are scored.  With ``squares`` the
+        model learns, and the numbers are those of pieces.
         """
+        if squares is not None:
+            texts = [x[i : i + PIECE] for x in texts for i in range(0, len(x), PIECE)]
         order = np.argsort([-len(x) for x in texts], kind="stable")
         for i in range(0, len(order), TEXTS):
             some = order[i : i + TEXTS]
@@ -140,12 +156,16 @@ class RecurrentModel:
             totals = np.zeros(len(some))
             state = np.zeros((len(some), STATES), np.float32)
             last = np.full(len(some), TAIL)
-            for at in range(0, lengths[0], STEPS):
+            at = 0
+            while at < lengths[0]:
+                # Where few long texts are left, windows are longer instead of wider.
                 live = int((lengths > at).sum())
-                words = np.full((min(STEPS, lengths[0] - at), live), -1)
+                steps = min(max(STEPS, STEPS * TEXTS // live), LONGEST_WINDOW, lengths[0] - at)
+                words = np.full((steps, live), -1)
                 for j in range(live):
-                    part = texts[some[j]][at : at + STEPS]
+                    part = texts[some[j]][at : at + steps]
                     words[: len(part), j] = part
+                at += steps
                 before = np.concatenate((last[None, :live], words[:-1]))
                 before[before < 0] = TAIL
                 new, logs = self.window(state[:live], before, words, squares)

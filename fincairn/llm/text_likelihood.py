@@ -50,17 +50,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
 class KnownWords:
     """The most frequent words: sorted hashes with each one's rank and count."""
 
-    def __init__(self, rows: list):
-        words = np.array([x[0] for x in rows], np.int64).view(np.uint64)
+    def __init__(self, words: np.ndarray, counts: np.ndarray):
+        words = words.view(np.uint64)
         order = np.argsort(words)
         self.words = np.append(words[order], np.uint64(0))
-        self.ranks = np.append(order, len(rows))
-        self.counts = np.append(np.array([x[1] for x in rows], np.int64)[order], 0)
+        self.ranks = np.append(order, TAIL)  # of every word that is not among them
+        self.counts = np.append(counts[order], 0)
 
     def find(self, words: np.ndarray) -> np.ndarray:
         """Where each word stands, or the place after the last one."""
         at = np.searchsorted(self.words[:-1], words)
-        return np.where(self.words[at] == words, at, len(self.words) - 1)
+        return np.where((self.words[at] == words) & (at < len(self.words) - 1), at, len(self.words) - 1)
 
 
 def trained(docs: DataFrame, model: RecurrentModel, known) -> RecurrentModel:
@@ -84,7 +84,8 @@ def trained(docs: DataFrame, model: RecurrentModel, known) -> RecurrentModel:
             yield pa.record_batch([[learned], [mean.tobytes()]], ["learned", "weights"])
 
     copies = docs.select("text").mapInArrow(run, "learned long, weights binary").rdd.map(lambda x: (x[0], np.frombuffer(x[1])))
-    total, weights = copies.treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
+    # So deep that a handful of sums reaches the driver, however many partitions there are.
+    total, weights = copies.treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), depth=4)
     model.unpack(weights / total)
     return model
 
@@ -101,9 +102,9 @@ def text_likelihood(docs: DataFrame) -> DataFrame:
     training = docs.where(~is_held_out())
     counts = stored(word_counts(training))
     total, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("count"), "word").limit(SENT_WORDS).collect()
-    known = context.broadcast(KnownWords(frequent))
-    head = np.array([x[1] for x in frequent[:HEAD]], np.int64)
+    frequent = counts.orderBy(F.desc("count"), "word").limit(SENT_WORDS).toArrow()
+    known = context.broadcast(KnownWords(frequent["word"].to_numpy(), frequent["count"].to_numpy()))
+    head = frequent["count"].to_numpy()[:HEAD]
     tail_total, tail_kinds = total - int(head.sum()), kinds - len(head)
     model = RecurrentModel(head, tail_total)
     for part in range(ROUNDS if total else 0):
@@ -111,12 +112,11 @@ def text_likelihood(docs: DataFrame) -> DataFrame:
         if not some.isEmpty():
             model = trained(some, model, known)
     final = context.broadcast(model)
-    rare = pa.list_(pa.struct([("word", pa.int64()), ("times", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in row_slices(batch["text"], 1 << 23):
-                rows, ids = [], []
+                rows, ids, rare_words, rare_times = [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
                 for words in marked_texts(texts):
                     at = known.value.find(words)
                     found = at < len(known.value.words) - 1
@@ -124,12 +124,16 @@ def text_likelihood(docs: DataFrame) -> DataFrame:
                     ids.append(ranks)
                     logs = np.log10(known.value.counts[at] + 1.0)
                     others, times = np.unique(words[~found], return_counts=True)
-                    rows.append((len(words), int(found.sum()), logs.sum(), logs[ranks == TAIL].sum(), int((ranks == TAIL).sum()), list(zip(others.view(np.int64).tolist(), times.tolist()))))
+                    rare_words.append(others)
+                    rare_times.append(times)
+                    rows.append((len(words), int(found.sum()), logs.sum(), logs[ranks == TAIL].sum(), int((ranks == TAIL).sum())))
                 scores = np.zeros(len(rows))
                 for some, totals in final.value.run(ids):
                     scores[some] = totals / np.log(10)
-                columns = [pa.array(x) for x in list(zip(*rows))[:5]]
-                yield pa.record_batch([*(batch[x].slice(first, len(texts)) for x in ("row", "doc_id")), *columns, pa.array(scores), pa.array([[{"word": w, "times": n} for w, n in x[5]] for x in rows], rare)],
+                columns = [pa.array(x) for x in zip(*rows)]
+                pairs = pa.StructArray.from_arrays([np.concatenate(rare_words).view(np.int64), np.concatenate(rare_times)], ["word", "times"])
+                rare = pa.ListArray.from_arrays(np.cumsum([len(x) for x in rare_words]).astype(np.int32), pairs)
+                yield pa.record_batch([*(batch[x].slice(first, len(texts)) for x in ("row", "doc_id")), *columns, pa.array(scores), rare],
                                       ["row", "doc_id", "n_tokens", "n_sent", "logs", "tail_logs", "n_tail", "model", "rare"])
 
     schema = "row long, doc_id long, n_tokens long, n_sent long, logs double, tail_logs double, n_tail long, model double, rare array<struct<word: long, times: long>>"

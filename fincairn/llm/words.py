@@ -6,6 +6,7 @@ so memory beyond the result does not depend on text lengths.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -51,6 +52,17 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, where the C library can.
+
+    A Python worker serves one task after another and would else keep what the
+    largest batch of each needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def row_slices(texts: pa.Array, size: int = 1 << 22) -> Iterator[tuple[int, pa.Array]]:
     """Runs of rows that hold about ``size`` bytes (one longer text makes a run), with their first row's number."""
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
@@ -58,6 +70,7 @@ def row_slices(texts: pa.Array, size: int = 1 << 22) -> Iterator[tuple[int, pa.A
     starts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(texts)] if len(texts) else []
     for a, b in zip(starts, starts[1:]):
         yield int(a), texts.slice(a, b - a)
+    return_memory()
 
 
 @dataclass

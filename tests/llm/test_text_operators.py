@@ -262,3 +262,37 @@ def test_licences_are_matched_and_inherited(spark):
     result = licenses.licenses(spark.createDataFrame(files, "file long, path string, text string"))
     assert [x[1] for x in collected(result, "file", "license")] == ["MIT", "MIT", "Apache-2.0", None, None, "CC-BY-NC-4.0", "CC-BY-NC-4.0"]
     assert licenses.licenses(spark.createDataFrame([], "file long, path string, text string")).count() == 0
+
+
+def test_unknown_words_count_as_rare_ones(spark):
+    """A word outside the training texts scores near its frequency, also where few words are known."""
+    texts = [(i, "the cat sat on the mat and the dog ran") for i in range(60)]
+    texts.append((next(i for i in range(100, 200) if zlib.crc32(str(i).encode()) % 7 == 2), "unseen words only"))
+    row = text_likelihood.text_likelihood(spark.createDataFrame(texts, "doc_id long, text string")).where("doc_id >= 100").first()
+    assert row.held_out and row.n_known == 1 and row.score > 1.5 * row.base_score
+
+
+def test_scores_are_probabilities_of_whole_texts():
+    """Over all words that can follow, the model's probabilities add up to one; windows don't change a text's score."""
+    from fincairn.llm import recurrent_model
+
+    model = recurrent_model.RecurrentModel(np.arange(recurrent_model.HEAD, 0, -1), 50)
+    start = [5, 9, 4096]
+    texts = [np.array([*start, i]) for i in range(recurrent_model.HEAD + 1)]
+    totals = np.zeros(len(texts))
+    for some, sums in model.run([*texts]):
+        totals[some] = sums
+    (_, before), = model.run([np.array(start)])
+    assert math.isclose(np.exp(totals - before[0]).sum(), 1, rel_tol=1e-3)
+    long = np.random.default_rng(0).integers(0, 4097, 3000)
+    (_, alone), = model.run([long])
+    together = np.zeros(41)
+    for some, sums in model.run([long, *[long[: 50 * i + 1] for i in range(40)]]):
+        together[some] = sums
+    assert math.isclose(alone[0], together[0], rel_tol=1e-4)
+
+
+def test_fingerprint_of_text_without_spaces_changes_little_with_one_character(spark):
+    letters = "".join(chr(0x4E00 + i * 7 % 3000) for i in range(400))
+    docs = spark.createDataFrame([(2, letters), (1, letters[:100] + "x" + letters[100:])], "doc_id long, text string")
+    assert order_fingerprints.edit_fingerprints(docs).where("doc_id = 2").first().near_next > 0.5
