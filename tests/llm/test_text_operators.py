@@ -17,6 +17,7 @@ import pytest
 from fincairn.llm import (
     byte_bpe,
     decontamination,
+    license_texts,
     licenses,
     near_duplicates,
     order_fingerprints,
@@ -255,15 +256,49 @@ def test_fingerprints_and_edited_texts(rows, docs, empty):
 
 
 def test_licences_are_matched_and_inherited(spark):
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n" \
+          "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n"
+    bsd = license_texts.BSD_TWO_CLAUSES + "\n\n" + license_texts.BSD_DISCLAIMER
     files = [
-        (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "x = 1"), (3, "a/b/d.py", "# Licensed under the Apache License, Version 2.0.\nx"),
-        (4, "z/q.py", None), (5, None, ""), (6, "a/b/e/LICENSE.txt", "Licensed under CC BY-NC 4.0."), (7, "a/b/e/f/g", "under the version"),
+        (1, "a/LICENSE", "Copyright 2024 Example Inc. Released under the MIT License."), (2, "a/b/c.py", "x = 1"),
+        (3, "a/b/d.py", "# Licensed under the\n# Apache License, Version 2.0.\nx"), (4, "z/q.py", None), (5, None, ""),
+        (6, "a/b/e/LICENSE.txt", "Licensed under CC BY-NC 4.0."), (7, "a/b/e/f/g", "under the version"), (8, "LICENSE", "Copyright (c) 2020, Someone\n" + bsd),
+        (9, "src/x.py", gpl + "import os\n" * 50), (10, "src/y.py", "licensed under the Foo License, Version 2.0"),
     ]
     result = licenses.licenses(spark.createDataFrame(files, "file long, path string, text string"))
-    assert [x[1] for x in collected(result, "file", "license")] == ["MIT", "MIT", "Apache-2.0", None, None, "CC-BY-NC-4.0", "CC-BY-NC-4.0"]
+    found = {x.file: (x.license, x.inherited_from) for x in result.collect()}
+    assert found == {
+        1: ("MIT", None), 2: ("MIT", "a"), 3: ("Apache-2.0", None), 4: ("BSD-2-Clause", ""), 5: (None, None), 6: ("CC-BY-NC-4.0", None),
+        7: ("CC-BY-NC-4.0", "a/b/e"), 8: ("BSD-2-Clause", None), 9: ("GPL-3.0", None), 10: ("BSD-2-Clause", ""),
+    }
     assert licenses.licenses(spark.createDataFrame([], "file long, path string, text string")).count() == 0
 
 
+def test_licence_similarity_equals_the_cosine_of_all_stretches(spark):
+    """No match is better than the best of all stretches, and whole licence texts are always found (made-up words)."""
+    texts = [("A", "", "one two three four five six"), ("B", "", "six seven eight two nine ten one")]
+    draw = random.Random(3)
+    known = "one two three four five six seven eight nine ten".split()
+    files = [(i, f"f{i}", " ".join(draw.choices([*known, "other", "word"], k=5) + draw.choice(texts)[2].split()[draw.randint(0, 1) :] + draw.choices(known, k=4))) for i in range(60)]
+    holding = Counter(word for _, _, text in files for word in set(text.split()) & set(known))
+    weight = {x: math.log(61 / (holding[x] + 1)) + 1 for x in known}
+
+    def vector(words: list[str]) -> dict[str, float]:
+        return {x: n * weight.get(x, math.log(61) + 1) for x, n in Counter(words).items()}
+
+    def cosine(a: dict, b: dict) -> float:
+        return sum(a[x] * b.get(x, 0) for x in a) / math.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
+
+    result = {x.file: x.similarity for x in licenses.own_licenses(spark.createDataFrame(files, "file long, path string, text string"), texts).collect()}
+    for i, _, text in files:
+        words, best = text.split(), 0.0
+        for _, _, template in texts:
+            size = len(template.split())
+            best = max([best, *(cosine(vector(words[j : j + size]), vector(template.split())) for j in range(len(words) - size + 1))])
+        assert result.get(i, 0) <= best + 1e-6
+        assert result.get(i) == 1 or not any(template in text for _, _, template in texts)
+
+
 def test_unknown_words_count_as_rare_ones(spark):
     """A word outside the training texts scores near its frequency, also where few words are known."""
     texts = [(i, "the cat sat on the mat and the dog ran") for i in range(60)]
