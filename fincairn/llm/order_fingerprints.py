@@ -33,10 +33,9 @@ def order_minhash(text: Column) -> Column:
     """
     words = F.filter(F.split(text, r"[ \t-\r]+"), lambda x: x != "")
     # Text without spaces, as in Chinese or packed code, counts by characters.
-    long = F.length(text) > LONGEST_WORD
-    words = F.when(long & F.exists(words, lambda x: F.length(x) > LONGEST_WORD), F.flatten(
-        F.transform(words, lambda x: F.when(F.length(x) > LONGEST_WORD, F.split(x, "")).otherwise(F.array(x)))
-    )).otherwise(words)
+    words = let(words, lambda w: F.when(F.exists(w, lambda x: F.length(x) > LONGEST_WORD), F.flatten(
+        F.transform(w, lambda x: F.when(F.length(x) > LONGEST_WORD, F.split(x, "")).otherwise(F.array(x)))
+    )).otherwise(w))
     kmers = let(words, lambda w: F.sort_array(F.transform(w, lambda x, i: F.struct(F.xxhash64(x, F.get(w, i + 1)).alias("h"), i.alias("at")))))
 
     def numbered(s: Column) -> Column:
@@ -105,10 +104,10 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
     order = stored(followers(texts.select("doc_id", "row_key", F.length("text").cast("long").alias("n_chars"))))
-    # Both joins read the same two columns by the same key, so whole texts are shuffled once.
+    # Both joins read the same two columns, under the same names, by the same key: whole texts are shuffled once.
     texts = texts.select("row_key", "text")
-    tails = order.select("row_key", "next_key", "half").join(texts.toDF("next_key", "next_text"), "next_key")
-    tails = tails.select("row_key", F.expr("substring(next_text, 1, int(half))").alias("tail"))
+    tails = order.select(F.col("row_key").alias("edited_key"), "next_key", "half").join(texts, F.col("next_key") == F.col("row_key"))
+    tails = tails.select(F.col("edited_key").alias("row_key"), F.expr("substring(text, 1, int(half))").alias("tail"))
     edited = texts.join(order, "row_key").join(tails, "row_key").withColumn("edited", F.expr("concat(substring(text, 1, int(n_chars - half)), tail)"))
     prints = stored(edited.select(
         "row_key", "next_key", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),

@@ -95,7 +95,7 @@ class RecurrentModel:
         if learning:
             slopes = [np.zeros_like(x) for x in self.weights()]
             error = softmax_error(*powers, group)
-            slopes[2], slopes[3] = hidden.T @ error, error.sum(axis=0)
+            slopes[2], slopes[3] = hidden.T @ error, np.ones(len(error), np.float32) @ error
             back = error @ self.classes.T
         order = np.argsort(group.astype(np.int16), kind="stable")
         bounds = np.searchsorted(group[order], np.arange(CLASSES + 1))
@@ -107,7 +107,7 @@ class RecurrentModel:
                 found[some] += within
                 if learning:
                     error = softmax_error(*powers, place)
-                    slopes[4][c], slopes[5][c] = own.T @ error, error.sum(axis=0)
+                    slopes[4][c], slopes[5][c] = own.T @ error, np.ones(len(error), np.float32) @ error
                     back[some] += error @ self.words[c].T
         logs = np.zeros(words.shape, np.float32)
         logs[there] = found

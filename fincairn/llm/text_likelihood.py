@@ -115,7 +115,7 @@ def text_likelihood(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in row_slices(batch["text"], 1 << 23):
+            for first, texts in row_slices(batch["text"], 1 << 24):
                 rows, ids, rare_words, rare_times = [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
                 for words in marked_texts(texts):
                     at = known.value.find(words)

@@ -25,15 +25,13 @@ PIVOTS = 32
 SAMPLE_ROWS = 1024
 # Queries and rows meet in cells of this many of each, whatever the size of the tables.
 CELL_ROWS = 1 << 14
-STEP = 512  # rows compared at once, in the order of their bounds
+STEP = 512  # rows compared at first, in the order of their bounds; twice as many each further time
 
 
-def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact inner products of integer rows: in floating point where every sum stays below 2**53."""
-    largest = [max(1, int(np.abs(x).max(initial=0))) for x in (left, right)]
-    if left.shape[1] * largest[0] * largest[1] < 1 << 53:
-        return (left.astype(float) @ right.astype(float).T).astype(np.int64)
-    return left @ right.T
+def exact(*tables: np.ndarray) -> list[np.ndarray]:
+    """Integer rows as floating-point ones if all sums of their products stay below 2**53, else as they are."""
+    largest = max(1, *(int(np.abs(x).max(initial=0)) for x in tables))
+    return [x.astype(float) if x.shape[1] * largest**2 < 1 << 53 else x for x in tables]
 
 
 def spread(rows: np.ndarray, n: int) -> np.ndarray:
@@ -65,14 +63,16 @@ def best_of(query: np.ndarray, own: int, k: int, least: float, reach: np.ndarray
     able = np.flatnonzero((reach >= least) & (ids != own))
     able = able[np.argsort(-reach[able], kind="stable")]
     found, scores = ids[:0], np.zeros(0, np.int64)
-    for at in range(0, len(able), STEP):
-        part = able[at : at + STEP]
-        if len(found) == k and reach[part[0]] < scores[-1]:
-            break
-        found = np.concatenate((found, ids[part]))
-        scores = np.concatenate((scores, products(query[None], rows[part])[0]))
+    at, step = 0, STEP
+    while at < len(able) and (len(found) < k or reach[able[at]] >= scores[-1]):
+        part = able[at : at + step]
+        new = (rows[part] @ query).astype(np.int64)
+        if len(found) == k:
+            part, new = part[new >= scores[-1]], new[new >= scores[-1]]
+        found, scores = np.concatenate((found, ids[part])), np.concatenate((scores, new))
         order = np.lexsort((found, -scores))[:k]
         found, scores = found[order], scores[order]
+        at, step = at + step, 2 * step
     return found, scores
 
 
@@ -114,7 +114,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
             wanted = matrix(asked["vector"])
             squares = (wanted.astype(float) ** 2).sum(1)
             from_query = distances(np.column_stack((wanted.astype(float), np.zeros(len(wanted)))), pivots)
-            known = products(wanted, sample).astype(float)
+            wanted, found, chosen = exact(wanted, found, sample)
+            known = (wanted @ chosen.T).astype(float)
             for i, own in enumerate(asked["vec_id"].to_numpy()):
                 others = known[i][sample_ids != own]
                 least = np.partition(others, -k)[-k] if len(others) >= k else -np.inf
