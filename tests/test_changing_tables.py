@@ -7,7 +7,7 @@ import uuid
 
 import pytest
 
-from fincairn.plans import custom_fields, semantic, stored_tables
+from fincairn.plans import custom_fields, repair, semantic, stored_tables
 from fincairn.plans.discovery import catalogue
 from fincairn.plans.sync import WatermarkLog
 from fincairn.sources.managed import ManagedTable
@@ -93,3 +93,14 @@ def test_a_saved_model_gives_the_same_answer(spark, tmp_path):
     assert answer(f"{tmp_path}/c.json") == {("A", 1, 1), ("B", 1, 1), (None, 2, 2)}
     with pytest.raises(FileExistsError):
         semantic.save_model(spark, semantic.load_model(spark, f"{tmp_path}/a.json", tables.get), f"{tmp_path}/b.json")
+
+
+def test_a_stored_table_is_repaired(spark):
+    columns = "k int, a string, b int"
+    source = spark.createDataFrame([(1, "x", None), (2, "y ", 2), (3, None, 3), (5, "new", 5)], columns)
+    store = ManagedTable.named(spark, f"repair-{uuid.uuid4().hex}")
+    store.publish(spark.createDataFrame([(1, "x", None), (2, "y", 2), (3, "z", 4), (4, "old", None)], columns))
+    found = {x.k: (x.problem, x.changed_columns) for x in repair.repair(store, source, ["k"]).collect()}
+    assert found == {2: ("outdated", ["a"]), 3: ("outdated", ["a", "b"]), 4: ("deleted", []), 5: ("missing", [])}
+    assert {tuple(x) for x in store.read().collect()} == {tuple(x) for x in source.collect()}
+    assert repair.differences(store.read(), source, ["k"]).count() == 0
