@@ -216,18 +216,30 @@ def test_repeated_strings_equal_a_plain_search(rows, docs, empty):
 def test_a_passage_in_very_many_texts_is_not_compared_in_one_task(spark, monkeypatch):
     draw = random.Random(4)
     passage = "".join(draw.choices("abcdefgh ", k=300))
-    rows = [(i, "".join(draw.choices("abcdefgh ", k=150)) + passage[draw.choice([0, 0, 0, 7]) :] + "".join(draw.choices("abcdefgh ", k=150))) for i in range(3000)]
-    compare = repeated_strings.later_strings
+    rows = [(i, "".join(draw.choices("abcdefgh ", k=150)) + passage[draw.choice([0, 0, 0, 7]) :] + "".join(draw.choices("abcdefgh ", k=150))) for i in range(1000)]
+    monkeypatch.setattr(repeated_strings, "LARGE_BUCKET", 1 << 12)
+    sizes = []
+    halves = repeated_strings.halves
+    monkeypatch.setattr(repeated_strings, "halves", lambda pieces, width: sizes.append(pieces.count()) or halves(pieces, width))
+    result = repeated_strings.without_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert collected(result, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == without_strings_seen(rows)
+    assert sizes[0] > 1000 and len(sizes) > 2
 
-    def small_only(texts, docs, starts):
-        assert sum(map(len, texts)) < 200_000
-        return compare(texts, docs, starts)
 
-    monkeypatch.setattr(repeated_strings, "later_strings", small_only)
+def test_repeated_strings_in_periodic_texts(spark):
+    texts = ["x" * 700, "abcdefg" * 60 + "!" + "abcdefg" * 50, "y" * 99, "y" * 100, "y" * 101, "x" * 300 + "abcdefg" * 40, ("q" * 40 + "r" * 30) * 20, ("q" * 40 + "r" * 30) * 5]
+    rows = list(enumerate(texts))
     result = repeated_strings.without_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"))
     assert collected(result, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == without_strings_seen(rows)
 
 
+def test_repeated_strings_of_texts_that_share_an_id(spark):
+    rows = [(1, "ab" * 400), (1, "cd" * 60), (1, None), (None, "ab" * 400), (2, "ab" * 90)]
+    result = repeated_strings.without_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(result) == 5
+    assert [x.n_removed for x in result if x.doc_id is None] == [0] and [x.n_removed for x in result if x.doc_id == 2] == [180]
+
+
 def test_quality_on_held_out_texts(spark):
     draw = random.Random(2)
     good = [" ".join("".join(draw.choices("abcdeilnorst", k=6)) for _ in range(80)) for _ in range(300)]
