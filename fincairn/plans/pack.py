@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,17 +74,22 @@ def _tag(folder: str) -> str:
 
 
 def report_pack(
-    spark: SparkSession, folder: str, names: Sequence[str] = tuple(STAR_REPORTS), refresh: bool = True
+    spark: SparkSession, folder: str, names: Sequence[str] = tuple(STAR_REPORTS), refresh: bool = True, at_once: int = 4
 ) -> DataFrame:
     """Refresh the ledger state, then publish each named report from one shared GL star.
 
-    Returns one row per report: its name, the version published and its rows.
+    ``at_once`` reports are submitted side by side, so that the last tasks of
+    one leave no executor idle.  Returns one row per report: its name, the
+    version published and its rows.  A report that fails raises once the
+    others have ended.
     """
     star_df = prepared_star(spark, folder, refresh)
-    rows = []
-    for name in names:
-        out = STAR_REPORTS[name](spark, folder, star_df=star_df)
+
+    def publish(name: str) -> tuple[str, int, int]:
         store = ManagedTable.named(spark, f"packs/{_tag(folder)}/{name}")
-        version = store.publish(out, note="report pack")
-        rows.append((name, version, store.current()["rows"]))
+        version = store.publish(STAR_REPORTS[name](spark, folder, star_df=star_df), note="report pack")
+        return name, version, store.commit(version)["rows"]
+
+    with ThreadPoolExecutor(at_once) as pool:
+        rows = list(pool.map(publish, names))
     return spark.createDataFrame(rows, "report string, version bigint, rows bigint")

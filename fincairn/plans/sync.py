@@ -13,8 +13,9 @@ import datetime as dt
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -393,66 +394,77 @@ def converted(column: str, kind: str):
     raise ValueError(kind)
 
 
-def typed_landing_from(tables: dict[str, DataFrame], spec=TYPED_COLUMNS) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
-    """Typed copies, conversion counts and quarantined values of the landed tables.
+class TypedTable:
+    """A landed table with the conversions of its text columns, given as (column, type name, kind)."""
 
-    Returns (counts per converted column, typed copy per table, quarantine
-    rows of (table_name, column_name, raw)).  Each table is read once for
-    its counts and once for its quarantine, whatever the number of columns.
-    """
-    counts = []
-    typed = {}
-    quarantine = []
-    for table, df in tables.items():
-        cols = [(c, t, k) for (tb, c, t, k) in spec if tb == table]
-        if not cols:
-            continue
-        typed[table] = df.withColumns({c: converted(c, k) for c, _, k in cols})
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        rows = []
-        checks = []
-        any_bad = F.lit(False)
-        for c, t, k in cols:
-            raw = F.col(c)
-            empty = raw.isNull() | (F.trim(raw) == "")
-            ok = ~empty & converted(c, k).isNotNull()
-            aggs += [F.count(F.when(ok, 1)).alias(f"ok_{c}"), F.count(F.when(empty, 1)).alias(f"em_{c}")]
-            rows.append(F.struct(
-                F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit(t).alias("target_type"),
+    def __init__(self, name: str, landed: DataFrame, columns: Sequence[tuple[str, str, str]]):
+        self.name, self.landed, self.columns = name, landed, columns
+        self.empty = {c: F.col(c).isNull() | (F.trim(c) == "") for c, _, _ in columns}
+        self.converts = {c: ~self.empty[c] & converted(c, k).isNotNull() for c, _, k in columns}
+
+    def typed(self, landed: DataFrame | None = None) -> DataFrame:
+        return (self.landed if landed is None else landed).withColumns({c: converted(c, k) for c, _, k in self.columns})
+
+    def totals(self) -> list[Column]:
+        """Aggregates over the landed rows from which ``counts`` are made."""
+        found = [F.count(F.lit(1)).alias("_rows")]
+        for c, _, _ in self.columns:
+            found += [F.count(F.when(self.converts[c], 1)).alias(f"ok_{c}"), F.count(F.when(self.empty[c], 1)).alias(f"em_{c}")]
+        return found
+
+    def counts(self, totals: DataFrame) -> DataFrame:
+        """One row per converted column from the one row of ``totals``."""
+        return totals.select(F.inline(F.array(*(
+            F.struct(
+                F.lit(self.name).alias("table_name"), F.lit(c).alias("column_name"), F.lit(t).alias("target_type"),
                 F.col("_rows").alias("rows"), F.col(f"ok_{c}").alias("converted"), F.col(f"em_{c}").alias("empty"),
                 (F.col("_rows") - F.col(f"ok_{c}") - F.col(f"em_{c}")).alias("rejected"),
-            ))
-            checks.append(F.struct(
-                F.lit(c).alias("column_name"), raw.cast("string").alias("raw"), (~empty & ~ok).alias("bad")
-            ))
-            any_bad = any_bad | (~empty & ~ok)
-        counts.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
-        bad = F.filter(F.array(*checks), lambda x: x["bad"])
-        quarantine.append(
-            df.where(any_bad).select(F.inline(bad)).select(F.lit(table).alias("table_name"), "column_name", "raw")
-        )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    q = quarantine[0]
-    for x in quarantine[1:]:
-        q = q.unionByName(x)
-    return out, typed, q
+            )
+            for c, t, _ in self.columns
+        ))))
+
+    def rejected(self) -> DataFrame:
+        """table_name, column_name and raw text of every value that is neither empty nor converts."""
+        bad = {c: ~self.empty[c] & ~self.converts[c] for c, _, _ in self.columns}
+        checks = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("raw"), x.alias("bad")) for c, x in bad.items()))
+        rows = self.landed.where(reduce(Column.__or__, bad.values())).select(F.inline(F.filter(checks, lambda x: x["bad"])))
+        return rows.select(F.lit(self.name).alias("table_name"), "column_name", "raw")
+
+
+def typed_tables(tables: dict[str, DataFrame], spec=TYPED_COLUMNS) -> list[TypedTable]:
+    """The landed tables for which ``spec`` names columns to convert."""
+    columns = {n: [(c, t, k) for table, c, t, k in spec if table == n] for n in tables}
+    return [TypedTable(n, tables[n], x) for n, x in columns.items() if x]
+
+
+def typed_landing_from(tables: dict[str, DataFrame], spec=TYPED_COLUMNS) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
+    """Conversion counts per column, typed copy per table, and rejected values of the landed tables."""
+    landed = typed_tables(tables, spec)
+    counts = reduce(DataFrame.unionByName, (x.counts(x.landed.agg(*x.totals())) for x in landed))
+    return counts, {x.name: x.typed() for x in landed}, reduce(DataFrame.unionByName, (x.rejected() for x in landed))
 
 
 def typed_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Type the landed GL and revenue-cycle tables once; publish typed copies and quarantine.
 
-    Returns the conversion counts per converted column.
+    The counts are taken while the typed copy is written, and only tables with
+    rejected values are read again for the quarantine.  Returns the conversion
+    counts per converted column.
     """
     src = Tables(spark, folder)
-    names = ("gl_posting", "gl_transaction", "gl_txn_line", "rcm_waterfall")
-    counts, typed, quarantine = typed_landing_from({n: src.get(n) for n in names})
     area = state_area(spark, folder, "typed")
-    for name, df in typed.items():
-        ManagedTable.named(spark, f"{area}/{name}").publish(df, note="typed landing")
-    ManagedTable.named(spark, f"{area}/_quarantine").publish(quarantine, note="rejected values")
-    return counts
+    counts, rejected = [], []
+    for table in typed_tables({n: src.get(n) for n in ("gl_posting", "gl_transaction", "gl_txn_line", "rcm_waterfall")}):
+        seen = Observation()
+        ManagedTable.named(spark, f"{area}/{table.name}").publish(table.typed(table.landed.observe(seen, *table.totals())), note="typed landing")
+        names = ["_rows", *(f"{x}_{c}" for c, _, _ in table.columns for x in ("ok", "em"))]
+        found = [seen.get.get(x, 0) for x in names]
+        counts.append(table.counts(spark.createDataFrame([found], ", ".join(f"{x} bigint" for x in names))))
+        if any(found[0] > ok + empty for ok, empty in zip(found[1::2], found[2::2])):
+            rejected.append(table.rejected())
+    nothing = spark.createDataFrame([], "table_name string, column_name string, raw string")
+    ManagedTable.named(spark, f"{area}/_quarantine").publish(reduce(DataFrame.unionByName, rejected, nothing), note="rejected values")
+    return reduce(DataFrame.unionByName, counts)
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Order-free comparison of Spark rows with DuckDB rows."""
+"""Order-free comparison of Spark rows with DuckDB rows; decimals must be equal exactly."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 2)
+        return v
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, int):
@@ -32,7 +32,11 @@ def as_bag(rows) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
-def assert_same_rows(spark_df, duck_rows, columns=None):
+def assert_same_rows(spark_df, duck_rows):
+    """``duck_rows``: rows, or an executed DuckDB statement, whose column names must then be the same too."""
+    if hasattr(duck_rows, "fetchall"):
+        assert spark_df.columns == [x[0] for x in duck_rows.description]
+        duck_rows = duck_rows.fetchall()
     got_rows = spark_df.collect()
     got = as_bag(tuple(r) for r in got_rows)
     want = as_bag(duck_rows)
