@@ -8,6 +8,7 @@ word belongs to one last class, whose words are told apart outside the model.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -31,7 +32,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log probability of one entry in each row; all entries' exponentials and their sums."""
-    x -= x.max()
+    x -= x.max(initial=-np.inf)
     logs = x[np.arange(len(x)), chosen]
     powers = np.exp(x, out=x)
     sums = powers @ np.ones(x.shape[1], np.float32) + np.float32(1e-37)
@@ -46,7 +47,7 @@ def softmax_error(powers: np.ndarray, sums: np.ndarray, chosen: np.ndarray) -> n
 
 
 class RecurrentModel:
-    """Weights: ``input`` by word, ``state``, ``classes`` and ``words`` of each class, with biases."""
+    """Weights: ``input`` by word, ``state``, ``classes`` and ``words`` of each class, the last two with biases in their last rows."""
 
     def __init__(self, counts: np.ndarray, tail: int):
         """``counts`` of the most frequent words by rank and of all others; the model starts with their frequencies."""
@@ -55,14 +56,15 @@ class RecurrentModel:
         known = np.zeros(HEAD)
         known[: len(counts)] = counts
         by_class = known.reshape(CLASSES, CLASS_WORDS)
-        with np.errstate(divide="ignore"):
-            self.class_bias = np.maximum(np.log([*by_class.sum(axis=1), tail + 1]), -30).astype(np.float32)
-            self.word_bias = np.maximum(np.log(by_class), -30).astype(np.float32)
         self.input, self.state = draw(HEAD + 1, 3 * STATES), draw(STATES, 3 * STATES)
-        self.classes, self.words = draw(STATES, CLASSES + 1), draw(CLASSES, STATES, CLASS_WORDS)
+        self.classes, self.words = draw(STATES + 1, CLASSES + 1), draw(CLASSES, STATES + 1, CLASS_WORDS)
+        with np.errstate(divide="ignore"):
+            self.classes[-1] = np.maximum(np.log([*by_class.sum(axis=1), tail + 1]), -30)
+            bias = np.maximum(np.log(by_class), -30)
+        self.words[:, -1] = bias - bias.max(axis=1, keepdims=True)
 
     def weights(self) -> list[np.ndarray]:
-        return [self.input, self.state, self.classes, self.class_bias, self.words, self.word_bias]
+        return [self.input, self.state, self.classes, self.words]
 
     def packed(self) -> np.ndarray:
         return np.concatenate([x.ravel() for x in self.weights()])
@@ -78,37 +80,46 @@ class RecurrentModel:
 
         With ``squares`` (sums of squared slopes) the weights also learn from the window.
         """
+        # States and gates are (unit, text), so that each gate is one stretch of memory.
         states, gates = [state], []
-        for given in self.input[before]:
-            own = states[-1] @ self.state
-            both = sigmoid(given[:, : 2 * STATES] + own[:, : 2 * STATES])
-            keep, reset = both[:, :STATES], both[:, STATES:]
-            new = np.tanh(given[:, 2 * STATES :] + reset * own[:, 2 * STATES :])
-            gates.append((keep, reset, new, own[:, 2 * STATES :]))
-            states.append(keep * states[-1] + (1 - keep) * new)
-
+        for given in np.ascontiguousarray(self.input[before].transpose(0, 2, 1)):
+            own = self.state.T @ states[-1]
+            both = sigmoid(given[: 2 * STATES] + own[: 2 * STATES])
+            keep, reset = both[:STATES], both[STATES:]
+            new = np.tanh(given[2 * STATES :] + reset * own[2 * STATES :])
+            gates.append((keep, reset, new, own[2 * STATES :]))
+            states.append(new + keep * (states[-1] - new))
+
+        # Words are sorted by class; the ones in the last column meet the biases.
         there = words >= 0
-        hidden, wanted = np.stack(states[1:])[there], words[there]
+        wanted = words[there]
         group = np.minimum(wanted // CLASS_WORDS, CLASSES)
-        found, *powers = softmax(hidden @ self.classes + self.class_bias, group)
+        order = np.argsort(group.astype(np.int16), kind="stable")
+        wanted, group = wanted[order], group[order]
+        hidden = np.ones((len(order), STATES + 1), np.float32)
+        hidden[:, :STATES] = np.stack(states[1:]).transpose(0, 2, 1)[there][order]
+        found, *powers = softmax(hidden @ self.classes, group)
         learning = squares is not None
         if learning:
             slopes = [np.zeros_like(x) for x in self.weights()]
             error = softmax_error(*powers, group)
-            slopes[2], slopes[3] = hidden.T @ error, np.ones(len(error), np.float32) @ error
-            back = error @ self.classes.T
-        order = np.argsort(group.astype(np.int16), kind="stable")
-        bounds = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            some = order[bounds[c] : bounds[c + 1]]
-            if len(some):
-                own, place = hidden[some], wanted[some] % CLASS_WORDS
-                within, *powers = softmax(own @ self.words[c] + self.word_bias[c], place)
-                found[some] += within
-                if learning:
-                    error = softmax_error(*powers, place)
-                    slopes[4][c], slopes[5][c] = own.T @ error, np.ones(len(error), np.float32) @ error
-                    back[some] += error @ self.words[c].T
+            slopes[2] = hidden.T @ error
+            back = error @ self.classes[:STATES].T
+        bounds = np.searchsorted(group, np.arange(CLASSES + 1)).tolist()
+        classes = [(c, slice(a, b)) for c, (a, b) in enumerate(pairwise(bounds)) if a < b]
+        within = np.empty((bounds[-1], CLASS_WORDS), np.float32)
+        for c, some in classes:
+            np.matmul(hidden[some], self.words[c], out=within[some])
+        place = wanted[: bounds[-1]] % CLASS_WORDS
+        inside, *powers = softmax(within, place)
+        found[: bounds[-1]] += inside
+        if learning:
+            error = softmax_error(*powers, place)
+            for c, some in classes:
+                slopes[3][c] = hidden[some].T @ error[some]
+                back[some] += error[some] @ self.words[c, :STATES].T
+            back[order] = back.copy()
+        found[order] = found.copy()
         logs = np.zeros(words.shape, np.float32)
         logs[there] = found
         if learning:
@@ -119,22 +130,26 @@ class RecurrentModel:
         """Backpropagate through the window's steps and move the weights (Adagrad)."""
         hidden = np.zeros((*there.shape, STATES), np.float32)
         hidden[there] = back
+        hidden = np.ascontiguousarray(hidden.transpose(0, 2, 1))
         carried = np.zeros_like(states[0])
-        inputs = np.empty((*before.shape, 3 * STATES), np.float32)
+        inputs = np.empty((len(before), 3 * STATES, before.shape[1]), np.float32)
         for t in range(len(before) - 1, -1, -1):
             keep, reset, new, own = gates[t]
             carried = carried + hidden[t]
-            of_new = carried * (1 - keep) * (1 - new**2)
-            of_keep = carried * (states[t] - new) * keep * (1 - keep)
-            of_reset = of_new * own * reset * (1 - reset)
-            inputs[t] = np.concatenate((of_keep, of_reset, of_new), axis=1)
-            through = np.concatenate((of_keep, of_reset, of_new * reset), axis=1)
-            slopes[1] += states[t].T @ through
-            carried = carried * keep + through @ self.state.T
-        ids, rows = before.ravel(), inputs.reshape(-1, 3 * STATES)
-        order = np.argsort(ids, kind="stable")
-        some, starts = np.unique(ids[order], return_index=True)
-        slopes[0][some] = np.add.reduceat(rows[order], starts)
+            changed = carried * (1 - keep)
+            of_new = changed * (1 - new * new)
+            inputs[t, :STATES] = changed * keep * (states[t] - new)
+            inputs[t, STATES : 2 * STATES] = of_new * own * reset * (1 - reset)
+            inputs[t, 2 * STATES :] = of_new
+            through = inputs[t].copy()
+            through[2 * STATES :] *= reset
+            slopes[1] += states[t] @ through.T
+            carried = carried * keep + self.state @ through
+        ids, rows = before.ravel(), inputs.transpose(0, 2, 1).reshape(-1, 3 * STATES)
+        order = np.argsort(ids.astype(np.int16), kind="stable")
+        ids = ids[order]
+        starts = np.flatnonzero(np.diff(ids, prepend=-1))
+        slopes[0][ids[starts]] = np.add.reduceat(rows[order], starts)
         for value, slope, square in zip(self.weights(), slopes, squares):
             slope /= max(1, there.sum()) ** 0.5
             square += slope**2
@@ -154,7 +169,7 @@ class RecurrentModel:
             some = order[i : i + TEXTS]
             lengths = np.array([len(texts[x]) for x in some])
             totals = np.zeros(len(some))
-            state = np.zeros((len(some), STATES), np.float32)
+            state = np.zeros((STATES, len(some)), np.float32)
             last = np.full(len(some), TAIL)
             at = 0
             while at < lengths[0]:
@@ -168,7 +183,7 @@ class RecurrentModel:
                 at += steps
                 before = np.concatenate((last[None, :live], words[:-1]))
                 before[before < 0] = TAIL
-                new, logs = self.window(state[:live], before, words, squares)
+                new, logs = self.window(state[:, :live], before, words, squares)
                 state, last = new, np.maximum(words[-1], 0)
                 totals[:live] += logs.sum(axis=0, dtype=np.float64)
             yield some, totals
