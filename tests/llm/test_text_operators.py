@@ -343,3 +343,24 @@ def test_fingerprint_of_text_without_spaces_changes_little_with_one_character(sp
     letters = "".join(chr(0x4E00 + i * 7 % 3000) for i in range(400))
     docs = spark.createDataFrame([(2, letters), (1, letters[:100] + "x" + letters[100:])], "doc_id long, text string")
     assert order_fingerprints.edit_fingerprints(docs).where("doc_id = 2").first().near_next > 0.5
+
+
+def test_only_passages_of_earlier_texts_are_cut(spark):
+    """What goes from a text stands as a whole in an earlier one; texts that share nothing stay."""
+    draw = random.Random(8)
+    line = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    passages = [line(400) for _ in range(5)]
+    texts = {i: line(200) + (passages[i % 5] if i % 3 else "") + line(200) for i in range(60)}
+    result = repeated_chunks.without_repeats(spark.createDataFrame([*texts.items()], "doc_id long, text string"))
+    seen = set()
+    for row in sorted(result.collect()):
+        text, at = texts[row.doc_id], len(os.path.commonprefix([texts[row.doc_id], row.text]))
+        gone = text[at : at + row.n_removed]
+        assert text[:at] + text[at + row.n_removed :] == row.text
+        if row.doc_id % 3 and row.doc_id % 5 in seen:
+            # The cuts lie at chunk edges, or a few equal letters beside them.
+            assert row.n_spans == 1 and len(gone) > 200 and gone[8:-8] in passages[row.doc_id % 5]
+        else:
+            assert row.n_removed == 0
+        if row.doc_id % 3:
+            seen.add(row.doc_id % 5)
