@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from fincairn.operators.current import latest_by_key
+from fincairn.operators.current import in_key_slices, latest_by_key
 
 
 def test_latest_by_key_matches_brute_force(spark):
@@ -41,3 +41,12 @@ def test_latest_by_key_matches_brute_force(spark):
 def test_latest_by_key_keeps_column_order(spark):
     df = spark.createDataFrame([(1, "a", dt.datetime(2024, 1, 1), 5)], "k long, x string, ts timestamp_ntz, y int")
     assert latest_by_key(df, ["k"], "ts").columns == ["k", "x", "ts", "y"]
+
+
+def test_key_slices_hold_every_row_once_and_each_key_in_one_task(spark, tmp_path):
+    spark.range(0, 3000, 1, 1).selectExpr("nullif(id % 500, 7) AS k", "id AS v").write.parquet(f"{tmp_path}/rows")
+    sliced = in_key_slices(spark.read.parquet(f"{tmp_path}/rows"), ["k"], 64 << 20)
+    tasks = [set(map(tuple, x)) for x in sliced.rdd.glom().collect()]
+    assert len(tasks) == 4 and max(map(len, tasks)) < 1200
+    assert sorted(v for x in tasks for _, v in x) == list(range(3000))
+    assert sum(len({k for k, _ in x}) for x in tasks) == 500
