@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fincairn.operators.current import in_key_slices
 from fincairn.sources.managed import ManagedTable
 
 
@@ -32,8 +33,10 @@ def repair(store: ManagedTable, source: DataFrame, keys: Sequence[str]) -> DataF
     """Make the stored table hold exactly the source's rows; returns how it differed before.
 
     The repaired rows are published as a new version, and the comparison reads
-    the version before it, so it stays valid after the repair.
+    them and the version before, so ``source`` is computed once and the
+    comparison stays valid after the repair.
     """
-    found = differences(store.read(), source, keys)
-    store.publish(source, note="repair")
-    return found
+    before = store.version()
+    stored = in_key_slices(store.read(before), keys, store.size(before))
+    version = store.publish(source, note="repair", one_row_per=keys)
+    return differences(stored, in_key_slices(store.written(version), keys, store.size(version)), keys)
