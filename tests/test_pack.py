@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from fincairn.plans.pack import STAR_REPORTS, prepared_star, report_pack
+from fincairn.plans.sync import current_state, sync_incremental
 from fincairn.sources.managed import ManagedTable
 
 
@@ -23,3 +24,10 @@ def test_pack_publishes_each_report(spark, sf_tiny):
 
     stored = ManagedTable.named(spark, f"packs/{_tag(sf_tiny)}/kpi_totals").read().collect()
     assert len(stored) == 1
+
+
+def test_a_refreshed_ledger_state_is_joined_as_stored(spark, sf_tiny, capsys):
+    folder = f"{sf_tiny}/."  # a ledger state of this test alone
+    sync_incremental(spark, folder)
+    current_state(spark, folder, "gl_posting").explain()
+    assert "Aggregate" not in capsys.readouterr().out
