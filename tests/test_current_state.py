@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from fincairn.operators.current import in_key_slices, latest_by_key
+from fincairn.operators.current import by_versions, in_key_slices, latest_by_key, latest_of_parts
 
 
 def test_latest_by_key_matches_brute_force(spark):
@@ -50,3 +50,24 @@ def test_key_slices_hold_every_row_once_and_each_key_in_one_task(spark, tmp_path
     assert len(tasks) == 4 and max(map(len, tasks)) < 1200
     assert sorted(v for x in tasks for _, v in x) == list(range(3000))
     assert sum(len({k for k, _ in x}) for x in tasks) == 500
+
+
+def test_only_rows_of_keys_with_several_rows_are_grouped(spark, tmp_path):
+    rows = ["nullif(id % 2900, 7) AS k", "id % 3 AS b", "id DIV 2900 AS ts", "id AS v"]
+    spark.range(0, 3000, 1, 4).selectExpr(*rows).write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    several, alone = by_versions(stored, ["k"], 64 << 20)
+    assert several.count() + alone.count() == 3000
+    assert 200 <= several.count() < 220
+    got = sorted(map(tuple, latest_of_parts([several, alone], ["k"], "ts").collect()), key=str)
+    assert got == sorted(map(tuple, latest_by_key(stored, ["k"], "ts").collect()), key=str)
+    assert len(got) == 2900
+
+
+def test_full_bitmaps_leave_every_key_one_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fincairn.operators.current.MOST_BITMAPS", 1)
+    spark.range(0, 90_000, 1, 4).selectExpr("id % 60000 AS k", "id AS ts").write.parquet(f"{tmp_path}/rows")
+    parts = by_versions(spark.read.parquet(f"{tmp_path}/rows"), ["k"], 64 << 20)
+    assert parts[0].count() > 70_000
+    got = latest_of_parts(parts, ["k"], "ts").selectExpr("count(*)", "count(distinct k)", "sum(ts)").first()
+    assert tuple(got) == (60_000, 60_000, sum(range(30_000, 90_000)))

@@ -203,3 +203,16 @@ def test_semicolon_delimited_import(spark):
         fh.write("Id;Name\n1;a,b\n2;\n")
     df = read_delimited(spark, path, delimiter=";")
     assert [tuple(r) for r in df.orderBy("id").collect()] == [("1", "a,b"), ("2", None)]
+
+
+def test_first_pull_of_large_tables_counts_and_keeps_every_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fincairn.sources.tables.Tables.size", lambda *_: 64 << 20)
+    for name, ids in (("edited", "id % 900"), ("unedited", "id")):
+        folder = f"{tmp_path}/{name}"
+        rows = spark.range(1000).selectExpr(f"{ids} AS id", "timestamp_ntz'2024-01-01' + make_interval(0, 0, 0, 0, 0, 0, id) AS lastmodifieddate")
+        rows.write.parquet(f"{folder}/gl_transaction.parquet")
+        [status] = sync.sync_incremental(spark, folder, ["gl_transaction"])
+        assert (status.ok, status.rows_read) == (True, 1000)
+        assert sync.WatermarkLog(spark, folder).latest("gl_transaction") == dt.datetime(2024, 1, 1, 0, 16, 39)
+        stored = sync.current_state(spark, folder, "gl_transaction")
+        assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, latest_by_key(rows, ["id"]).collect()))
