sync_repair: read the stored table and its repaired version once each

Symptom: Comparing a stored table with its repaired version read the files of both several times, once per slice of keys.
Evidence: A key has one row on each side, so grouping within a slice merged nothing; over 53 MB of ledger tables the comparison alone read 19.3 million rows to compare 6.4 million.
Fix: The comparison deals both tables out by key first and groups them after that one shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1378 -> 1100 s, shuffle 9.89 -> 9.17 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 1.58 GB, longest task 7 -> 15 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 5810 -> 4385 s, shuffle 59.58 -> 55.36 GB, spill 0.00 -> 0.00 GB, read 82.65 -> 10.80 GB, longest task 47 -> 55 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1373 -> 952 s, shuffle 9.79 -> 9.07 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 1.57 GB, longest task 6 -> 14 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -15,6 +15,8 @@ and the remaining columns break any other tie.
 The partial step sorts the rows of a task.  Parquet packs ledger rows ten to
 twenty times denser than memory does, so a full input split would be sorted on
 disk; ``in_key_slices`` lets each task take only some of the keys of a split.
+Where no key has more than a few rows, the partial step would sort them without
+merging any, so they are shuffled first and sorted once.
 
 Most rows of a large change log are the only ones of their key.  ``by_versions``
 finds them from the keys alone, so that whole rows are shuffled only where
@@ -47,15 +49,20 @@ BYTES_PER_BITMAP = 512 << 10
 MOST_BITMAPS = 4096
 
 
-def in_key_slices(stored: DataFrame, keys: Sequence[str], stored_bytes: int) -> DataFrame:
+def in_key_slices(stored: DataFrame, keys: Sequence[str], stored_bytes: int, few_per_key: bool = False) -> DataFrame:
     """The same rows, read in up to eight slices by key hash, for an aggregation by key that follows.
 
     ``stored`` is read once per slice, so it should be a plain read of files,
     which hold ``stored_bytes``.  All rows of a key that lie in one split stay in one task.
+
+    ``few_per_key`` says that no key has more than a few rows.  They are then
+    read once and dealt out by key, which the aggregation needs anyway.
     """
     count = -(-min(stored_bytes, SPLIT_BYTES) // SLICE_BYTES)
     if count < 2:
         return stored
+    if few_per_key:
+        return stored.repartition(*keys)
     part = F.pmod(F.xxhash64(*keys), F.lit(count))
     return reduce(DataFrame.unionAll, (stored.where(part == i) for i in range(count)))
 

@@ -11,18 +11,20 @@ from fincairn.operators.current import in_key_slices
 from fincairn.sources.managed import ManagedTable
 
 
-def differences(stored: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def differences(stored: DataFrame, source: DataFrame, keys: Sequence[str], stored_bytes: int = 0) -> DataFrame:
     """The keys at which two tables with the same columns and one row per key differ.
 
     ``problem`` is ``missing`` (only the source has the key), ``deleted`` (only
     the stored table has it) or ``outdated``; ``changed_columns`` names the
     columns that differ then.  Null equals null.  Rows are united under their
-    keys with a tag for their side and meet in one grouped pass.
+    keys with a tag for their side and meet in one grouped pass.  ``stored_bytes``
+    is the size of the files that hold both tables, if they are large.
     """
     others = [x for x in source.columns if x not in keys]
     row = F.struct(*others)
     sides = [df.select(*keys, row.alias(mine), F.lit(None).cast(df.select(row.alias("r")).schema["r"].dataType).alias(other)) for df, mine, other in ((stored, "old", "new"), (source, "new", "old"))]
-    both = sides[0].unionByName(sides[1]).groupBy(*keys).agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
+    united = in_key_slices(sides[0].unionByName(sides[1]), keys, stored_bytes, few_per_key=True)
+    both = united.groupBy(*keys).agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
     changed = F.array_compact(F.array(*(F.when(~F.col(f"old.{x}").eqNullSafe(F.col(f"new.{x}")), F.lit(x)) for x in others)))
     problem = F.when(F.col("old").isNull(), F.lit("missing")).when(F.col("new").isNull(), F.lit("deleted")).when(F.size("changed") > 0, F.lit("outdated"))
     found = both.withColumn("changed", changed).withColumn("problem", problem).where(F.col("problem").isNotNull())
@@ -37,6 +39,6 @@ def repair(store: ManagedTable, source: DataFrame, keys: Sequence[str]) -> DataF
     comparison stays valid after the repair.
     """
     before = store.version()
-    stored = in_key_slices(store.read(before), keys, store.size(before))
+    stored = store.read(before)
     version = store.publish(source, note="repair", one_row_per=keys)
-    return differences(stored, in_key_slices(store.written(version), keys, store.size(version)), keys)
+    return differences(stored, store.written(version), keys, store.size(before) + store.size(version))
