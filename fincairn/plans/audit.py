ledger_audit: deal postings and lines out once, by blocks of line numbers

Symptom: ledger_audit wrote 4.8 times the size of its input to shuffles.
Evidence: Over 103 MB of ledger tables, postings were shuffled with ten figures each per line, again with the transaction lines, and as 3.1 million partial sums for 0.6 million transactions.
Fix: Postings and distinct lines are dealt out once by transaction and block of 100 line numbers, before any figures are made; a transaction then leaves its block as one row of sums, and long journals still spread over tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1030 -> 646 s, shuffle 5.31 -> 1.71 GB, spill 0.00 -> 0.04 GB, read 0.49 -> 0.61 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 1208 -> 1208 MB; at 6 GB of input CPU 4934 -> 2573 s, shuffle 32.67 -> 10.25 GB, spill 1.80 -> 0.20 GB, read 2.97 -> 3.68 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 1476 -> 1174 MB; with hot keys, at 1 GB of input CPU 868 -> 598 s, shuffle 5.29 -> 1.70 GB, spill 0.00 -> 0.04 GB, read 0.49 -> 0.61 GB, longest task 9 -> 20 s, peak JVM execution memory of a task 1208 -> 1208 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fincairn.functions import TOTAL_TYPE, money
@@ -10,43 +10,44 @@ from fincairn.operators.current import current_rows
 from fincairn.plans.ledger import headers
 from fincairn.sources.tables import Tables
 
-# Problems of single postings, and the condition on the rows below that names them.
+# Problems of single postings, and the condition on their rows that names them.
 POSTING_PROBLEMS = {
     "unreadable_amount": "amount IS NULL",
     "unknown_account": "NOT known_account",
+    "missing_line": "has_line IS NULL",
 }
 
+# Neighbouring line numbers of a transaction that are looked at together.
+LINES_PER_BLOCK = 100
+
 
 def ledger_audit_from(gl_posting: DataFrame, gl_transaction: DataFrame, gl_txn_line: DataFrame, ledger_account: DataFrame) -> DataFrame:
     """Transactions that are unbalanced, incomplete or unreadable: problem, transaction, postings, amount.
 
     ``postings`` and ``amount`` cover the postings that the problem concerns.
-    All tables are united under one key with tags for what each row tells.
-    They meet first per transaction line, where a missing line shows, and then
-    as sums per transaction; a journal of many lines is spread over tasks by
-    its line numbers and arrives as partial sums.
+    Postings meet their transaction lines in blocks of line numbers: most
+    transactions lie in one block, so one row of sums leaves it for the step per
+    transaction, while a journal of many lines is spread over tasks.  Copies of
+    postings and lines are dropped before the blocks are put together.
     """
     postings = current_rows(gl_posting.select("transaction", "transactionline", "accountingbook", "lastmodifieddate", "account", "amount", "posting"), "gl_posting")
     known = ledger_account.select(F.col("id").alias("account"), F.lit(True).alias("known_account")).distinct()
     postings = postings.withColumn("amount", money("amount")).join(known, "account", "left").withColumn("known_account", F.expr("known_account IS NOT NULL"))
+    postings = postings.select("transaction", F.col("transactionline").alias("line"), "amount", "posting", "known_account")
+    lines = gl_txn_line.select("transaction", F.col("id").alias("line")).distinct().withColumn("has_line", F.lit(True))
+    both = postings.unionByName(lines, allowMissingColumns=True).withColumn("block", F.expr(f"line DIV {LINES_PER_BLOCK}"))
+    same_line = Window.partitionBy("transaction", "block", "line")
+    both = both.repartition("transaction", "block").withColumn("has_line", F.max("has_line").over(same_line))
+    is_posting = F.col("known_account").isNotNull()
 
     def figures(condition: str, name: str) -> list:
-        concerned = F.expr(condition)
-        return [F.count_if(concerned).alias(f"{name}_n"), F.sum(F.when(concerned, F.col("amount"))).cast(TOTAL_TYPE).alias(f"{name}_sum")]
+        concerned = is_posting & F.expr(condition)
+        return [F.count_if(concerned).alias(f"{name}_n"), F.coalesce(F.sum(F.when(concerned, F.col("amount"))), F.lit(0)).alias(f"{name}_sum")]
 
     tags = {"all_postings": "true", "posted": "posting = 'T'", **POSTING_PROBLEMS}
-    measured = [x for name, condition in tags.items() for x in figures(condition, name)]
-    names = [f"{x}_{y}" for x in tags for y in ("n", "sum")]
-    by_line = postings.groupBy("transaction", F.col("transactionline").alias("line")).agg(*measured)
-    has_line = gl_txn_line.select("transaction", F.col("id").alias("line"), F.lit(True).alias("has_line"))
-    lines = by_line.unionByName(has_line, allowMissingColumns=True).groupBy("transaction", "line").agg(
-        *(F.sum(x).alias(x) for x in names), F.max("has_line").alias("has_line")
-    ).where("all_postings_n > 0")
-    lines = lines.withColumns({f"missing_line_{x}": F.expr(f"if(has_line IS NULL, all_postings_{x}, 0)") for x in ("n", "sum")})
     header = headers(gl_transaction).select("transaction", F.lit(True).alias("has_header"), F.expr("trandate IS NOT NULL").alias("dated"))
-    names += ["missing_line_n", "missing_line_sum"]
-    whole = lines.drop("line", "has_line").unionByName(header, allowMissingColumns=True).groupBy("transaction").agg(
-        *(F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in names), F.max("has_header").alias("has_header"), F.max("dated").alias("dated")
+    whole = both.where(is_posting).unionByName(header, allowMissingColumns=True).groupBy("transaction").agg(
+        *(x for name, condition in tags.items() for x in figures(condition, name)), F.max("has_header").alias("has_header"), F.max("dated").alias("dated")
     )
     problems = {
         "unbalanced": ("posted_sum <> 0", "posted"),
