@@ -66,7 +66,7 @@ def append_batch(store: ManagedTable, batch: DataFrame, keys, batch_id: int, com
     """
     if _applied_batch(store) >= batch_id:
         return False
-    store.append(latest_by_key(batch, keys), note=f"batch={batch_id}")
+    store.append(latest_by_key(batch, keys), note=f"batch={batch_id}", one_row_per=keys)
     if store.delta_count() >= compact_after:
         store.compact(keys, "lastmodifieddate", note=f"batch={batch_id};compacted")
     return True
@@ -109,7 +109,7 @@ KEYS = NATURAL_KEYS["gl_posting"]
 def gl_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current state of posting lines kept up to date from the arriving posting files."""
     store = run_posting_upsert(spark, folder, "gl_posting*.parquet", tag=_tag(folder))
-    return store.read_current(KEYS, "lastmodifieddate")
+    return store.read_current(KEYS, "lastmodifieddate", few_per_key=True)
 
 
 def posted_totals_from(state: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fincairn.operators.current import latest_by_key
 from fincairn.plans.rcm import monthly_from
-from fincairn.streaming.ledger import posted_totals_from, run_posted_totals, run_posting_upsert
+from fincairn.streaming.ledger import gl_stream_upsert, posted_totals_from, run_posted_totals, run_posting_upsert
 from fincairn.streaming.remittance import run_monthly
 
 KEYS = ["transaction", "transactionline", "accountingbook"]
@@ -46,6 +46,23 @@ def test_posting_upsert_with_restart(spark, sf_tiny):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
 
+def test_stored_postings_are_read_once_and_shuffled_only_for_changes(spark, sf_tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr("fincairn.operators.current.SLICE_BYTES", 64)
+    monkeypatch.setattr("fincairn.sources.managed.FEW_CHANGES", 0)
+    src = spark.read.parquet(f"{sf_tiny}/gl_posting.parquet").selectExpr("nullif(transaction, 5) AS transaction", "* EXCEPT (transaction)")
+    newer = src.where("transactionline = 1").withColumn("lastmodifieddate", F.expr("lastmodifieddate + INTERVAL '1' DAY"))
+    rows, exchanges = src, []
+    for name, arrived in (("gl_posting_1", src), ("gl_posting_2", newer)):
+        arrived.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+        rows = rows.unionByName(arrived)
+        state = gl_stream_upsert(spark, str(tmp_path))
+        plan = state._jdf.queryExecution().sparkPlan().toString()
+        exchanges.append(plan.count("Exchange"))
+        assert plan.count("FileScan parquet") == 1
+        assert Counter(map(tuple, state.collect())) == Counter(map(tuple, latest_by_key(rows.select(*state.columns), KEYS).collect()))
+    assert exchanges == [0, 1]
+
+
 def test_posted_totals_follow_moves_and_unposts(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = [(1, 1, 1, 100, "10.00", None, None, "T", "2024-01-01 00:00:00"), (1, 2, 1, 200, "-10.00", None, None, "T", "2024-01-01 00:00:00")]
