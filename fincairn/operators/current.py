sync_repair: read change logs once where few keys repeat

Symptom: Finding the newest row per key read a change log once for each slice of keys, up to eight times.
Evidence: Over 53 MB of ledger tables each use of a log read it twice, and grouping before the shuffle merged 3.79 million rows into only 3.79 million.
Fix: One pass over the keys counts rows per key; where nearly all have one row, the log is read once and dealt out by key. Logs with many versions or one frequent key are still read in slices.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1378 -> 1100 s, shuffle 9.89 -> 9.17 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 1.58 GB, longest task 7 -> 15 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 5810 -> 4385 s, shuffle 59.58 -> 55.36 GB, spill 0.00 -> 0.00 GB, read 82.65 -> 10.80 GB, longest task 47 -> 55 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1373 -> 952 s, shuffle 9.79 -> 9.07 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 1.57 GB, longest task 6 -> 14 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -15,8 +15,8 @@ and the remaining columns break any other tie.
 The partial step sorts the rows of a task.  Parquet packs ledger rows ten to
 twenty times denser than memory does, so a full input split would be sorted on
 disk; ``in_key_slices`` lets each task take only some of the keys of a split.
-Where no key has more than a few rows, the partial step would sort them without
-merging any, so they are shuffled first and sorted once.
+Where most keys have one row and none has many, the partial step would sort rows
+and merge hardly any, so they are read and shuffled first and sorted once.
 
 Most rows of a large change log are the only ones of their key.  ``by_versions``
 finds them from the keys alone, so that whole rows are shuffled only where
@@ -43,30 +43,42 @@ MODIFIED_COLUMN = "lastmodifieddate"
 SLICE_BYTES = 16 << 20
 SPLIT_BYTES = 128 << 20
 
+# Rows per key up to which merging them before the shuffle is not worth reading them in slices.
+FEW_ROWS = 1.25
+
 # Keys with several rows are marked in bitmaps of 4 KB each: one per so many stored bytes, up to 16 MB in all.
 BITMAP_BITS = 8 * 4096
 BYTES_PER_BITMAP = 512 << 10
 MOST_BITMAPS = 4096
 
 
-def in_key_slices(stored: DataFrame, keys: Sequence[str], stored_bytes: int, few_per_key: bool = False) -> DataFrame:
-    """The same rows, read in up to eight slices by key hash, for an aggregation by key that follows.
+def in_key_slices(stored: DataFrame, keys: Sequence[str], stored_bytes: int, few_per_key: bool | None = None) -> DataFrame:
+    """The same rows, arranged for an aggregation by key that follows and should sort them in memory.
 
-    ``stored`` is read once per slice, so it should be a plain read of files,
-    which hold ``stored_bytes``.  All rows of a key that lie in one split stay in one task.
+    Rows are read once and dealt out by key, which the aggregation needs anyway,
+    if no key has more than a few rows.  ``few_per_key`` says whether that is so;
+    without it, one pass over the keys finds out.  Otherwise they are read in up
+    to eight slices by key hash, and all rows of a key that lie in one split stay
+    in one task, so that copies are merged before they are shuffled.
 
-    ``few_per_key`` says that no key has more than a few rows.  They are then
-    read once and dealt out by key, which the aggregation needs anyway.
+    ``stored`` should be a plain read of files, which hold ``stored_bytes``.
     """
     count = -(-min(stored_bytes, SPLIT_BYTES) // SLICE_BYTES)
     if count < 2:
         return stored
-    if few_per_key:
+    if few_per_key or few_per_key is None and most_rows_per_key(stored, keys) <= FEW_ROWS:
         return stored.repartition(*keys)
     part = F.pmod(F.xxhash64(*keys), F.lit(count))
     return reduce(DataFrame.unionAll, (stored.where(part == i) for i in range(count)))
 
 
+def most_rows_per_key(stored: DataFrame, keys: Sequence[str]) -> float:
+    """Rows per key, estimated, in the shuffle partition that has most of them; a single key with many rows shows too."""
+    partition = F.pmod(F.hash(*keys), F.lit(int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    counted = stored.groupBy(partition).agg((F.count(F.lit(1)) / F.approx_count_distinct(F.xxhash64(*keys))).alias("rows_per_key"))
+    return counted.agg(F.max("rows_per_key")).first()[0] or 0
+
+
 def by_versions(stored: DataFrame, keys: Sequence[str], stored_bytes: int) -> list[DataFrame]:
     """The same rows in two parts: those whose key may have several rows, and those alone in their key.
 
@@ -81,7 +93,7 @@ def by_versions(stored: DataFrame, keys: Sequence[str], stored_bytes: int) -> li
     bitmaps = min(-(-stored_bytes // BYTES_PER_BITMAP), MOST_BITMAPS)
     place = F.pmod(F.xxhash64(*keys), F.lit(bitmaps * BITMAP_BITS))
     bitmap, bit = F.floor(place / BITMAP_BITS), place % BITMAP_BITS
-    per_key = in_key_slices(stored.select(*keys), keys, stored_bytes).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    per_key = in_key_slices(stored.select(*keys), keys, stored_bytes, few_per_key=False).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     several = per_key.where(F.col("_rows") > 1).select(bitmap.alias("_bitmap"), bit.alias("_bit"))
     marks = F.broadcast(several.groupBy("_bitmap").agg(F.bitmap_construct_agg("_bit").alias("_marks")))
     byte = F.conv(F.hex(F.substring("_marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")

@@ -52,6 +52,18 @@ def test_key_slices_hold_every_row_once_and_each_key_in_one_task(spark, tmp_path
     assert sum(len({k for k, _ in x}) for x in tasks) == 500
 
 
+def test_rows_are_read_once_unless_a_key_has_many(spark, tmp_path):
+    rows = ["nullif(id % 9000, 7) AS k", "id DIV 9000 AS ts", "if(id % 5 = 0, NULL, concat('v', id)) AS v"]
+    few = spark.range(0, 9600, 1, 4).selectExpr(*rows)
+    hot = few.unionByName(spark.range(0, 3000, 1, 4).selectExpr("8L AS k", "id % 2 AS ts", "'copy' AS v"))
+    for name, stored, scans in (("few", few, 1), ("hot", hot, 4), ("empty", few.where("k < 0"), 1)):
+        stored.write.parquet(f"{tmp_path}/{name}")
+        stored = spark.read.parquet(f"{tmp_path}/{name}")
+        got = latest_by_key(in_key_slices(stored, ["k"], 64 << 20), ["k"], "ts")
+        assert got._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == scans
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, latest_by_key(stored, ["k"], "ts").collect()), key=str)
+
+
 def test_only_rows_of_keys_with_several_rows_are_grouped(spark, tmp_path):
     rows = ["nullif(id % 2900, 7) AS k", "id % 3 AS b", "id DIV 2900 AS ts", "id AS v"]
     spark.range(0, 3000, 1, 4).selectExpr(*rows).write.parquet(f"{tmp_path}/rows")
