ledger_audit: shuffle postings and lines once

Symptom: ledger_audit shuffled every posting and transaction line twice, first to drop old versions and then to put blocks of lines together.
Evidence: Over 103 MB of ledger tables the second shuffle moved 93 of 272 MB, while grouping before the first had merged 3.85 million postings into only 3.84 million.
Fix: Rows are dealt out by block at once, and old versions are dropped there, in the same sort that finds each posting's line. One pass over the keys looks for many copies; where there are some, they are merged before the shuffle as until now.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1030 -> 646 s, shuffle 5.31 -> 1.71 GB, spill 0.00 -> 0.04 GB, read 0.49 -> 0.61 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 1208 -> 1208 MB; at 6 GB of input CPU 4934 -> 2573 s, shuffle 32.67 -> 10.25 GB, spill 1.80 -> 0.20 GB, read 2.97 -> 3.68 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 1476 -> 1174 MB; with hot keys, at 1 GB of input CPU 868 -> 598 s, shuffle 5.29 -> 1.70 GB, spill 0.00 -> 0.04 GB, read 0.49 -> 0.61 GB, longest task 9 -> 20 s, peak JVM execution memory of a task 1208 -> 1208 MB.

@@ -119,6 +119,10 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_col: str = MODIFIED_
     return out.select(*[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in df.columns])
 
 
-def current_rows(df: DataFrame, table: str) -> DataFrame:
-    """Current state of one of the extracted ledger tables."""
-    return latest_by_key(df, NATURAL_KEYS[table])
+def current_rows(df: DataFrame, table: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Current state of one of the extracted ledger tables.
+
+    ``keys`` are the natural key and columns that depend on it, in the order to
+    sort by; rows already dealt out by some of them are not shuffled again.
+    """
+    return latest_by_key(df, keys or NATURAL_KEYS[table])

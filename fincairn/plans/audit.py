@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fincairn.functions import TOTAL_TYPE, money
-from fincairn.operators.current import current_rows
+from fincairn.operators.current import FEW_ROWS, NATURAL_KEYS, current_rows, most_rows_per_key
 from fincairn.plans.ledger import headers
 from fincairn.sources.tables import Tables
 
@@ -19,25 +19,30 @@ POSTING_PROBLEMS = {
 
 # Neighbouring line numbers of a transaction that are looked at together.
 LINES_PER_BLOCK = 100
+SAME_LINE = ("transaction", "block", "transactionline")
 
 
-def ledger_audit_from(gl_posting: DataFrame, gl_transaction: DataFrame, gl_txn_line: DataFrame, ledger_account: DataFrame) -> DataFrame:
+def ledger_audit_from(
+    gl_posting: DataFrame, gl_transaction: DataFrame, gl_txn_line: DataFrame, ledger_account: DataFrame, many_copies: bool = True
+) -> DataFrame:
     """Transactions that are unbalanced, incomplete or unreadable: problem, transaction, postings, amount.
 
     ``postings`` and ``amount`` cover the postings that the problem concerns.
     Postings meet their transaction lines in blocks of line numbers: most
     transactions lie in one block, so one row of sums leaves it for the step per
-    transaction, while a journal of many lines is spread over tasks.  Copies of
-    postings and lines are dropped before the blocks are put together.
+    transaction, while a journal of many lines is spread over tasks.  Old versions
+    and copies are dropped inside the blocks; with ``many_copies`` also before
+    the blocks are put together, so that those of one line never meet in one task.
     """
-    postings = current_rows(gl_posting.select("transaction", "transactionline", "accountingbook", "lastmodifieddate", "account", "amount", "posting"), "gl_posting")
+    postings = gl_posting.select("transaction", "transactionline", "accountingbook", "lastmodifieddate", "account", "amount", "posting")
+    lines = gl_txn_line.select("transaction", F.col("id").alias("transactionline"))
+    if many_copies:
+        postings, lines = current_rows(postings, "gl_posting"), lines.distinct()
     known = ledger_account.select(F.col("id").alias("account"), F.lit(True).alias("known_account")).distinct()
-    postings = postings.withColumn("amount", money("amount")).join(known, "account", "left").withColumn("known_account", F.expr("known_account IS NOT NULL"))
-    postings = postings.select("transaction", F.col("transactionline").alias("line"), "amount", "posting", "known_account")
-    lines = gl_txn_line.select("transaction", F.col("id").alias("line")).distinct().withColumn("has_line", F.lit(True))
-    both = postings.unionByName(lines, allowMissingColumns=True).withColumn("block", F.expr(f"line DIV {LINES_PER_BLOCK}"))
-    same_line = Window.partitionBy("transaction", "block", "line")
-    both = both.repartition("transaction", "block").withColumn("has_line", F.max("has_line").over(same_line))
+    postings = postings.join(known, "account", "left").withColumn("known_account", F.expr("known_account IS NOT NULL"))
+    both = postings.unionByName(lines.withColumn("is_line", F.lit(True)), allowMissingColumns=True).withColumn("block", F.expr(f"transactionline DIV {LINES_PER_BLOCK}"))
+    both = current_rows(both.repartition("transaction", "block"), "gl_posting", (*SAME_LINE, "accountingbook", "is_line")).withColumn("amount", money("amount"))
+    both = both.withColumn("has_line", F.max("is_line").over(Window.partitionBy(*SAME_LINE)))
     is_posting = F.col("known_account").isNotNull()
 
     def figures(condition: str, name: str) -> list:
@@ -68,7 +73,8 @@ def ledger_audit_from(gl_posting: DataFrame, gl_transaction: DataFrame, gl_txn_l
 def ledger_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every problem of every transaction in the synced ledger tables."""
     t = Tables(spark, folder)
-    return ledger_audit_from(t.gl_posting, t.gl_transaction, t.gl_txn_line, t.ledger_account)
+    many_copies = any(most_rows_per_key(t.get(x), NATURAL_KEYS[x]) > FEW_ROWS for x in ("gl_posting", "gl_txn_line"))
+    return ledger_audit_from(t.gl_posting, t.gl_transaction, t.gl_txn_line, t.ledger_account, many_copies)
 
 
 # Reference SQL (DuckDB): one query for each problem.
